@@ -54,7 +54,8 @@ def fail_on_conflicting_rows(df: DataFrame, keys: list[str], what: str) -> DataF
 
     The check is part of the plan (a filter that raises), so nothing is collected.
     """
-    distinct_rows = df.distinct()
+    # Clustering on the key first lets the distinct and the per-key count share one shuffle.
+    distinct_rows = df.repartition(*keys).distinct()
     w = Window.partitionBy(*keys)
     n = F.count(F.lit(1)).over(w)
     checked = distinct_rows.withColumn("_n", n)
