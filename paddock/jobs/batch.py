@@ -136,7 +136,13 @@ class FeedLoad:
 def ingest_reference(lake: Lakehouse, feeds: Feeds, name: str, file_date: str, source: str = DEFAULT_SOURCE,
                      now: Column | None = None) -> FeedLoad:
     """Replace a reference table with batch ``file_date``'s snapshot (empty if the batch has none)."""
-    df = P.reference_table(feeds.get(name), name, file_date, source, now)
+    return ingest_reference_rows(lake, name, feeds.get(name), file_date, source, now)
+
+
+def ingest_reference_rows(lake: Lakehouse, name: str, feed: DataFrame, file_date: str,
+                          source: str = DEFAULT_SOURCE, now: Column | None = None) -> FeedLoad:
+    """Replace a reference table with the rows of ``feed`` delivered in batch ``file_date``."""
+    df = P.reference_table(feed, name, file_date, source, now)
     lake.replace("processed", name, df)
     return FeedLoad(name, lake.row_count("processed", name), 0)
 
@@ -144,8 +150,18 @@ def ingest_reference(lake: Lakehouse, feeds: Feeds, name: str, file_date: str, s
 def ingest_fact(lake: Lakehouse, feeds: Feeds, name: str, file_date: str, source: str = DEFAULT_SOURCE,
                 now: Column | None = None) -> FeedLoad:
     """Dedupe or quarantine one batch of a fact feed, then upsert it into the processed table."""
+    return ingest_fact_rows(lake, name, feeds.get(name), file_date, source, now)
+
+
+def ingest_fact_rows(lake: Lakehouse, name: str, feed: DataFrame, file_date: str, source: str = DEFAULT_SOURCE,
+                     now: Column | None = None) -> FeedLoad:
+    """Upsert the rows of ``feed`` delivered in batch ``file_date`` into a processed fact table.
+
+    Idempotent: applying the same batch twice leaves the same rows (only
+    ingestion times change), so a retried or replayed batch is harmless.
+    """
     spec = SPECS[name]
-    batch = feeds.get(name).where(F.col("file_date") == F.lit(file_date))
+    batch = feed.where(F.col("file_date") == F.lit(file_date))
     clean, quarantine = P.clean_fact_batches(batch, name)
     rows = _with_bucket(clean.select(*processed_columns(spec, source, now)), _buckets(lake))
     quarantined = 0

@@ -12,6 +12,7 @@ from paddock.plans import marts as M
 from paddock.session import new_run_dir
 from paddock.sources.catalog import Lakehouse
 from paddock.sources.feeds import Feeds
+from paddock.sources.files import write_partitioned_table
 
 VIEW_COLUMNS = ["race_id", "race_year", "race_name", "driver_name", "team", "points", "position"]
 MART_COLUMNS_NO_AUDIT = [c for c in M.RACE_RESULTS_COLUMNS if c != "created_date"]
@@ -76,6 +77,13 @@ def race_results_insert_select(spark: SparkSession, data_dir: str, year: int = 2
     return spark.table(target)
 
 
+def results_partitioned_by_team(spark: SparkSession, data_dir: str, file_date: str = "2021-03-28") -> DataFrame:
+    """Write one results batch, as delivered, to a managed table partitioned by constructor; list partitions."""
+    lake = Lakehouse(spark).create(("processed",))
+    batch = Feeds(spark, data_dir).results.where(F.col("file_date") == F.lit(file_date))
+    return write_partitioned_table(lake, "processed", "results_by_team", batch, "constructorId")
+
+
 def race_results_temp_view(spark: SparkSession, data_dir: str, year: int = 2019) -> DataFrame:
     """Register one season as the session view ``v_race_results`` and query it with SQL."""
     _mart(spark, data_dir).where(F.col("race_year") == year).createOrReplaceTempView("v_race_results")
@@ -106,3 +114,6 @@ RACE_RESULTS_EXTERNAL_TABLE_SQL = _MART + "\nSELECT * FROM race_results_mart"
 RACE_RESULTS_2020_TABLE_SQL = _MART + "\nSELECT * FROM race_results_mart WHERE race_year = 2020"
 RACE_RESULTS_INSERT_SELECT_SQL = _MART + "\nSELECT * FROM race_results_mart WHERE race_year = 2020"
 SEASON_2019_VIEW_SQL = _MART + f"\nSELECT {', '.join(VIEW_COLUMNS)} FROM race_results_mart WHERE race_year = 2019"
+
+RESULTS_PARTITIONED_BY_TEAM_SQL = """
+SELECT DISTINCT 'constructorId=' || constructorId AS partition FROM results WHERE file_date = '2021-03-28'"""
