@@ -99,6 +99,16 @@ def rewrite_partitions(lake: Lakehouse, layer: str, name: str, new_state: DataFr
     lake.overwrite_partitions(layer, name, new_state, partition_col, drop_values=empties)
 
 
+def touched_partitions(rows: DataFrame, homes: DataFrame, partition_col: str) -> tuple[list, list]:
+    """Partition values receiving new rows, and those plus where the affected keys live now (one job)."""
+    tagged = (rows.select(F.col(partition_col).alias("_p"), F.lit(True).alias("_src"))
+              .unionByName(homes.select(F.col(partition_col).alias("_p"), F.lit(False).alias("_src")))
+              .groupBy("_p").agg(F.max("_src").alias("_src")))
+    found = tagged.collect()
+    order = lambda v: (v is None, v)
+    return sorted((r._p for r in found if r._src), key=order), sorted((r._p for r in found), key=order)
+
+
 def upsert_partitioned(lake: Lakehouse, layer: str, name: str, rows: DataFrame, keys: list[str],
                        partition_col: str, null_safe: bool = False) -> None:
     """Replace stored rows of the keys in ``rows``, insert new keys; rewrite only touched partitions.
@@ -112,9 +122,7 @@ def upsert_partitioned(lake: Lakehouse, layer: str, name: str, rows: DataFrame,
     target = lake.read(layer, name)
     src_keys = rows.select(*keys).distinct()
     homes = target.join(src_keys, _key_match(target, src_keys, keys, null_safe), "left_semi")
-    source_parts = partition_values(rows, partition_col)
-    home_parts = partition_values(homes, partition_col)
-    touched = sorted(set(source_parts) | set(home_parts), key=lambda v: (v is None, v))
+    source_parts, touched = touched_partitions(rows, homes, partition_col)
     old = target.where(_in_values(partition_col, touched))
     if null_safe:
         kept = old.join(src_keys, _key_match(old, src_keys, keys, True), "left_anti")
@@ -134,27 +142,27 @@ class FeedLoad:
 
 
 def ingest_reference(lake: Lakehouse, feeds: Feeds, name: str, file_date: str, source: str = DEFAULT_SOURCE,
-                     now: Column | None = None) -> FeedLoad:
+                     now: Column | None = None, counts: bool = True) -> FeedLoad:
     """Replace a reference table with batch ``file_date``'s snapshot (empty if the batch has none)."""
-    return ingest_reference_rows(lake, name, feeds.get(name), file_date, source, now)
+    return ingest_reference_rows(lake, name, feeds.get(name), file_date, source, now, counts)
 
 
 def ingest_reference_rows(lake: Lakehouse, name: str, feed: DataFrame, file_date: str,
-                          source: str = DEFAULT_SOURCE, now: Column | None = None) -> FeedLoad:
+                          source: str = DEFAULT_SOURCE, now: Column | None = None, counts: bool = True) -> FeedLoad:
     """Replace a reference table with the rows of ``feed`` delivered in batch ``file_date``."""
     df = P.reference_table(feed, name, file_date, source, now)
     lake.replace("processed", name, df)
-    return FeedLoad(name, lake.row_count("processed", name), 0)
+    return FeedLoad(name, lake.row_count("processed", name) if counts else -1, 0)
 
 
 def ingest_fact(lake: Lakehouse, feeds: Feeds, name: str, file_date: str, source: str = DEFAULT_SOURCE,
-                now: Column | None = None) -> FeedLoad:
+                now: Column | None = None, counts: bool = True) -> FeedLoad:
     """Dedupe or quarantine one batch of a fact feed, then upsert it into the processed table."""
-    return ingest_fact_rows(lake, name, feeds.get(name), file_date, source, now)
+    return ingest_fact_rows(lake, name, feeds.get(name), file_date, source, now, counts)
 
 
 def ingest_fact_rows(lake: Lakehouse, name: str, feed: DataFrame, file_date: str, source: str = DEFAULT_SOURCE,
-                     now: Column | None = None) -> FeedLoad:
+                     now: Column | None = None, counts: bool = True) -> FeedLoad:
     """Upsert the rows of ``feed`` delivered in batch ``file_date`` into a processed fact table.
 
     Idempotent: applying the same batch twice leaves the same rows (only
@@ -168,11 +176,12 @@ def ingest_fact_rows(lake: Lakehouse, name: str, feed: DataFrame, file_date: str
     if quarantine is not None:
         table = f"{name}_quarantine"
         lake.overwrite_partitions("processed", table, quarantine, "file_date")
-        quarantined = lake.read("processed", table).where(F.col("file_date") == F.lit(file_date)).count()
+        if counts:
+            quarantined = lake.read("processed", table).where(F.col("file_date") == F.lit(file_date)).count()
     upsert_partitioned(lake, "processed", name, rows, list(spec.table_key), BUCKET_COLUMN)
     if name == "results":
         report_duplicate_keys(lake)
-    return FeedLoad(name, lake.row_count("processed", name), quarantined)
+    return FeedLoad(name, lake.row_count("processed", name) if counts else -1, quarantined)
 
 
 def report_duplicate_keys(lake: Lakehouse) -> None:
@@ -184,13 +193,16 @@ def report_duplicate_keys(lake: Lakehouse) -> None:
 
 
 def ingest_batch(lake: Lakehouse, feeds: Feeds, file_date: str, source: str = DEFAULT_SOURCE,
-                 now: Column | None = None) -> list[FeedLoad]:
-    """Load all eight feeds of one batch: replace the reference tables, upsert the fact tables."""
+                 now: Column | None = None, counts: bool = True) -> list[FeedLoad]:
+    """Load all eight feeds of one batch: replace the reference tables, upsert the fact tables.
+
+    With ``counts`` each table's size (and the batch's quarantined rows) is reported.
+    """
     loads = []
     for name in REFERENCE_FEEDS:
-        loads.append(ingest_reference(lake, feeds, name, file_date, source, now))
+        loads.append(ingest_reference(lake, feeds, name, file_date, source, now, counts))
     for name in FACT_FEEDS:
-        loads.append(ingest_fact(lake, feeds, name, file_date, source, now))
+        loads.append(ingest_fact(lake, feeds, name, file_date, source, now, counts))
     return loads
 
 
@@ -242,8 +254,7 @@ def refresh_calculated(lake: Lakehouse, file_date: str, now: Column | None = Non
     target = lake.read("presentation", table)
     keys = events.select(*M.CALCULATED_KEY).distinct()
     homes = target.join(keys, M.CALCULATED_KEY, "left_semi")
-    source_parts = partition_values(candidates, "race_year")
-    touched = sorted(set(source_parts) | set(partition_values(homes, "race_year")), key=lambda v: (v is None, v))
+    source_parts, touched = touched_partitions(candidates, homes, "race_year")
     old = target.where(_in_values("race_year", touched))
     deletes = events.where(~F.col("_candidate")).select(*M.CALCULATED_KEY)
     remaining = old.join(deletes, M.CALCULATED_KEY, "left_anti")
@@ -257,15 +268,17 @@ def refresh_calculated(lake: Lakehouse, file_date: str, now: Column | None = Non
 
 
 def process_batch(lake: Lakehouse, feeds: Feeds, file_date: str, source: str = DEFAULT_SOURCE,
-                  now: Column | None = None) -> list[tuple[str, int]]:
+                  now: Column | None = None, counts: bool = True) -> list[tuple[str, int]]:
     """Ingest one batch and refresh all four presentation tables; returns each table's row count."""
-    loads = ingest_batch(lake, feeds, file_date, source, now)
+    loads = ingest_batch(lake, feeds, file_date, source, now, counts)
     refresh_race_results(lake, file_date, now)
     refresh_standings(lake, file_date)
     refresh_calculated(lake, file_date, now)
-    counts = [(load.feed, load.rows) for load in loads]
-    counts += [(t, lake.row_count("presentation", t)) for t in MART_TABLES]
-    return counts
+    if not counts:
+        return []
+    sizes = [(load.feed, load.rows) for load in loads]
+    sizes += [(t, lake.row_count("presentation", t)) for t in MART_TABLES]
+    return sizes
 
 
 # ---------------------------------------------------------------- full rebuild
@@ -343,7 +356,7 @@ def resume_batches(lake: Lakehouse, feeds: Feeds, upto: str, source: str = DEFAU
         if day in done:
             actions.append((day, "skipped"))
             continue
-        process_batch(lake, feeds, day, source)
+        process_batch(lake, feeds, day, source, counts=False)
         record_batch(lake, day)
         actions.append((day, "processed"))
     return actions

@@ -138,7 +138,7 @@ def replay_all(spark: SparkSession, data_dir: str, source: str = DEFAULT_SOURCE)
     feeds = Feeds(spark, data_dir)
     lake = Lakehouse(spark).create()
     for day in feeds.batch_dates():
-        B.process_batch(lake, feeds, day, source)
+        B.process_batch(lake, feeds, day, source, counts=False)
     return lake
 
 

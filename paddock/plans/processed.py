@@ -106,6 +106,8 @@ def spec(name: str) -> FeedSpec:
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Common table expressions stating the same load rules in SQL, used by the tests.
 
+RESULT_ORDER_SQL = "ORDER BY " + ", ".join(f"{c} ASC NULLS LAST" for c in SPECS["results"].dedupe_order)
+
 RESULTS_BATCH_ROWS_SQL = """
 results_batch_rows AS (
   SELECT resultId AS result_id, raceId AS race_id, driverId AS driver_id, constructorId AS constructor_id,
@@ -113,7 +115,7 @@ results_batch_rows AS (
          time, milliseconds, fastestLap AS fastest_lap, rank, fastestLapTime AS fastest_lap_time,
          fastestLapSpeed AS fastest_lap_speed, file_date
   FROM (SELECT *, row_number() OVER (PARTITION BY file_date, raceId, driverId
-                                     ORDER BY positionOrder ASC NULLS LAST, resultId ASC NULLS LAST) AS rn
+                                     """ + RESULT_ORDER_SQL + """) AS rn
         FROM results) WHERE rn = 1
 )"""
 

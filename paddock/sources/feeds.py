@@ -103,7 +103,12 @@ SPECS: dict[str, FeedSpec] = {
          "positionOrder": "position_order", "points": "points", "laps": "laps", "time": "time",
          "milliseconds": "milliseconds", "fastestLap": "fastest_lap", "rank": "rank",
          "fastestLapTime": "fastest_lap_time", "fastestLapSpeed": "fastest_lap_speed"},
-        dedupe_key=("raceId", "driverId"), dedupe_order=("positionOrder", "resultId")),
+        dedupe_key=("raceId", "driverId"),
+        # Lowest positionOrder, then lowest resultId; the remaining columns only break
+        # ties between rows that differ elsewhere, so the survivor is the same on every run.
+        dedupe_order=("positionOrder", "resultId", "constructorId", "number", "grid", "position", "positionText",
+                      "points", "laps", "time", "milliseconds", "fastestLap", "rank", "fastestLapTime",
+                      "fastestLapSpeed", "statusId")),
     "pit_stops": FeedSpec(
         "pit_stops", ("raceId", "driverId", "stop"), ("race_id", "driver_id", "stop"),
         {"raceId": "race_id", "driverId": "driver_id", "stop": "stop", "lap": "lap", "time": "time",
