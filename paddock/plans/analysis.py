@@ -9,6 +9,7 @@ from paddock.functions import columns as C
 from paddock.operators.ranking import competition_rank, top_k_with_ties
 from paddock.plans import marts as M
 from paddock.plans import processed as P
+from paddock.sources.catalog import Lakehouse
 from paddock.sources.feeds import Feeds
 
 
@@ -41,14 +42,59 @@ def dominance_by_year(calculated: DataFrame, ranking: DataFrame, name_col: str,
     return g.withColumn("avg_points", C.round_half_away_2dp(F.col("total_points"), F.col("total_races")))
 
 
+def dominance_view_sql(source_table: str, name_col: str, min_races: int) -> str:
+    """Spark SQL for a stored dominance view over a calculated-results table.
+
+    Same rules as :func:`dominance`; the rank is taken over the histogram of
+    rounded means and joined back, so the view never ranks all names in one task.
+    """
+    return f"""
+WITH dom AS (
+  SELECT {name_col}, CAST(sum(calculated_points) AS BIGINT) AS total_points, count(1) AS total_races
+  FROM {source_table} GROUP BY {name_col} HAVING count(1) > {int(min_races)}
+), scored AS (
+  SELECT *, CAST(CASE WHEN total_points < 0
+                      THEN -((-total_points * 200 + total_races) div (2 * total_races))
+                      ELSE (total_points * 200 + total_races) div (2 * total_races) END AS DOUBLE) / 100
+            AS avg_points
+  FROM dom
+), hist AS (
+  SELECT avg_points, count(1) AS n FROM scored GROUP BY avg_points
+), ranked AS (
+  SELECT avg_points, CAST(1 + coalesce(sum(n) OVER (ORDER BY avg_points DESC
+                                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS INT)
+         AS ranking
+  FROM hist
+)
+SELECT s.{name_col}, s.total_points, s.total_races, s.avg_points, r.ranking
+FROM scored s JOIN ranked r ON s.avg_points <=> r.avg_points"""
+
+
+def stored_dominance(spark: SparkSession, data_dir: str, name_col: str, min_races: int, view: str) -> DataFrame:
+    """Store calculated results, define the dominance ranking as a permanent view over them, query it."""
+    lake = Lakehouse(spark).create(("presentation",))
+    lake.replace("presentation", "calculated_race_results", M.build_calculated(Feeds(spark, data_dir)),
+                 partition_by="race_year")
+    source = lake.table("presentation", "calculated_race_results")
+    target = lake.table("presentation", view)
+    spark.sql(f"CREATE OR REPLACE VIEW {target} AS {dominance_view_sql(source, name_col, min_races)}")
+    return spark.table(target).orderBy("ranking", name_col)
+
+
 def dominant_drivers(spark: SparkSession, data_dir: str, min_races: int = 50) -> DataFrame:
-    """All-time dominant drivers by mean era-neutral points, among names with > ``min_races`` finishes."""
-    return dominance(M.build_calculated(Feeds(spark, data_dir)), "driver_name", min_races)
+    """All-time dominant drivers by mean era-neutral points, among names with > ``min_races`` finishes.
+
+    The ranking is stored as the permanent view ``v_dominant_drivers``.
+    """
+    return stored_dominance(spark, data_dir, "driver_name", min_races, "v_dominant_drivers")
 
 
 def dominant_teams(spark: SparkSession, data_dir: str, min_races: int = 100) -> DataFrame:
-    """All-time dominant teams by mean era-neutral points, among names with > ``min_races`` finishes."""
-    return dominance(M.build_calculated(Feeds(spark, data_dir)), "team_name", min_races)
+    """All-time dominant teams by mean era-neutral points, among names with > ``min_races`` finishes.
+
+    The ranking is stored as the permanent view ``v_dominant_teams``.
+    """
+    return stored_dominance(spark, data_dir, "team_name", min_races, "v_dominant_teams")
 
 
 def dominant_drivers_by_year(spark: SparkSession, data_dir: str, k: int = 10, min_races: int = 50) -> DataFrame:
