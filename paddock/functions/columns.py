@@ -54,11 +54,3 @@ def round_half_away_2dp(total: Column, count: Column) -> Column:
     mag = ((num - F.pmod(num, den)) / den).cast("long")
     signed = F.when(s < 0, -mag).otherwise(mag)
     return F.when(n > 0, (signed / F.lit(100.0)).cast("double"))
-
-
-def null_safe_eq(left_cols: list[Column], right_cols: list[Column]) -> Column:
-    cond = None
-    for a, b in zip(left_cols, right_cols):
-        c = a.eqNullSafe(b)
-        cond = c if cond is None else cond & c
-    return cond

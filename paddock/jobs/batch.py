@@ -9,8 +9,10 @@ batches at once (one Spark job per table instead of one per table and batch).
 Storage layout:
 
 * reference tables are replaced whole by each batch's snapshot;
-* fact tables are partitioned by ``race_bucket`` = race_id modulo a configurable
-  bucket count, so an upsert rewrites only the buckets its keys live in;
+* fact tables are partitioned by ``race_bucket`` = race_id divided by a
+  configurable width (contiguous ranges of races), so partitions stay bounded in
+  size as data grows and a batch, which mostly carries the newest races plus a
+  few corrections, rewrites only the few ranges its keys live in;
 * race_results, both standings tables and calculated results are partitioned by
   ``race_year``, so recomputing the seasons a batch touched rewrites only those.
 """
@@ -30,8 +32,8 @@ from paddock.sources.feeds import DEFAULT_SOURCE, FACT_FEEDS, FEED_NAMES, REFERE
     processed_columns
 
 BUCKET_COLUMN = "race_bucket"
-BUCKETS_CONF = "paddock.fact.buckets"
-DEFAULT_BUCKETS = 16
+BUCKET_WIDTH_CONF = "paddock.fact.racesPerPartition"
+DEFAULT_BUCKET_WIDTH = 64
 MART_TABLES = ["race_results", "driver_standings", "constructor_standings", "calculated_race_results"]
 ALL_TABLES = FEED_NAMES + MART_TABLES
 AUDIT_COLUMNS = {"ingestion_date", "created_date", "updated_date"}
@@ -57,11 +59,12 @@ def read_table(lake: Lakehouse, table: str) -> DataFrame:
 
 
 def _buckets(lake: Lakehouse) -> int:
-    return int(lake.spark.conf.get(BUCKETS_CONF, str(DEFAULT_BUCKETS)))
+    """Races per fact-table partition (session setting ``paddock.fact.racesPerPartition``)."""
+    return int(lake.spark.conf.get(BUCKET_WIDTH_CONF, str(DEFAULT_BUCKET_WIDTH)))
 
 
-def _with_bucket(df: DataFrame, n: int) -> DataFrame:
-    return df.withColumn(BUCKET_COLUMN, F.pmod(F.col("race_id"), F.lit(n)).cast("int"))
+def _with_bucket(df: DataFrame, width: int) -> DataFrame:
+    return df.withColumn(BUCKET_COLUMN, F.floor(F.col("race_id") / F.lit(width)).cast("long"))
 
 
 # ---------------------------------------------------------------- table maintenance

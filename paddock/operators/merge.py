@@ -15,14 +15,6 @@ class MergeConflict(ValueError):
     """Several source rows match one target row."""
 
 
-def _key_cond(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k] == right[k]
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def _no_null_key(keys: list[str]) -> Column:
     cond = None
     for k in keys:

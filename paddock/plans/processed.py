@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.operators.dedupe import fail_on_conflicting_rows, first_per_key, flag_conflicts, latest_per_key
-from paddock.sources.feeds import DEFAULT_SOURCE, SPECS, FeedSpec, processed_columns
+from paddock.sources.feeds import DEFAULT_SOURCE, SPECS, processed_columns
 
 
 def _upto(df: DataFrame, upto: str | None) -> DataFrame:
@@ -99,10 +99,6 @@ def result_batch_rows(results_feed: DataFrame, upto: str | None = None, only: st
     return kept.select(*processed_columns(SPECS["results"], source, now))
 
 
-def spec(name: str) -> FeedSpec:
-    return SPECS[name]
-
-
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Common table expressions stating the same load rules in SQL, used by the tests.
 

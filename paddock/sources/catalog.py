@@ -14,7 +14,6 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paddock.session import checkpoint_root, new_run_dir, run_suffix
 
@@ -101,13 +100,17 @@ class Lakehouse:
             df.select(*stored).write.insertInto(full, overwrite=True)
         finally:
             self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-        for value in drop_values:
-            self.drop_partition(layer, name, partition_col, value)
+        if drop_values:
+            self.drop_partitions(layer, name, partition_col, list(drop_values))
 
     def drop_partition(self, layer: str, name: str, partition_col: str, value) -> None:
-        literal = f"'{value}'" if isinstance(value, str) else str(value)
-        self.spark.sql(f"ALTER TABLE {self.table(layer, name)} DROP IF EXISTS "
-                       f"PARTITION ({partition_col} = {literal})")
+        self.drop_partitions(layer, name, partition_col, [value])
+
+    def drop_partitions(self, layer: str, name: str, partition_col: str, values: list, chunk: int = 500) -> None:
+        """Drop the listed partitions (Spark removes their files), several per statement."""
+        for i in range(0, len(values), chunk):
+            specs = ", ".join(f"PARTITION ({partition_col} = {_literal(v)})" for v in values[i:i + chunk])
+            self.spark.sql(f"ALTER TABLE {self.table(layer, name)} DROP IF EXISTS {specs}")
 
     def append(self, layer: str, name: str, df: DataFrame) -> None:
         full = self.table(layer, name)
@@ -122,10 +125,12 @@ class Lakehouse:
         return self.read(layer, name).count()
 
 
+def _literal(value) -> str:
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return str(value)
+
+
 def partition_values(df: DataFrame, column: str) -> list:
     """Distinct values of a partition column (a bounded list, the only data collected to the driver)."""
     return sorted((r[0] for r in df.select(column).distinct().collect()), key=lambda v: (v is None, v))
-
-
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.where(F.lit(False))

@@ -75,12 +75,12 @@ def test_partition_emptied_by_a_move_is_dropped(spark):
     feed = _qualifying(spark, [(7, 100, 1, 1, 44, 3, None, None, None, "2021-01-01"),
                                (7, 117, 1, 1, 44, 3, None, None, None, "2021-01-08")])
     lake = Lakehouse(spark).create(("processed",))
-    spark.conf.set(B.BUCKETS_CONF, "1000")
+    spark.conf.set(B.BUCKET_WIDTH_CONF, "1")
     try:
         B.ingest_fact_rows(lake, "qualifying", feed, "2021-01-01")
         B.ingest_fact_rows(lake, "qualifying", feed, "2021-01-08")
     finally:
-        spark.conf.unset(B.BUCKETS_CONF)
+        spark.conf.unset(B.BUCKET_WIDTH_CONF)
     assert [(r.qualify_id, r.race_id) for r in B.read_table(lake, "qualifying").collect()] == [(7, 117)]
 
 
