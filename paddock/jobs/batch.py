@@ -305,16 +305,25 @@ def closed_form_tables(feeds: Feeds, upto: str | None, source: str = DEFAULT_SOU
 
 def write_closed_form(lake: Lakehouse, feeds: Feeds, upto: str | None, source: str = DEFAULT_SOURCE,
                       now: Column | None = None) -> None:
-    """Write every table (and the quarantine tables) in closed form, using the same layouts as the jobs."""
-    tables = closed_form_tables(feeds, upto, source, now)
-    n = _buckets(lake)
-    for name, df in tables.items():
-        if name in FACT_FEEDS:
-            lake.replace("processed", name, _with_bucket(df, n), partition_by=BUCKET_COLUMN)
-        elif name in REFERENCE_FEEDS:
-            lake.replace("processed", name, df)
-        else:
-            lake.replace("presentation", name, df, partition_by="race_year")
+    """Write every table (and the quarantine tables) in closed form, using the same layouts as the jobs.
+
+    The standings are computed from the written race-results table rather than
+    by planning the mart again.
+    """
+    last = upto or feeds.latest_date()
+    for name in REFERENCE_FEEDS:
+        lake.replace("processed", name, P.reference_table(feeds.get(name), name, last, source, now))
+    width = _buckets(lake)
+    for name in FACT_FEEDS:
+        state = P.fact_table(feeds.get(name), name, upto, source, now)
+        lake.replace("processed", name, _with_bucket(state, width), partition_by=BUCKET_COLUMN)
+    lake.replace("presentation", "race_results", M.build_race_results(feeds, upto, now), partition_by="race_year")
+    mart = lake.read("presentation", "race_results")
+    lake.replace("presentation", "driver_standings", M.driver_standings_from_mart(mart), partition_by="race_year")
+    lake.replace("presentation", "constructor_standings", M.constructor_standings_from_mart(mart),
+                 partition_by="race_year")
+    lake.replace("presentation", "calculated_race_results", M.build_calculated(feeds, upto, now),
+                 partition_by="race_year")
     for name in ("pit_stops", "lap_times", "qualifying"):
         lake.replace("processed", f"{name}_quarantine", P.fact_quarantine(feeds.get(name), name, upto),
                      partition_by="file_date")

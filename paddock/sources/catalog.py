@@ -68,6 +68,8 @@ class Lakehouse:
         """
         if reads_itself:
             df = self.stage(df)
+        if partition_by:
+            df = clustered_for_write(df, partition_by)
         writer = df.write.mode("overwrite").format("parquet")
         if partition_by:
             writer = writer.partitionBy(partition_by)
@@ -97,7 +99,7 @@ class Lakehouse:
         previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
-            df.select(*stored).write.insertInto(full, overwrite=True)
+            clustered_for_write(df.select(*stored), partition_col).write.insertInto(full, overwrite=True)
         finally:
             self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
         if drop_values:
@@ -125,6 +127,15 @@ class Lakehouse:
         return self.read(layer, name).count()
 
 
+def clustered_for_write(df: DataFrame, partition_col: str) -> DataFrame:
+    """Cluster rows by the partition column before a partitioned write.
+
+    A rebalance hint: adaptive execution groups each partition value into few
+    tasks (few files per partition) and splits any value too large for one task.
+    """
+    return df.hint("rebalance", partition_col)
+
+
 def _literal(value) -> str:
     if isinstance(value, str):
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -127,22 +127,20 @@ class Feeds:
     def get(self, name: str) -> DataFrame:
         return read_feed(self.spark, self.data_dir, name)
 
-    def batch_dates(self) -> list[str]:
-        """Every delivered batch date, ascending (one small distinct aggregate per feed)."""
+    def _dates(self, names: list[str]) -> DataFrame:
         dates = None
-        for name in FEED_NAMES:
-            d = self.get(name).select("file_date").where(F.col("file_date").isNotNull()).distinct()
-            dates = d if dates is None else dates.union(d)
-        return sorted(r.file_date for r in dates.distinct().collect())
+        for name in names:
+            d = self.get(name).select("file_date")
+            dates = d if dates is None else dates.unionByName(d)
+        return dates.where(F.col("file_date").isNotNull())
+
+    def batch_dates(self) -> list[str]:
+        """Every delivered batch date, ascending (one distinct aggregate over the date column of all feeds)."""
+        return sorted(r.file_date for r in self._dates(FEED_NAMES).distinct().collect())
 
     def latest_date(self, name: str | None = None) -> str:
-        names = [name] if name else FEED_NAMES
-        best = None
-        for n in names:
-            value = self.get(n).agg(F.max("file_date").alias("d")).first().d
-            if value is not None and (best is None or value > best):
-                best = value
-        return best
+        """The newest batch date of one feed, or of all feeds (one aggregate job)."""
+        return self._dates([name] if name else FEED_NAMES).agg(F.max("file_date").alias("d")).first().d
 
 
 def processed_columns(spec: FeedSpec, source: Column | str = DEFAULT_SOURCE,
