@@ -64,7 +64,7 @@ def _buckets(lake: Lakehouse) -> int:
 
 
 def _with_bucket(df: DataFrame, width: int) -> DataFrame:
-    return df.withColumn(BUCKET_COLUMN, F.floor(F.col("race_id") / F.lit(width)).cast("long"))
+    return df.withColumn(BUCKET_COLUMN, F.floor(F.col("race_id") / F.lit(width)).cast("int"))
 
 
 # ---------------------------------------------------------------- table maintenance

@@ -116,4 +116,6 @@ RACE_RESULTS_INSERT_SELECT_SQL = _MART + "\nSELECT * FROM race_results_mart WHER
 SEASON_2019_VIEW_SQL = _MART + f"\nSELECT {', '.join(VIEW_COLUMNS)} FROM race_results_mart WHERE race_year = 2019"
 
 RESULTS_PARTITIONED_BY_TEAM_SQL = """
-SELECT DISTINCT 'constructorId=' || constructorId AS partition FROM results WHERE file_date = '2021-03-28'"""
+SELECT DISTINCT 'constructorId=' || coalesce(CAST(constructorId AS VARCHAR), '__HIVE_DEFAULT_PARTITION__')
+       AS partition
+FROM results WHERE file_date = '2021-03-28'"""

@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.session import checkpoint_root, new_run_dir, run_suffix
@@ -47,6 +48,46 @@ class Lakehouse:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.db(layer)} LOCATION '{self.location(layer)}'")
         return self
 
+    def attach_existing(self, layers=LAYERS) -> "Lakehouse":
+        """Register tables already stored under the root (after a restart with a non-persistent catalog).
+
+        Every table folder of each layer is declared at its location with the
+        schema and partitions found in its files.  Tables the catalog already
+        knows are left as they are.
+        """
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for layer in layers:
+            base = jvm.org.apache.hadoop.fs.Path(self.location(layer))
+            fs = base.getFileSystem(conf)
+            if not fs.exists(base):
+                continue
+            for status in fs.listStatus(base):
+                name = status.getPath().getName()
+                if not status.isDirectory() or name.startswith(("_", ".")) or self.exists(layer, name):
+                    continue
+                location = status.getPath().toString()
+                # Batch-date partitions are text; let only other partition columns be typed from their values.
+                text_partitions = any(c.getPath().getName().startswith("file_date=")
+                                      for c in fs.listStatus(status.getPath()))
+                previous = self.spark.conf.get("spark.sql.sources.partitionColumnTypeInference.enabled")
+                self.spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled",
+                                    "false" if text_partitions else "true")
+                try:
+                    self.spark.sql(f"CREATE TABLE {self.table(layer, name)} USING parquet LOCATION '{location}'")
+                except AnalysisException:
+                    # A folder without data files holds an empty table: the next write recreates it.
+                    continue
+                finally:
+                    self.spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", previous)
+                if self._is_partitioned(layer, name):
+                    self.spark.sql(f"ALTER TABLE {self.table(layer, name)} RECOVER PARTITIONS")
+        return self
+
+    def _is_partitioned(self, layer: str, name: str) -> bool:
+        rows = self.spark.sql(f"DESCRIBE TABLE {self.table(layer, name)}").collect()
+        return any(r.col_name == "# Partition Information" for r in rows)
+
     def drop(self, layers=LAYERS) -> None:
         for layer in layers:
             self.spark.sql(f"DROP DATABASE IF EXISTS {self.db(layer)} CASCADE")
@@ -60,20 +101,41 @@ class Lakehouse:
     # -- writes
     def replace(self, layer: str, name: str, df: DataFrame, partition_by: str | None = None,
                 reads_itself: bool = False) -> None:
-        """Create or fully replace a managed table.
+        """Create or fully replace a table.
 
-        With ``reads_itself`` the rows are first written to a staging folder under
-        the lakehouse root and read back, so the overwrite never reads the files it
-        replaces.
+        A new table is created as a managed table; an existing one (managed, or
+        re-attached after a restart) keeps its definition and has all its rows
+        replaced.  With ``reads_itself`` the rows are first written to a staging
+        folder under the lakehouse root and read back, so the overwrite never
+        reads the files it replaces.
         """
         if reads_itself:
             df = self.stage(df)
         if partition_by:
             df = clustered_for_write(df, partition_by)
+        full = self.table(layer, name)
+        if self.exists(layer, name):
+            stored = self.spark.table(full).columns
+            previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+            try:
+                df.select(*stored).write.insertInto(full, overwrite=True)
+            finally:
+                self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+            return
         writer = df.write.mode("overwrite").format("parquet")
         if partition_by:
             writer = writer.partitionBy(partition_by)
-        writer.saveAsTable(self.table(layer, name))
+        folder = os.path.join(self.location(layer), name)
+        if self._path_exists(folder):
+            # The folder is left from an earlier run with an empty table: declare the table there.
+            writer = writer.option("path", folder)
+        writer.saveAsTable(full)
+
+    def _path_exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
     def stage(self, df: DataFrame) -> DataFrame:
         """Materialise ``df`` under the lakehouse root and return a DataFrame reading it back."""

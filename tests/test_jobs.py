@@ -114,3 +114,18 @@ def test_rebuild_reports_every_table(spark, tiny_dir):
     counts = dict(runs.rebuild_layers(spark, tiny_dir).collect())
     assert set(counts) == set(B.ALL_TABLES)
     assert counts["driver_standings"] > 0
+
+
+def test_restart_with_a_fresh_catalog_continues_from_stored_tables(spark, tiny_dir):
+    feeds = Feeds(spark, tiny_dir)
+    days = feeds.batch_dates()
+    first = Lakehouse(spark).create()
+    for day in days[:2]:
+        B.process_batch(first, feeds, day, counts=False)
+    # Same folders, new database names: what a restarted process with an in-memory catalog sees.
+    again = Lakehouse(spark, root=first.root).create().attach_existing()
+    B.process_batch(again, feeds, days[2], counts=False)
+    rebuilt = B.closed_form_tables(feeds, days[2])
+    for table in B.ALL_TABLES:
+        assert _difference(B.read_table(again, table),
+                           rebuilt[table].select(*B.TABLE_COLUMNS[table])) == (0, 0), table
