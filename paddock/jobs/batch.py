@@ -113,18 +113,24 @@ def touched_partitions(rows: DataFrame, homes: DataFrame, partition_col: str) ->
 
 
 def upsert_partitioned(lake: Lakehouse, layer: str, name: str, rows: DataFrame, keys: list[str],
-                       partition_col: str, null_safe: bool = False) -> None:
+                       partition_col: str, null_safe: bool = False, key_fixes_partition: bool = False) -> list:
     """Replace stored rows of the keys in ``rows``, insert new keys; rewrite only touched partitions.
 
     Touched partitions are those of the new rows plus those where the keys live
-    now (a corrected row may move).  Their values are the only data collected.
+    now (a corrected row may move).  When the partition is a function of the key
+    (``key_fixes_partition``), a key cannot live elsewhere and the stored table is
+    not searched.  Partition values are the only data collected; the touched
+    values are returned.
     """
     if not lake.exists(layer, name):
         lake.replace(layer, name, rows, partition_by=partition_col)
-        return
+        return partition_values(rows, partition_col)
     target = lake.read(layer, name)
     src_keys = rows.select(*keys).distinct()
-    homes = target.join(src_keys, _key_match(target, src_keys, keys, null_safe), "left_semi")
+    if key_fixes_partition:
+        homes = rows.where(F.lit(False))
+    else:
+        homes = target.join(src_keys, _key_match(target, src_keys, keys, null_safe), "left_semi")
     source_parts, touched = touched_partitions(rows, homes, partition_col)
     old = target.where(_in_values(partition_col, touched))
     if null_safe:
@@ -133,6 +139,7 @@ def upsert_partitioned(lake: Lakehouse, layer: str, name: str, rows: DataFrame,
     else:
         new_state = Mg.upsert(old, rows, keys)
     rewrite_partitions(lake, layer, name, new_state, partition_col, source_parts, touched)
+    return touched
 
 
 # ---------------------------------------------------------------- ingestion
@@ -181,18 +188,34 @@ def ingest_fact_rows(lake: Lakehouse, name: str, feed: DataFrame, file_date: str
         lake.overwrite_partitions("processed", table, quarantine, "file_date")
         if counts:
             quarantined = lake.read("processed", table).where(F.col("file_date") == F.lit(file_date)).count()
-    upsert_partitioned(lake, "processed", name, rows, list(spec.table_key), BUCKET_COLUMN)
+    # The bucket is derived from race_id; only qualifying's key (qualify_id) leaves the race open.
+    fixed = "race_id" in spec.table_key
+    touched = upsert_partitioned(lake, "processed", name, rows, list(spec.table_key), BUCKET_COLUMN,
+                                 key_fixes_partition=fixed)
     if name == "results":
-        report_duplicate_keys(lake)
+        report_duplicate_keys(lake, touched)
     return FeedLoad(name, lake.row_count("processed", name) if counts else -1, quarantined)
 
 
-def report_duplicate_keys(lake: Lakehouse) -> None:
-    """Store the result keys that occur more than once after a load (empty when the load is clean)."""
-    t = lake.read("processed", "results")
-    dup = t.groupBy("result_id", "race_id").agg(F.count(F.lit(1)).alias("occurrences")) \
-        .where(F.col("occurrences") > 1)
-    lake.replace("processed", "results_duplicate_keys", dup)
+def report_duplicate_keys(lake: Lakehouse, touched: list | None = None) -> None:
+    """Store the result keys that occur more than once after a load (none when the load is clean).
+
+    A key's rows share one bucket, so after an upsert only the touched buckets
+    are re-examined and their part of the report replaced.
+    """
+    table = "results_duplicate_keys"
+    stored = lake.read("processed", "results")
+    if touched is not None:
+        stored = stored.where(_in_values(BUCKET_COLUMN, touched))
+    dup = stored.groupBy(BUCKET_COLUMN, "result_id", "race_id").agg(F.count(F.lit(1)).alias("occurrences")) \
+        .where(F.col("occurrences") > 1).select("result_id", "race_id", "occurrences", BUCKET_COLUMN)
+    if touched is None or not lake.exists("processed", table):
+        lake.replace("processed", table, dup, partition_by=BUCKET_COLUMN)
+        return
+    staged = lake.stage(dup)
+    still = set(partition_values(staged, BUCKET_COLUMN))
+    lake.overwrite_partitions("processed", table, staged, BUCKET_COLUMN,
+                              drop_values=[v for v in touched if v not in still and v is not None])
 
 
 def ingest_batch(lake: Lakehouse, feeds: Feeds, file_date: str, source: str = DEFAULT_SOURCE,
