@@ -113,18 +113,20 @@ def touched_partitions(rows: DataFrame, homes: DataFrame, partition_col: str) ->
 
 
 def upsert_partitioned(lake: Lakehouse, layer: str, name: str, rows: DataFrame, keys: list[str],
-                       partition_col: str, null_safe: bool = False, key_fixes_partition: bool = False) -> list:
+                       partition_col: str, null_safe: bool = False,
+                       key_fixes_partition: bool = False) -> tuple[list, list]:
     """Replace stored rows of the keys in ``rows``, insert new keys; rewrite only touched partitions.
 
     Touched partitions are those of the new rows plus those where the keys live
     now (a corrected row may move).  When the partition is a function of the key
     (``key_fixes_partition``), a key cannot live elsewhere and the stored table is
-    not searched.  Partition values are the only data collected; the touched
-    values are returned.
+    not searched.  Partition values are the only data collected; returns the
+    values that received rows and all values rewritten.
     """
     if not lake.exists(layer, name):
         lake.replace(layer, name, rows, partition_by=partition_col)
-        return partition_values(rows, partition_col)
+        parts = partition_values(lake.read(layer, name), partition_col)
+        return parts, parts
     target = lake.read(layer, name)
     src_keys = rows.select(*keys).distinct()
     if key_fixes_partition:
@@ -139,7 +141,7 @@ def upsert_partitioned(lake: Lakehouse, layer: str, name: str, rows: DataFrame,
     else:
         new_state = Mg.upsert(old, rows, keys)
     rewrite_partitions(lake, layer, name, new_state, partition_col, source_parts, touched)
-    return touched
+    return source_parts, touched
 
 
 # ---------------------------------------------------------------- ingestion
@@ -190,8 +192,8 @@ def ingest_fact_rows(lake: Lakehouse, name: str, feed: DataFrame, file_date: str
             quarantined = lake.read("processed", table).where(F.col("file_date") == F.lit(file_date)).count()
     # The bucket is derived from race_id; only qualifying's key (qualify_id) leaves the race open.
     fixed = "race_id" in spec.table_key
-    touched = upsert_partitioned(lake, "processed", name, rows, list(spec.table_key), BUCKET_COLUMN,
-                                 key_fixes_partition=fixed)
+    _, touched = upsert_partitioned(lake, "processed", name, rows, list(spec.table_key), BUCKET_COLUMN,
+                                    key_fixes_partition=fixed)
     if name == "results":
         report_duplicate_keys(lake, touched)
     return FeedLoad(name, lake.row_count("processed", name) if counts else -1, quarantined)
@@ -238,25 +240,34 @@ def _batch_dims(lake: Lakehouse) -> dict[str, DataFrame]:
     return {n: lake.read("processed", n) for n in REFERENCE_FEEDS}
 
 
-def refresh_race_results(lake: Lakehouse, file_date: str, now: Column | None = None) -> DataFrame:
-    """Join the batch's result rows to the batch's snapshots; replace mart rows of the same race and name."""
+def refresh_race_results(lake: Lakehouse, file_date: str, now: Column | None = None) -> list:
+    """Join the batch's result rows to the batch's snapshots; replace mart rows of the same race and name.
+
+    Returns the seasons the batch's rows belong to.
+    """
     results = lake.read("processed", "results").where(F.col("file_date") == F.lit(file_date))
     dims = _batch_dims(lake)
     rows = M.race_result_rows(results, dims["races"], dims["circuits"], dims["drivers"], dims["constructors"],
                               now=now)
-    upsert_partitioned(lake, "presentation", "race_results", rows, M.RACE_RESULTS_KEY, "race_year",
-                       null_safe=True)
-    return rows
+    seasons, _ = upsert_partitioned(lake, "presentation", "race_results", rows, M.RACE_RESULTS_KEY,
+                                    "race_year", null_safe=True)
+    return seasons
+
 
+def refresh_standings(lake: Lakehouse, file_date: str, seasons: list | None = None) -> None:
+    """Recompute only the seasons the batch touched, from the whole mart, for both standings tables.
 
-def refresh_standings(lake: Lakehouse, file_date: str) -> None:
-    """Recompute only the seasons the batch touched, from the whole mart, for both standings tables."""
+    ``seasons`` are the batch's seasons when the caller knows them; otherwise they
+    are read from the mart rows the batch wrote.  The season list prunes the
+    mart's partitions before it is read.
+    """
     mart = lake.read("presentation", "race_results")
-    touched_years = mart.where(F.col("file_date") == F.lit(file_date)).select("race_year").distinct()
-    seasons = mart.join(touched_years, "race_year", "left_semi")
+    if seasons is None:
+        seasons = partition_values(mart.where(F.col("file_date") == F.lit(file_date)), "race_year")
+    season_rows = mart.where(_in_values("race_year", seasons))
     for table, fn in (("driver_standings", M.driver_standings_from_mart),
                       ("constructor_standings", M.constructor_standings_from_mart)):
-        fresh = fn(seasons)
+        fresh = fn(season_rows)
         if lake.exists("presentation", table):
             lake.overwrite_partitions("presentation", table, fresh, "race_year")
         else:
@@ -297,8 +308,8 @@ def process_batch(lake: Lakehouse, feeds: Feeds, file_date: str, source: str = D
                   now: Column | None = None, counts: bool = True) -> list[tuple[str, int]]:
     """Ingest one batch and refresh all four presentation tables; returns each table's row count."""
     loads = ingest_batch(lake, feeds, file_date, source, now, counts)
-    refresh_race_results(lake, file_date, now)
-    refresh_standings(lake, file_date)
+    seasons = refresh_race_results(lake, file_date, now)
+    refresh_standings(lake, file_date, seasons)
     refresh_calculated(lake, file_date, now)
     if not counts:
         return []
@@ -327,15 +338,17 @@ def closed_form_tables(feeds: Feeds, upto: str | None, source: str = DEFAULT_SOU
 
 
 def write_closed_form(lake: Lakehouse, feeds: Feeds, upto: str | None, source: str = DEFAULT_SOURCE,
-                      now: Column | None = None) -> None:
+                      now: Column | None = None, reference: bool = True) -> None:
     """Write every table (and the quarantine tables) in closed form, using the same layouts as the jobs.
 
     The standings are computed from the written race-results table rather than
-    by planning the mart again.
+    by planning the mart again.  ``reference=False`` skips the four snapshot
+    tables, for a caller about to replace them with the next batch anyway.
     """
-    last = upto or feeds.latest_date()
-    for name in REFERENCE_FEEDS:
-        lake.replace("processed", name, P.reference_table(feeds.get(name), name, last, source, now))
+    if reference:
+        last = upto or feeds.latest_date()
+        for name in REFERENCE_FEEDS:
+            lake.replace("processed", name, P.reference_table(feeds.get(name), name, last, source, now))
     width = _buckets(lake)
     for name in FACT_FEEDS:
         state = P.fact_table(feeds.get(name), name, upto, source, now)

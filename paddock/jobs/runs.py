@@ -123,7 +123,8 @@ def process_batch(spark: SparkSession, data_dir: str, file_date: str | None = No
     lake = Lakehouse(spark).create()
     prev = _previous(feeds, day)
     if prev is not None:
-        B.write_closed_form(lake, feeds, prev, source)
+        # The four snapshot tables are replaced by the batch itself, so they need no seed.
+        B.write_closed_form(lake, feeds, prev, source, reference=False)
     return _counts_frame(spark, B.process_batch(lake, feeds, day, source))
 
 

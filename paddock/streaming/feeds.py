@@ -74,7 +74,7 @@ def stream_standings(spark: SparkSession, lake: Lakehouse, landing: str, checkpo
             snapshot = read_landing(spark, landing, name, streaming=False).where(F.col("file_date") == day)
             B.ingest_reference_rows(lake, name, snapshot, day, source)
         B.ingest_fact_rows(lake, "results", micro, day, source)
-        B.refresh_race_results(lake, day)
-        B.refresh_standings(lake, day)
+        seasons = B.refresh_race_results(lake, day)
+        B.refresh_standings(lake, day, seasons)
 
     run_stream(spark, landing, "results", checkpoint, handle)

@@ -129,3 +129,12 @@ def test_restart_with_a_fresh_catalog_continues_from_stored_tables(spark, tiny_d
     for table in B.ALL_TABLES:
         assert _difference(B.read_table(again, table),
                            rebuilt[table].select(*B.TABLE_COLUMNS[table])) == (0, 0), table
+
+
+def test_command_line_report_writes_parquet(spark, tiny_dir, tmp_path):
+    from paddock.__main__ import main
+
+    out = str(tmp_path / "pit_stops")
+    main(["report", "--data", tiny_dir, "--name", "pit_stop_summary", "--out", out])
+    assert spark.read.parquet(out).count() == runs.P.fact_table(
+        Feeds(spark, tiny_dir).pit_stops, "pit_stops").select("race_id", "driver_id").distinct().count()
