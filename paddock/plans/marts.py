@@ -161,22 +161,39 @@ def build_calculated(feeds: Feeds, upto: str | None = None, now: Column | None =
 # ---------------------------------------------------------------- registered queries
 
 def race_results(spark: SparkSession, data_dir: str, upto: str | None = None) -> DataFrame:
-    """The wide race-results mart after every batch up to ``upto`` (default: all)."""
+    """The wide race-results mart after every batch up to ``upto`` (default: all).
+
+    Computed in closed form over all batches; ``jobs.batch.refresh_race_results``
+    maintains the stored table batch by batch (reading only the batch's result
+    rows and replacing rows of the same race and driver name), and the two agree.
+    """
     return build_race_results(Feeds(spark, data_dir), upto)
 
 
 def driver_standings(spark: SparkSession, data_dir: str, upto: str | None = None) -> DataFrame:
-    """Season driver standings after every batch up to ``upto``."""
+    """Season driver standings after every batch up to ``upto``.
+
+    Closed form over the whole mart; ``jobs.batch.refresh_standings`` keeps the
+    stored table current by recomputing only the seasons a batch touches.
+    """
     return driver_standings_from_mart(build_race_results(Feeds(spark, data_dir), upto))
 
 
 def constructor_standings(spark: SparkSession, data_dir: str, upto: str | None = None) -> DataFrame:
-    """Season team standings after every batch up to ``upto``."""
+    """Season team standings after every batch up to ``upto``.
+
+    Closed form over the whole mart; ``jobs.batch.refresh_standings`` replaces
+    only the seasons a batch touches and never drops the others.
+    """
     return constructor_standings_from_mart(build_race_results(Feeds(spark, data_dir), upto))
 
 
 def calculated_race_results(spark: SparkSession, data_dir: str, upto: str | None = None) -> DataFrame:
-    """Top-ten finishes with era-neutral points after every batch up to ``upto``."""
+    """Top-ten finishes with era-neutral points after every batch up to ``upto``.
+
+    Closed form of the per-batch audited merge in ``jobs.batch.refresh_calculated``
+    (insert, update of position and points, delete of keys that left the top ten).
+    """
     return build_calculated(Feeds(spark, data_dir), upto)
 
 
