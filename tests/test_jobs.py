@@ -138,3 +138,22 @@ def test_command_line_report_writes_parquet(spark, tiny_dir, tmp_path):
     main(["report", "--data", tiny_dir, "--name", "pit_stop_summary", "--out", out])
     assert spark.read.parquet(out).count() == runs.P.fact_table(
         Feeds(spark, tiny_dir).pit_stops, "pit_stops").select("race_id", "driver_id").distinct().count()
+
+
+def test_expired_history_rejects_older_reads_and_keeps_newer_ones(spark, tiny_dir):
+    import pytest
+
+    from paddock.jobs import changes
+    from paddock.operators import history
+
+    lake = changes.build_results_history(spark, tiny_dir)
+    before = {v: changes.read_version(lake, "results_history", changes.RESULT_KEY, v) for v in (2, 3)}
+    before = {v: lake.stage(df) for v, df in before.items()}
+    kept = history.expire(lake.read("processed", "results_history"), changes.RESULT_KEY, 2)
+    lake.replace("processed", "results_history", kept, reads_itself=True)
+    changes.record_cutoff(lake, "results_history", 2)
+    for v in (2, 3):
+        after = changes.read_version(lake, "results_history", changes.RESULT_KEY, v)
+        assert B.multiset_difference(before[v], after) == (0, 0)
+    with pytest.raises(history.ExpiredVersion):
+        changes.read_version(lake, "results_history", changes.RESULT_KEY, 1)
