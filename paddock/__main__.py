@@ -35,6 +35,7 @@ REPORTS = {
     "feed_key_counts": reports.feed_key_counts,
     "feed_duplicate_keys": reports.feed_duplicate_keys,
     "quarantine_report": reports.quarantine_report,
+    "qualifying_to_grid": reports.qualifying_to_grid,
     "driver_snapshot_changes": reports.driver_snapshot_changes,
     "race_date_changes": reports.race_date_changes,
     "approx_drivers_per_season": lookups.approx_drivers_per_season,
