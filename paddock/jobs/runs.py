@@ -170,10 +170,14 @@ def replay_latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(out, "table_name string, rows_before bigint, rows_after bigint, changed bigint")
 
 
-def resume_batches(spark: SparkSession, data_dir: str, lake: Lakehouse, upto: str | None = None,
+def resume_batches(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, upto: str | None = None,
                    source: str = DEFAULT_SOURCE) -> DataFrame:
-    """Catch up on every unrecorded batch up to ``upto`` in ``lake``; one row per batch and its action."""
+    """Catch up on every unrecorded batch up to ``upto`` in ``lake``; one row per batch and its action.
+
+    Without a lakehouse, a new one is created and every batch is processed.
+    """
     feeds = Feeds(spark, data_dir)
+    lake = lake or Lakehouse(spark).create()
     day = upto or feeds.latest_date()
     actions = B.resume_batches(lake, feeds, day, source)
     return spark.createDataFrame(actions, "file_date string, action string")
