@@ -37,8 +37,13 @@ def era_neutral_points(position: Column, base: int = 11) -> Column:
 
 
 def truncate_to_int(value: Column) -> Column:
-    """Assignment cast to INT that cuts toward zero (12.5 gives 12)."""
-    return value.cast("int")
+    """Assignment cast to INT that cuts toward zero (12.5 gives 12); NULL where no INT can hold it."""
+    return value.try_cast("int")
+
+
+def exact_points(value: Column) -> Column:
+    """Points as a decimal, so sums are exact and do not depend on the order rows are added in."""
+    return value.try_cast("decimal(30,8)")
 
 
 def round_half_away_2dp(total: Column, count: Column) -> Column:

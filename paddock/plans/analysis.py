@@ -114,7 +114,7 @@ def dominant_teams_by_year(spark: SparkSession, data_dir: str, k: int = 5, min_r
 def season_points(mart: DataFrame) -> DataFrame:
     """Per (season, driver name): points as DOUBLE and the number of distinct race names scored in."""
     g = mart.groupBy("race_year", "driver_name").agg(
-        F.sum(F.col("points").cast("decimal(30,8)")).alias("_pts"),
+        F.sum(C.exact_points(F.col("points"))).alias("_pts"),
         F.count_distinct("race_name").alias("number_of_races"))
     return g
 
@@ -139,7 +139,7 @@ def driver_points_one_season(spark: SparkSession, data_dir: str, driver_name: st
     """
     mart = M.build_race_results(Feeds(spark, data_dir))
     rows = mart.where((F.col("race_year") == year) & (F.col("driver_name") == F.lit(driver_name)))
-    return rows.agg(F.sum(F.col("points").cast("decimal(30,8)")).cast("double").alias("total_points"),
+    return rows.agg(F.sum(C.exact_points(F.col("points"))).cast("double").alias("total_points"),
                     F.count_distinct("race_name").alias("number_of_races"))
 
 

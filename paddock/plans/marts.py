@@ -72,7 +72,7 @@ def build_race_results(feeds: Feeds, upto: str | None = None, now: Column | None
 
 def _points_total(col: str = "points") -> Column:
     # Decimal sum: exact and independent of summation order, so equal totals compare equal.
-    return F.sum(F.col(col).cast("decimal(30,8)"))
+    return F.sum(C.exact_points(F.col(col)))
 
 
 def driver_standings_from_mart(mart: DataFrame) -> DataFrame:

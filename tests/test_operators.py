@@ -169,3 +169,32 @@ def test_consecutive_pairs_marks_added_and_removed(spark):
                  for r in snapshots.consecutive_pairs(df, ["k"]).collect())
     assert got == [("d2", 1, False, False), ("d2", 2, False, True), ("d2", 3, True, False),
                    ("d3", 1, False, False), ("d3", 3, False, True)]
+
+
+def test_dominance_threshold_is_strict_and_rank_uses_rounded_means(spark):
+    from paddock.plans import analysis
+
+    # Made-up finishes: A has 50 (excluded), B 51; C and D have means 7.001 and 7.004, both 7.00 rounded.
+    rows = [("A", 2000, 10)] * 50 + [("B", 2000, 9)] * 51
+    rows += [("C", 2001, p) for p in [8] * 1 + [7] * 999]
+    rows += [("D", 2001, p) for p in [8] * 4 + [7] * 996]
+    df = spark.createDataFrame(rows, "driver_name string, race_year int, calculated_points int")
+    got = {r.driver_name: r for r in analysis.dominance(df, "driver_name", 50).collect()}
+    assert "A" not in got and got["B"].total_races == 51
+    assert got["C"].avg_points == 7.0 and got["D"].avg_points == 7.0
+    assert got["B"].ranking == 1 and got["C"].ranking == got["D"].ranking == 2
+
+
+def test_standings_rank_by_points_then_wins(spark):
+    from paddock.plans import marts
+
+    # Made-up season: X and Y tie on points and Y has a win; Z and W tie on both; a nameless driver leads.
+    rows = [(2020, "X", "n", 10.0, 2), (2020, "Y", "n", 6.0, 1), (2020, "Y", "n", 4.0, 3),
+            (2020, "Z", "n", 4.5, 4), (2020, "W", "n", 4.5, 4), (2020, None, "n", 12.5, 1),
+            (2020, "V", "n", 1.0, None)]
+    df = spark.createDataFrame(rows, "race_year int, driver_name string, driver_nationality string, "
+                                     "points float, position int")
+    got = {r.driver_name: (r.total_points, r.wins, r.rank)
+           for r in marts.driver_standings_from_mart(df).collect()}
+    assert got == {None: (12.5, 1, 1), "Y": (10.0, 1, 2), "X": (10.0, 0, 3), "Z": (4.5, 0, 4),
+                   "W": (4.5, 0, 4), "V": (1.0, 0, 6)}
