@@ -157,3 +157,32 @@ def test_expired_history_rejects_older_reads_and_keeps_newer_ones(spark, tiny_di
         assert B.multiset_difference(before[v], after) == (0, 0)
     with pytest.raises(history.ExpiredVersion):
         changes.read_version(lake, "results_history", changes.RESULT_KEY, 1)
+
+
+def test_untouched_partitions_keep_their_files(spark, sf001):
+    import os
+
+    feeds = Feeds(spark, sf001)
+    days = feeds.batch_dates()
+    lake = Lakehouse(spark).create()
+    B.write_closed_form(lake, feeds, days[-2])
+    folder = os.path.join(lake.location("processed"), "lap_times")
+
+    def listing():
+        out = {}
+        for part in os.listdir(folder):
+            if part.startswith(B.BUCKET_COLUMN + "="):
+                out[part] = sorted(os.listdir(os.path.join(folder, part)))
+        return out
+
+    before = listing()
+    B.ingest_fact(lake, feeds, "lap_times", days[-1], counts=False)
+    after = listing()
+    width = B._buckets(lake)
+    races = {r.raceId for r in feeds.lap_times.where(F.col("file_date") == days[-1]).select("raceId").distinct()
+             .collect()}
+    touched = {f"{B.BUCKET_COLUMN}={race // width}" for race in races}
+    untouched = set(before) - touched
+    assert untouched, "the batch should leave some partitions alone"
+    for part in untouched:
+        assert after[part] == before[part], part
