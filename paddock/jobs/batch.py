@@ -338,32 +338,47 @@ def closed_form_tables(feeds: Feeds, upto: str | None, source: str = DEFAULT_SOU
 
 
 def write_closed_form(lake: Lakehouse, feeds: Feeds, upto: str | None, source: str = DEFAULT_SOURCE,
-                      now: Column | None = None, reference: bool = True) -> None:
+                      now: Column | None = None, reference: bool = True,
+                      only: set[str] | None = None) -> None:
     """Write every table (and the quarantine tables) in closed form, using the same layouts as the jobs.
 
     The standings are computed from the written race-results table rather than
     by planning the mart again.  ``reference=False`` skips the four snapshot
-    tables, for a caller about to replace them with the next batch anyway.
+    tables, for a caller about to replace them with the next batch anyway;
+    ``only`` restricts the writes to the named tables.
     """
+    def wanted(name: str) -> bool:
+        return only is None or name in only
+
     if reference:
         last = upto or feeds.latest_date()
         for name in REFERENCE_FEEDS:
-            lake.replace("processed", name, P.reference_table(feeds.get(name), name, last, source, now))
+            if wanted(name):
+                lake.replace("processed", name, P.reference_table(feeds.get(name), name, last, source, now))
     width = _buckets(lake)
     for name in FACT_FEEDS:
-        state = P.fact_table(feeds.get(name), name, upto, source, now)
-        lake.replace("processed", name, _with_bucket(state, width), partition_by=BUCKET_COLUMN)
-    lake.replace("presentation", "race_results", M.build_race_results(feeds, upto, now), partition_by="race_year")
-    mart = lake.read("presentation", "race_results")
-    lake.replace("presentation", "driver_standings", M.driver_standings_from_mart(mart), partition_by="race_year")
-    lake.replace("presentation", "constructor_standings", M.constructor_standings_from_mart(mart),
-                 partition_by="race_year")
-    lake.replace("presentation", "calculated_race_results", M.build_calculated(feeds, upto, now),
-                 partition_by="race_year")
+        if wanted(name):
+            state = P.fact_table(feeds.get(name), name, upto, source, now)
+            lake.replace("processed", name, _with_bucket(state, width), partition_by=BUCKET_COLUMN)
+    if wanted("race_results") or wanted("driver_standings") or wanted("constructor_standings"):
+        lake.replace("presentation", "race_results", M.build_race_results(feeds, upto, now),
+                     partition_by="race_year")
+    mart = lake.read("presentation", "race_results") if lake.exists("presentation", "race_results") else None
+    if mart is not None and wanted("driver_standings"):
+        lake.replace("presentation", "driver_standings", M.driver_standings_from_mart(mart),
+                     partition_by="race_year")
+    if mart is not None and wanted("constructor_standings"):
+        lake.replace("presentation", "constructor_standings", M.constructor_standings_from_mart(mart),
+                     partition_by="race_year")
+    if wanted("calculated_race_results"):
+        lake.replace("presentation", "calculated_race_results", M.build_calculated(feeds, upto, now),
+                     partition_by="race_year")
     for name in ("pit_stops", "lap_times", "qualifying"):
-        lake.replace("processed", f"{name}_quarantine", P.fact_quarantine(feeds.get(name), name, upto),
-                     partition_by="file_date")
-    report_duplicate_keys(lake)
+        if wanted(f"{name}_quarantine"):
+            lake.replace("processed", f"{name}_quarantine", P.fact_quarantine(feeds.get(name), name, upto),
+                         partition_by="file_date")
+    if wanted("results"):
+        report_duplicate_keys(lake)
 
 
 def rebuild_layers(lake: Lakehouse, feeds: Feeds, source: str = DEFAULT_SOURCE) -> list[tuple[str, int]]:

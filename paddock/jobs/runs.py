@@ -128,6 +128,62 @@ def process_batch(spark: SparkSession, data_dir: str, file_date: str | None = No
     return _counts_frame(spark, B.process_batch(lake, feeds, day, source))
 
 
+def refresh_marts(spark: SparkSession, data_dir: str, steps: tuple[str, ...], file_date: str | None = None,
+                  source: str = DEFAULT_SOURCE) -> Lakehouse:
+    """Apply one batch's presentation refresh to the marts as they stood after all earlier batches.
+
+    The state before the batch is written in closed form (results and the marts
+    the steps maintain); the batch is then ingested (its four snapshots and its
+    results) and the requested per-batch steps run: ``race_results`` replaces
+    mart rows of the same race and driver name, ``standings`` recomputes only the
+    seasons the batch touched, ``calculated`` merges the batch's top-ten
+    finishes and deletes keys that left the top ten.
+    """
+    feeds = Feeds(spark, data_dir)
+    day = file_date or feeds.latest_date()
+    lake = Lakehouse(spark).create()
+    prev = _previous(feeds, day)
+    if prev is not None:
+        seed = {"results"}
+        if "race_results" in steps or "standings" in steps:
+            seed |= {"race_results"}
+        if "standings" in steps:
+            seed |= {"driver_standings", "constructor_standings"}
+        if "calculated" in steps:
+            seed |= {"calculated_race_results"}
+        B.write_closed_form(lake, feeds, prev, source, reference=False, only=seed)
+    for name in REFERENCE_FEEDS:
+        B.ingest_reference(lake, feeds, name, day, source, counts=False)
+    B.ingest_fact(lake, feeds, "results", day, source, counts=False)
+    if "race_results" in steps or "standings" in steps:
+        seasons = B.refresh_race_results(lake, day)
+        if "standings" in steps:
+            B.refresh_standings(lake, day, seasons)
+    if "calculated" in steps:
+        B.refresh_calculated(lake, day)
+    return lake
+
+
+def race_results(spark: SparkSession, data_dir: str, file_date: str | None = None) -> DataFrame:
+    """The race-results mart after batch ``file_date`` (default: the latest), maintained batch by batch."""
+    return B.read_table(refresh_marts(spark, data_dir, ("race_results",), file_date), "race_results")
+
+
+def driver_standings(spark: SparkSession, data_dir: str, file_date: str | None = None) -> DataFrame:
+    """Driver standings after batch ``file_date``, with only the batch's seasons recomputed."""
+    return B.read_table(refresh_marts(spark, data_dir, ("standings",), file_date), "driver_standings")
+
+
+def constructor_standings(spark: SparkSession, data_dir: str, file_date: str | None = None) -> DataFrame:
+    """Team standings after batch ``file_date``, with only the batch's seasons recomputed."""
+    return B.read_table(refresh_marts(spark, data_dir, ("standings",), file_date), "constructor_standings")
+
+
+def calculated_race_results(spark: SparkSession, data_dir: str, file_date: str | None = None) -> DataFrame:
+    """Era-neutral top-ten results after batch ``file_date``, merged batch by batch with audit dates."""
+    return B.read_table(refresh_marts(spark, data_dir, ("calculated",), file_date), "calculated_race_results")
+
+
 def rebuild_layers(spark: SparkSession, data_dir: str, source: str = DEFAULT_SOURCE) -> DataFrame:
     """Drop and rebuild the processed and presentation layers from every batch; table sizes."""
     lake = Lakehouse(spark).create()
