@@ -28,6 +28,7 @@ REPORTS = {
     "dominant_teams_by_year": analysis.dominant_teams_by_year,
     "top_drivers_with_ties": analysis.top_drivers_with_ties,
     "driver_career_summary": reports.driver_career_summary,
+    "constructor_career_summary": reports.constructor_career_summary,
     "fastest_lap_per_race": reports.fastest_lap_per_race,
     "circuit_lap_records": reports.circuit_lap_records,
     "lap_summary_by_driver": reports.lap_summary_by_driver,
