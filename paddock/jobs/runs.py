@@ -18,17 +18,17 @@ from paddock.sources.catalog import Lakehouse
 from paddock.sources.feeds import DEFAULT_SOURCE, FACT_FEEDS, REFERENCE_FEEDS, Feeds
 
 
-def _previous(feeds: Feeds, day: str) -> str | None:
-    earlier = [d for d in feeds.batch_dates() if d < day]
+def _previous(feeds: Feeds, day: str, name: str | None = None) -> str | None:
+    earlier = [d for d in feeds.batch_dates(name) if d < day]
     return earlier[-1] if earlier else None
 
 
 def seed_processed(lake: Lakehouse, feeds: Feeds, name: str, day: str, source: str = DEFAULT_SOURCE) -> None:
     """Write table ``name`` as it stood after every batch before ``day`` (nothing if there is none)."""
-    prev = _previous(feeds, day)
-    if prev is None:
-        return
     if name in REFERENCE_FEEDS:
+        prev = _previous(feeds, day, name)
+        if prev is None:
+            return
         lake.replace("processed", name, P.reference_table(feeds.get(name), name, prev, source))
         return
     before = feeds.get(name).where(F.col("file_date") < F.lit(day))

@@ -134,9 +134,9 @@ class Feeds:
             dates = d if dates is None else dates.unionByName(d)
         return dates.where(F.col("file_date").isNotNull())
 
-    def batch_dates(self) -> list[str]:
-        """Every delivered batch date, ascending (one distinct aggregate over the date column of all feeds)."""
-        return sorted(r.file_date for r in self._dates(FEED_NAMES).distinct().collect())
+    def batch_dates(self, name: str | None = None) -> list[str]:
+        """Delivered batch dates of one feed, or of all feeds, ascending (one distinct aggregate)."""
+        return sorted(r.file_date for r in self._dates([name] if name else FEED_NAMES).distinct().collect())
 
     def latest_date(self, name: str | None = None) -> str:
         """The newest batch date of one feed, or of all feeds (one aggregate job)."""
