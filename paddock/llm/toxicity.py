@@ -62,19 +62,26 @@ class Model(dict):
         return float(-np.expm1(-np.logaddexp(0, np.array(total) + self.bias).sum())) if total else 0.0
 
 
-def train(texts: list[str | None], toxic: list[int], weight: list[float] | None = None, steps: int = 150,
-          penalty: float = 1e-3, least_texts: int = 3) -> Model:
+def train(texts: list[str | None], toxic: list[int], weight: list[float] | None = None, steps: int = 400,
+          penalty: float = 1e-5, least_excess: float = 4.0) -> Model:
     """Fit the weights to labels of whole texts by gradient steps on their likelihood.
 
-    ``weight`` counts a text as that many. Features of fewer than ``least_texts`` texts are left out.
+    ``weight`` counts a text as that many. Only features that toxic texts hold more often than chance
+    explains take part: by ``least_excess`` standard deviations or more.
     Without texts of both labels the model has no weights, and scores the share of toxic ones.
     """
     bags = [[set().union(*map(features, set(found))) for s in sentences((t or "").lower()) if (found := words(s))]
             for t in texts]
     label = np.array(toxic, float)
     weight = np.ones(len(label)) if weight is None else np.array(weight, float)
-    counts = Counter(f for bag in bags for f in set().union(*bag))
-    names = [f for f, n in counts.items() if n >= least_texts]
+    all_counts, toxic_counts = Counter(), Counter()
+    for bag, y in zip(bags, label):
+        held = set().union(*bag)
+        all_counts.update(held)
+        toxic_counts.update(held if y else ())
+    share = label.mean() if len(label) else 0.0
+    names = [f for f, k in toxic_counts.items()
+             if k - all_counts[f] * share >= least_excess * (all_counts[f] * share * (1 - share)) ** 0.5]
     number = {f: k for k, f in enumerate(names)}
     text_of = np.array([i for i, bag in enumerate(bags) for _ in bag], int)
     if not len(text_of) or not 0 < label.mean() < 1:
