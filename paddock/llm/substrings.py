@@ -26,61 +26,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paddock.llm import words as W
+from paddock.llm.bitmaps import gather
 from paddock.llm.store import free_name, written
 
-BITMAP_BITS = 27
-BITMAP_PARTS = 64
 ANCHOR_WORDS = 16
 
 
-class Bitmap:
-    """A set of hashes by their leading bits; may hold more than was added, never less."""
-
-    def __init__(self, data: np.ndarray | None = None):
-        self.data = np.zeros(1 << (BITMAP_BITS - 3), np.uint8) if data is None else data
-
-    @staticmethod
-    def _at(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        bit = hashes >> np.uint64(64 - BITMAP_BITS)
-        return (bit >> np.uint64(3)).astype(np.int64), np.uint8(1) << (bit & np.uint64(7)).astype(np.uint8)
-
-    def add(self, hashes: np.ndarray) -> None:
-        np.bitwise_or.at(self.data, *self._at(hashes))
-
-    def holds(self, hashes: np.ndarray) -> np.ndarray:
-        at, bit = self._at(hashes)
-        return self.data[at] & bit > 0
-
-
-def _merged(rows: DataFrame) -> Bitmap:
-    """Join bitmaps given in parts (part, once, twice): bits set twice, or once in two of them."""
-    schema = rows.schema
-
-    def merge(batches):
-        parts: dict[int, tuple] = {}
-        for batch in batches:
-            for part, *bits in zip(*(c.to_pylist() for c in batch.columns)):
-                once, twice = (np.frombuffer(b, np.uint8) for b in bits)
-                before = parts.get(part)
-                parts[part] = (once, twice) if before is None else (before[0] | once, before[1] | twice | before[0] & once)
-        yield _part_rows(parts)
-
-    parts = rows.repartition("part").mapInArrow(merge, schema).select("part", "twice").collect()
-    return Bitmap(np.concatenate([np.frombuffer(p.twice, np.uint8) for p in sorted(parts)])) if parts else Bitmap()
-
-
-def _part_rows(parts: dict[int, tuple]) -> pa.RecordBatch:
-    bits = [pa.array([p[k].tobytes() for p in parts.values()], pa.binary()) for k in (0, 1)]
-    return pa.RecordBatch.from_arrays([pa.array(list(parts), pa.int32()), *bits], ["part", "once", "twice"])
-
-
-def _split(once: Bitmap, twice: Bitmap) -> pa.RecordBatch:
-    return _part_rows(dict(enumerate(zip(np.split(once.data, BITMAP_PARTS), np.split(twice.data, BITMAP_PARTS)))))
-
-
-_BITMAP = "part int, once binary, twice binary"
-
-
 class Factors(NamedTuple):
     """The factors of consecutive texts: their first windows, numbers of windows, anchors and hashes."""
 
@@ -128,18 +79,20 @@ def text_class(words: W.Words) -> np.ndarray:
     return W.mix(total[words.first[1:]] - total[words.first[:-1]] + np.diff(words.first).astype(np.uint64)).view(np.int64)
 
 
-def _scan(docs: DataFrame, text: str, window: int, schema: str, rows, last=None) -> DataFrame:
-    """Parse all texts slice by slice; ``rows(words, factors)`` and ``last()`` give columns or None."""
+def _parsed(batch: pa.RecordBatch, window: int) -> Iterator[tuple[W.Words, Factors]]:
+    for piece in W.slices(batch, 0):
+        words = W.split(piece.column(0))
+        yield words, parse(words, window)
+
+
+def _scan(docs: DataFrame, text: str, window: int, schema: str, rows) -> DataFrame:
+    """Parse all texts slice by slice; ``rows(words, factors)`` gives the columns of ``schema``."""
     names = [c.split()[0] for c in schema.split(", ")]
 
     def scanned(batches):
         for batch in batches:
-            for piece in W.slices(batch, 0):
-                words = W.split(piece.column(0))
-                if (columns := rows(words, parse(words, window))) is not None:
-                    yield pa.RecordBatch.from_arrays(columns, names)
-        if last:
-            yield last()
+            for words, factors in _parsed(batch, window):
+                yield pa.RecordBatch.from_arrays(rows(words, factors), names)
 
     return docs.select(text).mapInArrow(scanned, schema)
 
@@ -157,25 +110,8 @@ def duplicate_spans(docs: DataFrame, text: str, window: int) -> DataFrame:
     """
     share = docs.sparkSession.sparkContext.broadcast
 
-    def seen_twice():
-        once, twice = Bitmap(), Bitmap()
-
-        def add(_, factors):
-            anchors, counts = np.unique(factors.anchor, return_counts=True)
-            twice.add(anchors[(counts > 1) | once.holds(anchors)])
-            once.add(anchors)
-
-        return add, lambda: _split(once, twice)
-
-    def first_scan(batches):
-        add, last = seen_twice()
-        for batch in batches:
-            for piece in W.slices(batch, 0):
-                words = W.split(piece.column(0))
-                add(words, parse(words, window))
-        yield last()
-
-    repeated = share(_merged(docs.select(text).mapInArrow(first_scan, _BITMAP)))
+    anchors = lambda batch: (factors.anchor for _, factors in _parsed(batch, window))
+    repeated = share(gather(docs.select(text), anchors, least=2))
 
     def factor_rows(words, f):
         keep = np.flatnonzero(repeated.value.holds(f.anchor))
@@ -185,31 +121,31 @@ def duplicate_spans(docs: DataFrame, text: str, window: int) -> DataFrame:
 
     factors = written(_scan(docs, text, window, "class long, start int, windows int, anchor long, factor long",
                             factor_rows), "factors")
-    counts = factors.groupBy("factor").agg(F.count("*").alias("n"), F.min("anchor").alias("anchor"))
-    counts = written(counts, "factor-counts")
-
-    def open_anchors(batches):
-        bits = Bitmap()
-        for batch in batches:
-            bits.add(batch.column(0).to_numpy().view(np.uint64))
-        yield _split(bits, bits)
-
-    contested = share(_merged(counts.where("n = 1").select("anchor").mapInArrow(open_anchors, _BITMAP)))
+    counts = written(factors.groupBy("factor").agg(F.count("*").alias("n"), F.min("anchor").alias("anchor")), "factor-counts")
+    # Anchors that occur again, but with a factor that does not.
+    open_anchors = (counts.groupBy("anchor").agg(F.sum("n").alias("n"), F.min("n").alias("least"))
+                    .where("n > 1 AND least = 1").select("anchor"))
+    column = lambda batch: [batch.column(0).to_numpy().view(np.uint64)]
+    contested = share(gather(open_anchors, column))
+    single = share(gather(counts.where("n = 1").select("factor"), column))
 
     def window_rows(words, f):
-        keep = repeated.value.holds(f.anchor) & contested.value.holds(f.anchor)
+        """The windows of contested anchors; those of recurring factors only to compare with, so without a place."""
+        keep = np.flatnonzero(repeated.value.holds(f.anchor) & contested.value.holds(f.anchor))
         n = f.windows[keep]
-        each = np.repeat(f.start[keep] - np.concatenate([[0], np.cumsum(n)[:-1]]).astype(np.int64), n) + np.arange(n.sum()) \
-            if len(n) else np.zeros(0, np.int64)
+        each = np.repeat(f.start[keep] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+        placed = np.repeat(single.value.holds(f.hash[keep]), n)
         where, start = _in_text(words, each)
-        return [pa.array(where), pa.array(start, pa.int32()), pa.array(f.window_hash[each].view(np.int64))]
+        return [pa.array(where, mask=~placed), pa.array(start, pa.int32(), mask=~placed),
+                pa.array(f.window_hash[each].view(np.int64))]
 
     windows = written(_scan(docs, text, window, "class long, start int, window long", window_rows), "windows")
     whole = factors.join(counts.where("n > 1").select("factor"), "factor").select(
         "class", "start", (F.col("windows") + (window - 1)).alias("length"))
-    single = windows.join(windows.groupBy("window").count().where("count > 1").select("window"), "window").select(
+    again = windows.groupBy("window").count().where("count > 1").select("window")
+    part = windows.where("class IS NOT NULL").join(again, "window").select(
         "class", "start", F.lit(window).alias("length"))
-    return (whole.union(single).groupBy("class", "start").agg(F.max("length").alias("length"))
+    return (whole.union(part).groupBy("class", "start").agg(F.max("length").alias("length"))
             .groupBy("class").agg(F.array_sort(F.collect_list(F.struct("start", "length"))).alias("spans")))
 
 
