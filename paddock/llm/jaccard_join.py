@@ -26,14 +26,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm import words as W
+from paddock.llm.bitmaps import gather
 from paddock.llm.components import components
 from paddock.llm.store import written
 
 SKETCH_BITS = 20
 SKETCH_PARTS = 64
+BROADCAST_ROWS = 1_000_000  # of two numbers each
 MOST_SUBSETS = 5_000  # a set that would list more is heavy
 
 
+def _small(df: DataFrame) -> DataFrame:
+    """``df``, to be broadcast if it has few rows; the other side of a join then stays where it is."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 def needed(size: int, percent: int) -> int:
     """The fewest shingles that a set of this size shares with any similar set."""
     return -(-size * percent // 100)
@@ -162,21 +169,21 @@ def similar(pairs: DataFrame, docs: DataFrame, classes: DataFrame, key: str, tex
             percent: int) -> DataFrame:
     """Those of the class ``pairs`` (a, b) whose sets are similar, by comparing the whole sets."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    holders = classes.join(wanted, "class").select(F.col("id").alias("holder"), "class")
-    texts = docs.select(key, text).join(holders, F.col(key) == F.col("holder")).select("class", text)
+    holders = written(classes.select("id", "class").join(wanted, "class").select(F.col("id").alias("holder"), "class"), "compared")
+    texts = docs.select(key, text).join(_small(holders), F.col(key) == F.col("holder")).select("class", text)
 
     def sets_of(batches):
         for batch in batches:
             for piece in W.slices(batch, text):
-                sets = [s.tobytes() for s in shingle_sets(piece.column(text), n)]
-                yield pa.RecordBatch.from_arrays([piece.column(0), pa.array(sets, pa.large_binary()).cast(pa.binary())],
-                                                 ["class", "set"])
+                # Half of each hash is enough to tell the shingles of two texts apart.
+                sets = [(s >> np.uint64(32)).astype(np.uint32).tobytes() for s in shingle_sets(piece.column(text), n)]
+                yield pa.RecordBatch.from_arrays([piece.column(0), pa.array(sets, pa.binary())], ["class", "set"])
 
     def compared(batches):
         for batch in batches:
             keep = []
             for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+                x, y = np.frombuffer(x.as_buffer(), np.uint32), np.frombuffer(y.as_buffer(), np.uint32)
                 both = np.concatenate([x, y])
                 both.sort(kind="stable")
                 common = int((both[1:] == both[:-1]).sum())
@@ -199,11 +206,24 @@ def link_similar(docs: DataFrame, key: str, text: str, n: int = 5, percent: int
     table gives an empty result.
     """
     signed = signed_sets(docs, key, text, n, percent)
-    classes = written(signed.where("class IS NOT NULL").dropDuplicates(["class"]), "shingle-classes")
-    entered = classes.select("class", "n_shingles", "typical", F.size("subsets").alias("light"),
-                             F.explode("lists").alias("shingle"))
-    lists = classes.select(F.explode("lists").alias("shingle")).groupBy("shingle").count().where("count > 1")
-    entered = written(entered.join(lists.drop("count"), "shingle"), "shared-shingles")
+    holders = written(signed.where("class IS NOT NULL").groupBy("class").agg(F.min("id").alias("id")), "shingle-classes")
+    classes = signed.join(_small(holders), ["class", "id"])
+    repeated = docs.sparkSession.sparkContext.broadcast(gather(
+        classes.select("lists"), lambda batch: [batch.column(0).flatten().to_numpy().view(np.uint64)], least=2))
+
+    def shared(batches):
+        for batch in batches:
+            lists = batch.column(4)
+            row = np.repeat(np.arange(len(batch)), np.diff(lists.offsets.to_numpy()))
+            keep = np.flatnonzero(repeated.value.holds(lists.flatten().to_numpy().view(np.uint64)))
+            yield pa.RecordBatch.from_arrays([*batch.select(range(4)).take(pa.array(row[keep])).columns,
+                                              lists.flatten().take(pa.array(keep))], names)
+
+    names = ["class", "n_shingles", "typical", "light", "shingle"]
+    entered = written(classes.select("class", "n_shingles", "typical", F.size("subsets").alias("light"), "lists").mapInArrow(
+        shared, "class long, n_shingles long, typical double, light int, shingle long"), "shared-shingles")
+    lists = entered.groupBy("shingle").count().where("count > 1")
+    entered = written(entered.join(lists.select("shingle"), "shingle"), "shared-shingles")
 
     near = lambda x, y: (F.least(x, y) * 100 >= F.greatest(x, y) * percent)
     hubs = entered.groupBy("shingle").agg(F.max(F.struct("typical", "class", "n_shingles")).alias("hub"))
