@@ -62,6 +62,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write the report to this Parquet path instead of printing it")
     parser.add_argument("--master", default=None, help="Spark master (default: the environment's)")
     args = parser.parse_args(argv)
+    if args.command == "process" and not args.date:
+        parser.error("process needs --date")
 
     spark = build_session(args.master)
     feeds = Feeds(spark, args.data)

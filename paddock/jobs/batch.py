@@ -113,19 +113,22 @@ def touched_partitions(rows: DataFrame, homes: DataFrame, partition_col: str) ->
 
 
 def upsert_partitioned(lake: Lakehouse, layer: str, name: str, rows: DataFrame, keys: list[str],
-                       partition_col: str, null_safe: bool = False,
-                       key_fixes_partition: bool = False) -> tuple[list, list]:
+                       partition_col: str, null_safe: bool = False, key_fixes_partition: bool = False,
+                       before_write=None) -> tuple[list, list]:
     """Replace stored rows of the keys in ``rows``, insert new keys; rewrite only touched partitions.
 
     Touched partitions are those of the new rows plus those where the keys live
     now (a corrected row may move).  When the partition is a function of the key
     (``key_fixes_partition``), a key cannot live elsewhere and the stored table is
     not searched.  Partition values are the only data collected; returns the
-    values that received rows and all values rewritten.
+    values that received rows and all values rewritten.  ``before_write`` gets the
+    latter before the stored table changes.
     """
     if not lake.exists(layer, name):
         lake.replace(layer, name, rows, partition_by=partition_col)
         parts = partition_values(lake.read(layer, name), partition_col)
+        if before_write:
+            before_write(parts)
         return parts, parts
     target = lake.read(layer, name)
     src_keys = rows.select(*keys).distinct()
@@ -134,6 +137,8 @@ def upsert_partitioned(lake: Lakehouse, layer: str, name: str, rows: DataFrame,
     else:
         homes = target.join(src_keys, _key_match(target, src_keys, keys, null_safe), "left_semi")
     source_parts, touched = touched_partitions(rows, homes, partition_col)
+    if before_write:
+        before_write(touched)
     old = target.where(_in_values(partition_col, touched))
     if null_safe:
         kept = old.join(src_keys, _key_match(old, src_keys, keys, True), "left_anti")
@@ -243,15 +248,26 @@ def _batch_dims(lake: Lakehouse) -> dict[str, DataFrame]:
 def refresh_race_results(lake: Lakehouse, file_date: str, now: Column | None = None) -> list:
     """Join the batch's result rows to the batch's snapshots; replace mart rows of the same race and name.
 
-    Returns the seasons the batch's rows belong to.
+    Returns the seasons that gained or lost rows.  They are stored before the mart
+    changes: a run that repeats a half-done batch cannot see where rows moved from.
     """
     results = lake.read("processed", "results").where(F.col("file_date") == F.lit(file_date))
     dims = _batch_dims(lake)
     rows = M.race_result_rows(results, dims["races"], dims["circuits"], dims["drivers"], dims["constructors"],
                               now=now)
-    seasons, _ = upsert_partitioned(lake, "presentation", "race_results", rows, M.RACE_RESULTS_KEY,
-                                    "race_year", null_safe=True)
-    return seasons
+    upsert_partitioned(lake, "presentation", "race_results", rows, M.RACE_RESULTS_KEY, "race_year", null_safe=True,
+                       before_write=lambda seasons: _note_seasons(lake, file_date, seasons))
+    noted = lake.read("processed", SEASONS_TABLE).where(F.col("file_date") == F.lit(file_date))
+    return partition_values(noted, "race_year")
+
+
+SEASONS_TABLE = "touched_seasons"
+
+
+def _note_seasons(lake: Lakehouse, file_date: str, seasons: list) -> None:
+    values = F.array(*[F.lit(s).cast("int") for s in seasons]).cast("array<int>")
+    lake.append("processed", SEASONS_TABLE, lake.spark.range(1).select(
+        F.lit(file_date).alias("file_date"), F.explode(values).alias("race_year")))
 
 
 def refresh_standings(lake: Lakehouse, file_date: str, seasons: list | None = None) -> None:
@@ -269,7 +285,9 @@ def refresh_standings(lake: Lakehouse, file_date: str, seasons: list | None = No
                       ("constructor_standings", M.constructor_standings_from_mart)):
         fresh = fn(season_rows)
         if lake.exists("presentation", table):
-            lake.overwrite_partitions("presentation", table, fresh, "race_year")
+            left = set(partition_values(season_rows, "race_year"))
+            lake.overwrite_partitions("presentation", table, fresh, "race_year",
+                                      drop_values=[s for s in seasons if s not in left])
         else:
             lake.replace("presentation", table, fresh, partition_by="race_year")
 
@@ -306,11 +324,17 @@ def refresh_calculated(lake: Lakehouse, file_date: str, now: Column | None = Non
 
 def process_batch(lake: Lakehouse, feeds: Feeds, file_date: str, source: str = DEFAULT_SOURCE,
                   now: Column | None = None, counts: bool = True) -> list[tuple[str, int]]:
-    """Ingest one batch and refresh all four presentation tables; returns each table's row count."""
+    """Ingest one batch, refresh all four presentation tables and record the batch as done.
+
+    Returns each table's row count.
+    """
+    if not file_date:
+        raise ValueError("a batch date is needed")
     loads = ingest_batch(lake, feeds, file_date, source, now, counts)
     seasons = refresh_race_results(lake, file_date, now)
     refresh_standings(lake, file_date, seasons)
     refresh_calculated(lake, file_date, now)
+    record_batch(lake, file_date)
     if not counts:
         return []
     sizes = [(load.feed, load.rows) for load in loads]
@@ -386,6 +410,8 @@ def rebuild_layers(lake: Lakehouse, feeds: Feeds, source: str = DEFAULT_SOURCE)
     lake.drop(("processed", "presentation"))
     lake.create(("processed", "presentation"))
     write_closed_form(lake, feeds, None, source)
+    for day in feeds.batch_dates():
+        record_batch(lake, day)
     return [(t, lake.row_count(layer_of(t), t)) for t in ALL_TABLES]
 
 
@@ -413,6 +439,7 @@ def resume_batches(lake: Lakehouse, feeds: Feeds, upto: str, source: str = DEFAU
     batch is simply processed again, which is harmless because every step is
     idempotent.
     """
+    lake.finish_swaps()
     done = recorded_batches(lake)
     actions = []
     for day in [d for d in feeds.batch_dates() if d <= upto]:
@@ -420,7 +447,6 @@ def resume_batches(lake: Lakehouse, feeds: Feeds, upto: str, source: str = DEFAU
             actions.append((day, "skipped"))
             continue
         process_batch(lake, feeds, day, source, counts=False)
-        record_batch(lake, day)
         actions.append((day, "processed"))
     return actions
 

@@ -1,32 +1,19 @@
-"""Bounded-memory estimates: distinct counts (k minimum values), quantiles and heavy hitters."""
+"""Summaries that combine partial results: distinct counts, quantiles and heavy hitters."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Hash values are 64-bit; shifting into [0, 2^64) and scaling gives a uniform unit value.
-_TWO_POW_64 = float(2 ** 64)
 
+def distinct_count(df: DataFrame, group_cols: list[str], value: str) -> DataFrame:
+    """The exact number of distinct non-null ``value`` per group (``distinct`` column).
 
-def kmv_distinct(df: DataFrame, group_cols: list[str], value: Column | str, k: int = 16384) -> DataFrame:
-    """Estimated number of distinct non-null ``value`` per group (``estimate`` column).
-
-    K-minimum-values sketch: per group keep the k smallest distinct 64-bit hashes.
-    ``dense_rank() <= k`` lets Spark apply a per-partition group limit before the
-    shuffle, so at most k hashes per group and partition cross the network.  A
-    group with fewer than k distinct values is counted exactly; otherwise the
-    estimate is (k - 1) / u_k with u_k the k-th smallest hash in [0, 1), whose
-    relative standard error is about 1 / sqrt(k - 2) (0.8% for k = 16384).
+    Pairs are made distinct first, in each partition and then by group and value, so a
+    group of any size is spread over all tasks and only its partial counts meet.
     """
-    v = F.col(value) if isinstance(value, str) else value
-    hashed = df.where(v.isNotNull()).select(*group_cols, F.xxhash64(v).alias("_h"))
-    w = Window.partitionBy(*group_cols).orderBy("_h")
-    smallest = hashed.withColumn("_r", F.dense_rank().over(w)).where(F.col("_r") <= k)
-    g = smallest.groupBy(*group_cols).agg(F.count_distinct("_h").alias("_n"), F.max("_h").alias("_kth"))
-    unit = (F.col("_kth").cast("double") + F.lit(2.0 ** 63)) / F.lit(_TWO_POW_64)
-    estimate = F.when(F.col("_n") < k, F.col("_n")).otherwise(F.round((F.lit(k - 1.0) / unit)).cast("long"))
-    return g.select(*group_cols, estimate.cast("long").alias("estimate"))
+    pairs = df.where(F.col(value).isNotNull()).select(*group_cols, value).distinct()
+    return pairs.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("distinct"))
 
 
 def approx_quantiles(df: DataFrame, group_cols: list[str], value: str, quantiles: list[float],

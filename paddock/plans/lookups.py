@@ -65,12 +65,12 @@ def circuits_without_races(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- estimates
 
 def approx_drivers_per_season(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct drivers per season (exact below the sketch size, ~1% error above)."""
+    """Distinct drivers per season, counted exactly."""
     feeds = Feeds(spark, data_dir)
     results = P.fact_table(feeds.results, "results").select("race_id", "driver_id")
     races = P.reference_table(feeds.races, "races", feeds.latest_date("races")).select("race_id", "race_year")
-    est = sketches.kmv_distinct(results.join(races, "race_id"), ["race_year"], "driver_id")
-    return est.select("race_year", F.col("estimate").alias("drivers"))
+    counts = sketches.distinct_count(results.join(races, "race_id"), ["race_year"], "driver_id")
+    return counts.select("race_year", F.col("distinct").alias("drivers"))
 
 
 def approx_lap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,9 @@
 
 Every layer is a database with its own location under one root folder, so
 managed tables live under that root and dropping a database removes its files.
-Partition rewrites use dynamic partition overwrite, which stages output and
-swaps partitions at commit, so a plan may read the partitions it replaces.  A
-full replacement of a table the plan reads first stages the rows under the
-lakehouse root (itself under the shared ``spark.checkpoint.dir``).
+Every overwrite first writes its rows in full under the lakehouse root, so a plan
+may read what it replaces, a failed plan changes nothing, and an overwrite cut
+short is finished at the next start.
 """
 
 from __future__ import annotations
@@ -82,6 +81,7 @@ class Lakehouse:
                     self.spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", previous)
                 if self._is_partitioned(layer, name):
                     self.spark.sql(f"ALTER TABLE {self.table(layer, name)} RECOVER PARTITIONS")
+        self.finish_swaps()
         return self
 
     def _is_partitioned(self, layer: str, name: str) -> bool:
@@ -105,24 +105,17 @@ class Lakehouse:
 
         A new table is created as a managed table; an existing one (managed, or
         re-attached after a restart) keeps its definition and has all its rows
-        replaced.  With ``reads_itself`` the rows are first written to a staging
-        folder under the lakehouse root and read back, so the overwrite never
-        reads the files it replaces.
+        replaced, once the new ones are complete.  ``reads_itself`` says that the
+        plan reads files of the folder the table will lie in.
         """
+        full = self.table(layer, name)
+        if self.exists(layer, name):
+            self._swap(layer, name, df, partition_by, "static")
+            return
         if reads_itself:
             df = self.stage(df)
         if partition_by:
             df = clustered_for_write(df, partition_by)
-        full = self.table(layer, name)
-        if self.exists(layer, name):
-            stored = self.spark.table(full).columns
-            previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-            try:
-                df.select(*stored).write.insertInto(full, overwrite=True)
-            finally:
-                self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-            return
         writer = df.write.mode("overwrite").format("parquet")
         if partition_by:
             writer = writer.partitionBy(partition_by)
@@ -132,10 +125,52 @@ class Lakehouse:
             writer = writer.option("path", folder)
         writer.saveAsTable(full)
 
+    # -- swaps that survive a stop
+    def _fs(self, path: str):
+        p = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+
+    def _swap(self, layer: str, name: str, df: DataFrame, partition_by: str | None, mode: str) -> None:
+        """Overwrite rows of a stored table (``mode`` static: all, dynamic: the partitions in ``df``).
+
+        The new rows are written in full and the swap is noted before any old file goes.  So rows that
+        cannot be computed leave the table as it was, and ``finish_swaps`` completes a swap cut short.
+        """
+        folder = os.path.join(self.root, "_swaps", uuid.uuid4().hex)
+        df.select(*self.spark.table(self.table(layer, name)).columns).write.parquet(f"{folder}/rows")
+        note = self.spark.range(1).selectExpr(f"'{layer}' layer", f"'{name}' name", f"'{partition_by or ''}' part", f"'{mode}' mode")
+        note.write.parquet(f"{folder}/note")
+        self._insert(folder, layer, name, partition_by, mode)
+        fs, rows = self._fs(f"{folder}/rows")
+        fs.delete(rows, True)
+
+    def _insert(self, folder: str, layer: str, name: str, partition_by: str | None, mode: str) -> None:
+        full = self.table(layer, name)
+        rows = self.spark.read.schema(self.spark.table(full).schema).parquet(f"{folder}/rows")
+        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+        try:
+            (clustered_for_write(rows, partition_by) if partition_by else rows).write.insertInto(full, overwrite=True)
+        finally:
+            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        fs, done = self._fs(f"{folder}/done")
+        fs.create(done).close()
+
+    def finish_swaps(self) -> int:
+        """Complete the swaps that an earlier run noted but did not finish; returns their number."""
+        fs, swaps = self._fs(os.path.join(self.root, "_swaps"))
+        count = 0
+        for status in fs.listStatus(swaps) if fs.exists(swaps) else []:
+            folder = status.getPath().toString()
+            if self._path_exists(f"{folder}/note/_SUCCESS") and not self._path_exists(f"{folder}/done"):
+                note = self.spark.read.parquet(f"{folder}/note").first()
+                self._insert(folder, note.layer, note.name, note.part or None, note.mode)
+                count += 1
+        return count
+
     def _path_exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+        fs, p = self._fs(path)
+        return fs.exists(p)
 
     def stage(self, df: DataFrame) -> DataFrame:
         """Materialise ``df`` under the lakehouse root and return a DataFrame reading it back."""
@@ -147,23 +182,16 @@ class Lakehouse:
                              drop_values: list | tuple = ()) -> None:
         """Replace only the partitions present in ``df`` (creating the table if missing).
 
-        A dynamic partition overwrite stages its output and swaps partitions at
-        commit, so ``df`` may read the partitions it replaces.  Partitions in
+        The new partitions are complete before old ones go, so ``df`` may read
+        the partitions it replaces.  Partitions in
         ``drop_values`` (rewritten to no rows, which a dynamic overwrite would
         leave untouched) are dropped afterwards.  Columns follow the stored
         order, where the partition column comes last.
         """
-        full = self.table(layer, name)
         if not self.exists(layer, name):
             self.replace(layer, name, df, partition_by=partition_col)
             return
-        stored = self.spark.table(full).columns
-        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            clustered_for_write(df.select(*stored), partition_col).write.insertInto(full, overwrite=True)
-        finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        self._swap(layer, name, df, partition_col, "dynamic")
         if drop_values:
             self.drop_partitions(layer, name, partition_col, list(drop_values))
 
@@ -199,6 +227,8 @@ def clustered_for_write(df: DataFrame, partition_col: str) -> DataFrame:
 
 
 def _literal(value) -> str:
+    if value is None:
+        return "null"
     if isinstance(value, str):
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
     return str(value)

@@ -130,18 +130,12 @@ def test_history_reads_and_expiry(spark):
         history.state_as_of(h, ["k"], version=0)
 
 
-def test_kmv_is_exact_below_sketch_size_and_close_above(spark):
-    df = spark.range(0, 50000).select((F.col("id") % 7).alias("g"), (F.col("id") % 20011).alias("v"))
+def test_distinct_count_is_exact_at_every_size(spark):
+    df = spark.range(0, 200000).select((F.col("id") % 7).alias("g"), (F.col("id") % 140007).alias("v"))
     small = spark.createDataFrame([(1, 5), (1, 5), (1, None), (2, 7)], "g int, v long")
-    got_small = {r.g: r.estimate for r in sketches.kmv_distinct(small, ["g"], "v").collect()}
-    assert got_small == {1: 1, 2: 1}
+    assert {r.g: r.distinct for r in sketches.distinct_count(small, ["g"], "v").collect()} == {1: 1, 2: 1}
     exact = {r.g: r.n for r in df.groupBy("g").agg(F.count_distinct("v").alias("n")).collect()}
-    est = {r.g: r.estimate for r in sketches.kmv_distinct(df, ["g"], "v", k=1024).collect()}
-    for g, n in exact.items():
-        if n < 1024:
-            assert est[g] == n
-        else:
-            assert abs(est[g] - n) <= 0.15 * n
+    assert {r.g: r.distinct for r in sketches.distinct_count(df, ["g"], "v").collect()} == exact
 
 
 def test_heavy_hitters_match_brute_force(spark):
