@@ -75,7 +75,8 @@ def text_class(words: W.Words) -> np.ndarray:
     """One hash for the whole word sequence of each text."""
     place = np.arange(len(words.hash)) - np.repeat(words.first[:-1], np.diff(words.first))
     mixed = W.mix(words.hash + W.mix(place.astype(np.uint64) + np.uint64(1)))
-    total = np.concatenate([[0], np.cumsum(mixed, dtype=np.uint64)]).astype(np.uint64)
+    total = np.zeros(len(mixed) + 1, np.uint64)
+    np.cumsum(mixed, out=total[1:])
     return W.mix(total[words.first[1:]] - total[words.first[:-1]] + np.diff(words.first).astype(np.uint64)).view(np.int64)
 
 
