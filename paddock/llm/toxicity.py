@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from paddock.llm.store import free_name
 
 # The most labelled texts that training uses; it runs on the driver, so this bounds its memory.
-TRAINING_TEXTS = 6_000
+TRAINING_TEXTS = 4_000
 # Words outside the model that a worker remembers before it starts afresh.
 REMEMBERED = 600_000
 
@@ -63,31 +63,33 @@ class Model(dict):
 
 
 def train(texts: list[str | None], toxic: list[int], weight: list[float] | None = None, steps: int = 400,
-          penalty: float = 1e-5, least_excess: float = 4.0) -> Model:
+          penalty: float = 1e-5, least_excess: float = 4.0, least_texts: int = 3) -> Model:
     """Fit the weights to labels of whole texts by gradient steps on their likelihood.
 
     ``weight`` counts a text as that many. Only features that toxic texts hold more often than chance
-    explains take part: by ``least_excess`` standard deviations or more.
+    explains take part: by ``least_excess`` standard deviations, and in ``least_texts`` texts or more.
     Without texts of both labels the model has no weights, and scores the share of toxic ones.
     """
-    bags = [[set().union(*map(features, set(found))) for s in sentences((t or "").lower()) if (found := words(s))]
-            for t in texts]
     label = np.array(toxic, float)
     weight = np.ones(len(label)) if weight is None else np.array(weight, float)
-    all_counts, toxic_counts = Counter(), Counter()
-    for bag, y in zip(bags, label):
-        held = set().union(*bag)
-        all_counts.update(held)
-        toxic_counts.update(held if y else ())
+    held = lambda t: {f for word in set(words((t or "").lower())) for f in features(word)}
+    toxic_counts = Counter(f for t, y in zip(texts, label) if y for f in held(t))
+    toxic_counts = {f: k for f, k in toxic_counts.items() if k >= least_texts}
+    all_counts = Counter(f for t in texts for f in held(t) if f in toxic_counts)
     share = label.mean() if len(label) else 0.0
-    names = [f for f, k in toxic_counts.items()
-             if k - all_counts[f] * share >= least_excess * (all_counts[f] * share * (1 - share)) ** 0.5]
-    number = {f: k for k, f in enumerate(names)}
-    text_of = np.array([i for i, bag in enumerate(bags) for _ in bag], int)
+    number = {f: i for i, f in enumerate(
+        f for f, k in toxic_counts.items()
+        if k - all_counts[f] * share >= least_excess * (all_counts[f] * share * (1 - share)) ** 0.5)}
+    names, text_of, pairs = list(number), [], []
+    for i, t in enumerate(texts):
+        for sentence in sentences((t or "").lower()):
+            if found := set(words(sentence)):
+                pairs += [(len(text_of), k) for k in {number[f] for w in found for f in features(w) if f in number}]
+                text_of.append(i)
+    text_of = np.array(text_of, int)
     if not len(text_of) or not 0 < label.mean() < 1:
         rate = float(np.clip(label.mean() if len(label) else 0.0, 1e-6, 1 - 1e-6))
         return Model({}, float(np.log(rate / (1 - rate))))
-    pairs = [(s, number[f]) for s, sentence in enumerate(s for bag in bags for s in bag) for f in sentence if f in number]
     row, column = np.array(pairs, int).reshape(-1, 2).T
     value = np.zeros(len(names) + 1)  # the last is the bias
     value[-1] = np.log(np.average(label, weights=weight) * len(label) / len(text_of))
