@@ -3,8 +3,8 @@
 ``process_batch`` is the production unit of work: ingest the eight feeds of one
 dated batch, then refresh the presentation marts for that batch.  Every step is
 idempotent, so re-running a batch (after a crash, or on purpose) changes only
-audit times.  ``rebuild_layers`` writes every table in closed form from all
-batches at once (one Spark job per table instead of one per table and batch).
+audit times.  ``rebuild_layers`` replays every batch into new layers;
+``write_closed_form`` computes the same tables from all batches at once.
 
 Storage layout:
 
@@ -33,7 +33,7 @@ from paddock.sources.feeds import DEFAULT_SOURCE, FACT_FEEDS, FEED_NAMES, REFERE
 
 BUCKET_COLUMN = "race_bucket"
 BUCKET_WIDTH_CONF = "paddock.fact.racesPerPartition"
-DEFAULT_BUCKET_WIDTH = 64
+DEFAULT_BUCKET_WIDTH = 4096
 MART_TABLES = ["race_results", "driver_standings", "constructor_standings", "calculated_race_results"]
 ALL_TABLES = FEED_NAMES + MART_TABLES
 AUDIT_COLUMNS = {"ingestion_date", "created_date", "updated_date"}
@@ -130,6 +130,7 @@ def upsert_partitioned(lake: Lakehouse, layer: str, name: str, rows: DataFrame,
         if before_write:
             before_write(parts)
         return parts, parts
+    rows = lake.stage(rows)  # read for its partitions, for its keys and for the write
     target = lake.read(layer, name)
     src_keys = rows.select(*keys).distinct()
     if key_fixes_partition:
@@ -212,11 +213,13 @@ def report_duplicate_keys(lake: Lakehouse, touched: list | None = None) -> None:
     """
     table = "results_duplicate_keys"
     stored = lake.read("processed", "results")
+    if not lake.exists("processed", table):
+        touched = None  # the first report covers the whole table
     if touched is not None:
         stored = stored.where(_in_values(BUCKET_COLUMN, touched))
     dup = stored.groupBy(BUCKET_COLUMN, "result_id", "race_id").agg(F.count(F.lit(1)).alias("occurrences")) \
         .where(F.col("occurrences") > 1).select("result_id", "race_id", "occurrences", BUCKET_COLUMN)
-    if touched is None or not lake.exists("processed", table):
+    if touched is None:
         lake.replace("processed", table, dup, partition_by=BUCKET_COLUMN)
         return
     staged = lake.stage(dup)
@@ -297,7 +300,7 @@ def refresh_calculated(lake: Lakehouse, file_date: str, now: Column | None = Non
     stamp = now if now is not None else F.current_timestamp()
     results = lake.read("processed", "results").where(F.col("file_date") == F.lit(file_date))
     dims = _batch_dims(lake)
-    events = M.calculated_events(results, dims["races"], dims["drivers"], dims["constructors"])
+    events = lake.stage(M.calculated_events(results, dims["races"], dims["drivers"], dims["constructors"]))
     candidates = events.where(F.col("_candidate")).drop("_candidate", "file_date") \
         .withColumn("created_date", stamp.cast("timestamp")) \
         .withColumn("updated_date", F.lit(None).cast("timestamp"))
@@ -330,10 +333,11 @@ def process_batch(lake: Lakehouse, feeds: Feeds, file_date: str, source: str = D
     """
     if not file_date:
         raise ValueError("a batch date is needed")
-    loads = ingest_batch(lake, feeds, file_date, source, now, counts)
-    seasons = refresh_race_results(lake, file_date, now)
-    refresh_standings(lake, file_date, seasons)
-    refresh_calculated(lake, file_date, now)
+    with lake.scratch():
+        loads = ingest_batch(lake, feeds, file_date, source, now, counts)
+        seasons = refresh_race_results(lake, file_date, now)
+        refresh_standings(lake, file_date, seasons)
+        refresh_calculated(lake, file_date, now)
     record_batch(lake, file_date)
     if not counts:
         return []
@@ -406,12 +410,11 @@ def write_closed_form(lake: Lakehouse, feeds: Feeds, upto: str | None, source: s
 
 
 def rebuild_layers(lake: Lakehouse, feeds: Feeds, source: str = DEFAULT_SOURCE) -> list[tuple[str, int]]:
-    """Drop and recreate the processed and presentation layers, then rebuild every table from all batches."""
+    """Drop and recreate the processed and presentation layers, then process every batch in date order."""
     lake.drop(("processed", "presentation"))
     lake.create(("processed", "presentation"))
-    write_closed_form(lake, feeds, None, source)
     for day in feeds.batch_dates():
-        record_batch(lake, day)
+        process_batch(lake, feeds, day, source, counts=False)
     return [(t, lake.row_count(layer_of(t), t)) for t in ALL_TABLES]
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from paddock.jobs import batch as B
 from paddock.plans import processed as P
 from paddock.sources.catalog import Lakehouse
-from paddock.sources.feeds import DEFAULT_SOURCE, FACT_FEEDS, REFERENCE_FEEDS, Feeds
+from paddock.sources.feeds import DEFAULT_SOURCE, FACT_FEEDS, REFERENCE_FEEDS, SPECS, Feeds
 
 
 def _previous(feeds: Feeds, day: str, name: str | None = None) -> str | None:
@@ -24,7 +24,10 @@ def _previous(feeds: Feeds, day: str, name: str | None = None) -> str | None:
 
 
 def seed_processed(lake: Lakehouse, feeds: Feeds, name: str, day: str, source: str = DEFAULT_SOURCE) -> None:
-    """Write table ``name`` as it stood after every batch before ``day`` (nothing if there is none)."""
+    """Write table ``name`` as it stood after every batch before ``day`` (nothing if there is none).
+
+    A fact table comes with its quarantine, results with the report of their repeated keys.
+    """
     if name in REFERENCE_FEEDS:
         prev = _previous(feeds, day, name)
         if prev is None:
@@ -36,6 +39,10 @@ def seed_processed(lake: Lakehouse, feeds: Feeds, name: str, day: str, source: s
         return
     state = B._with_bucket(P.fact_table(before, name, source=source), B._buckets(lake))
     lake.replace("processed", name, state, partition_by=B.BUCKET_COLUMN)
+    if SPECS[name].quarantine_conflicts:
+        lake.replace("processed", f"{name}_quarantine", P.fact_quarantine(before, name), partition_by="file_date")
+    if name == "results":
+        B.report_duplicate_keys(lake)
 
 
 def _ingest_one(spark: SparkSession, data_dir: str, name: str, file_date: str | None, source: str) -> DataFrame:
@@ -185,7 +192,7 @@ def calculated_race_results(spark: SparkSession, data_dir: str, file_date: str |
 
 
 def rebuild_layers(spark: SparkSession, data_dir: str, source: str = DEFAULT_SOURCE) -> DataFrame:
-    """Drop and rebuild the processed and presentation layers from every batch; table sizes."""
+    """Drop the processed and presentation layers and replay every batch into new ones; table sizes."""
     lake = Lakehouse(spark).create()
     return _counts_frame(spark, B.rebuild_layers(lake, Feeds(spark, data_dir), source))
 
@@ -200,10 +207,10 @@ def replay_all(spark: SparkSession, data_dir: str, source: str = DEFAULT_SOURCE)
 
 
 def incremental_equals_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per table, rows only in the batch-by-batch replay and only in the full rebuild (both must be 0)."""
+    """Per table, rows only in the batch-by-batch replay and only in the closed form (both must be 0)."""
     incremental = replay_all(spark, data_dir)
     rebuilt = Lakehouse(spark).create()
-    B.rebuild_layers(rebuilt, Feeds(spark, data_dir))
+    B.write_closed_form(rebuilt, Feeds(spark, data_dir), None)
     out = []
     for t in B.ALL_TABLES:
         a, b = B.multiset_difference(B.read_table(incremental, t), B.read_table(rebuilt, t))

@@ -21,7 +21,7 @@ def consecutive_pairs(df: DataFrame, keys: list[str], date_col: str = "file_date
     of the remaining columns (NULL on the side where the key is absent).  Batches
     without a predecessor produce no rows.
     """
-    seq = batch_sequence(df, date_col)
+    seq = F.broadcast(batch_sequence(df, date_col))  # one short row per delivered batch
     rest = [c for c in df.columns if c not in keys and c != date_col]
     new = (df.join(seq.where(F.col("_prev").isNotNull()), date_col)
            .select(date_col, *keys, F.struct(*rest).alias("_new")))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ class Lakehouse:
         checkpoint_root(spark)
         self.root = root or new_run_dir(spark, "lakehouse")
         self.suffix = suffix or run_suffix()
+        self._staged: list[str] = []
 
     # -- names
     def db(self, layer: str) -> str:
@@ -120,7 +122,7 @@ class Lakehouse:
         if partition_by:
             writer = writer.partitionBy(partition_by)
         folder = os.path.join(self.location(layer), name)
-        if self._path_exists(folder):
+        if self.path_exists(folder):
             # The folder is left from an earlier run with an empty table: declare the table there.
             writer = writer.option("path", folder)
         writer.saveAsTable(full)
@@ -162,21 +164,34 @@ class Lakehouse:
         count = 0
         for status in fs.listStatus(swaps) if fs.exists(swaps) else []:
             folder = status.getPath().toString()
-            if self._path_exists(f"{folder}/note/_SUCCESS") and not self._path_exists(f"{folder}/done"):
+            if self.path_exists(f"{folder}/note/_SUCCESS") and not self.path_exists(f"{folder}/done"):
                 note = self.spark.read.parquet(f"{folder}/note").first()
                 self._insert(folder, note.layer, note.name, note.part or None, note.mode)
                 count += 1
         return count
 
-    def _path_exists(self, path: str) -> bool:
+    def path_exists(self, path: str) -> bool:
         fs, p = self._fs(path)
         return fs.exists(p)
 
     def stage(self, df: DataFrame) -> DataFrame:
         """Materialise ``df`` under the lakehouse root and return a DataFrame reading it back."""
         path = os.path.join(self.root, "_staging", uuid.uuid4().hex)
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        df.write.parquet(path)
+        self._staged.append(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    @contextmanager
+    def scratch(self):
+        """Remove what is staged inside the ``with`` block when the block ends."""
+        before = len(self._staged)
+        try:
+            yield
+        finally:
+            for path in self._staged[before:]:
+                fs, p = self._fs(path)
+                fs.delete(p, True)
+            del self._staged[before:]
 
     def overwrite_partitions(self, layer: str, name: str, df: DataFrame, partition_col: str,
                              drop_values: list | tuple = ()) -> None:

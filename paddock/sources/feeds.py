@@ -103,13 +103,18 @@ SPECS: dict[str, FeedSpec] = {
 }
 
 
+def dated_schema(name: str) -> str:
+    """The declared schema of a feed together with the date of the batch a row came in."""
+    return f"{FEED_SCHEMAS[name]}, file_date STRING"
+
+
 def feed_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """All delivered batches of one feed, as stored in ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(feed_path(data_dir, name))
+    """All delivered batches of one feed, as stored in ``<data_dir>/<name>.parquet``, by its declared schema."""
+    return spark.read.schema(dated_schema(name)).parquet(feed_path(data_dir, name))
 
 
 class Feeds:
@@ -121,7 +126,7 @@ class Feeds:
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SPECS:
-            return read_feed(self.spark, self.data_dir, name)
+            return self.get(name)
         raise AttributeError(name)
 
     def get(self, name: str) -> DataFrame:

@@ -17,42 +17,16 @@ from pyspark.sql import functions as F
 
 from paddock.jobs import batch as B
 from paddock.sources.catalog import Lakehouse, partition_values
-from paddock.sources.feeds import DEFAULT_SOURCE, FEED_SCHEMAS, REFERENCE_FEEDS
-from paddock.sources.files import FEED_FORMATS
+from paddock.sources.feeds import DEFAULT_SOURCE, REFERENCE_FEEDS
+from paddock.sources.files import scan_deliveries
 
-FEED_WITH_DATE = {name: f"{ddl}, file_date STRING" for name, ddl in FEED_SCHEMAS.items()}
+STANDINGS_DAYS = "standings_days"
 
 
-def read_landing(spark: SparkSession, landing: str, name: str, streaming: bool) -> DataFrame:
-    """The feed's landing folder as a stream (or a static table); ``file_date`` comes from the folder name."""
-    fmt = FEED_FORMATS[name]
-    reader = spark.readStream if streaming else spark.read
-    reader = reader.schema(FEED_WITH_DATE[name]).format(fmt.fmt)
-    if fmt.fmt == "csv":
-        reader = reader.option("header", str(fmt.header).lower())
-    if fmt.multiline:
-        reader = reader.option("multiLine", "true")
-    return reader.load(os.path.join(landing, name))
-
-
-def _apply_in_date_order(micro: DataFrame, handle) -> None:
-    days = [d for d in partition_values(micro, "file_date") if d is not None]
-    for day in days:
-        handle(day)
-
-
-def run_stream(spark: SparkSession, landing: str, feed: str, checkpoint: str, handle_day) -> None:
-    """Consume every batch folder available now, then stop; progress lives in ``checkpoint``."""
-    stream = read_landing(spark, landing, feed, streaming=True)
-
-    def each(micro: DataFrame, _batch_id: int) -> None:
-        staged = micro.persist()
-        try:
-            _apply_in_date_order(staged, lambda day: handle_day(staged, day))
-        finally:
-            staged.unpersist()
-
-    query = (stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+def run_stream(spark: SparkSession, landing: str, feed: str, checkpoint: str, handle) -> None:
+    """Hand every micro-batch available now to ``handle``, then stop; progress lives in ``checkpoint``."""
+    query = (scan_deliveries(spark, landing, feed, streaming=True).writeStream
+             .foreachBatch(lambda micro, _: handle(micro)).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -60,21 +34,38 @@ def run_stream(spark: SparkSession, landing: str, feed: str, checkpoint: str, ha
 def stream_fact(spark: SparkSession, lake: Lakehouse, landing: str, feed: str, checkpoint: str,
                 source: str = DEFAULT_SOURCE) -> None:
     """Upsert every arriving batch of a fact feed (dedupe or quarantine included)."""
-    run_stream(spark, landing, feed, checkpoint,
-               lambda micro, day: B.ingest_fact_rows(lake, feed, micro, day, source))
+
+    def handle(micro: DataFrame) -> None:
+        with lake.scratch():
+            for day in partition_values(micro, "file_date"):
+                B.ingest_fact_rows(lake, feed, micro, day, source)
+
+    run_stream(spark, landing, feed, checkpoint, handle)
+
+
+def _days(lake: Lakehouse, table: str) -> set[str]:
+    return set(partition_values(lake.read("processed", table), "file_date")) if lake.exists("processed", table) else set()
 
 
 def stream_standings(spark: SparkSession, lake: Lakehouse, landing: str, checkpoint: str,
                      source: str = DEFAULT_SOURCE) -> None:
-    """For every arriving results batch: load that date's snapshots, upsert the results, refresh
-    the race-results mart and replace the touched seasons of the driver standings."""
-
-    def handle(micro: DataFrame, day: str) -> None:
-        for name in REFERENCE_FEEDS:
-            snapshot = read_landing(spark, landing, name, streaming=False).where(F.col("file_date") == day)
-            B.ingest_reference_rows(lake, name, snapshot, day, source)
-        B.ingest_fact_rows(lake, "results", micro, day, source)
-        seasons = B.refresh_race_results(lake, day)
-        B.refresh_standings(lake, day, seasons)
-
-    run_stream(spark, landing, "results", checkpoint, handle)
+    """Keep the race-results mart and the driver standings current as results and snapshots arrive.
+
+    All five feeds are streams, each with its own checkpoint; their rows are kept in ``<feed>_landed``
+    tables. Result batches are then applied in date order. One whose four snapshots have not all landed
+    waits, and so do later ones, until a run finds them. A snapshot without rows counts as not landed.
+    """
+    for feed in ["results", *REFERENCE_FEEDS]:
+        if lake.path_exists(os.path.join(landing, feed)):
+            run_stream(spark, landing, feed, os.path.join(checkpoint, feed),
+                       lambda micro, table=f"{feed}_landed": lake.overwrite_partitions("processed", table, micro, "file_date"))
+    ready = set.intersection(*(_days(lake, f"{name}_landed") for name in REFERENCE_FEEDS))
+    for day in sorted(_days(lake, "results_landed") - _days(lake, STANDINGS_DAYS)):
+        if day not in ready:
+            break
+        with lake.scratch():
+            for name in REFERENCE_FEEDS:
+                B.ingest_reference_rows(lake, name, lake.read("processed", f"{name}_landed"), day, source)
+            B.ingest_fact_rows(lake, "results", lake.read("processed", "results_landed"), day, source)
+            B.refresh_standings(lake, day, B.refresh_race_results(lake, day))
+        lake.append("processed", STANDINGS_DAYS, spark.range(1).select(F.lit(day).alias("file_date")))

@@ -159,9 +159,10 @@ def test_expired_history_rejects_older_reads_and_keeps_newer_ones(spark, tiny_di
         changes.read_version(lake, "results_history", changes.RESULT_KEY, 1)
 
 
-def test_untouched_partitions_keep_their_files(spark, sf001):
+def test_untouched_partitions_keep_their_files(spark, sf001, monkeypatch):
     import os
 
+    monkeypatch.setattr(B, "DEFAULT_BUCKET_WIDTH", 64)  # the table is small: narrow partitions, to have several
     feeds = Feeds(spark, sf001)
     days = feeds.batch_dates()
     lake = Lakehouse(spark).create()
