@@ -4,7 +4,10 @@
     python -m paddock resume   --data /feeds --root /shared/lakehouse
     python -m paddock rebuild  --data /feeds --root /shared/lakehouse
     python -m paddock report   --data /feeds --name driver_standings [--out /path/out.parquet]
+    python -m paddock report   --data /feeds --name driver_standings --root /shared/lakehouse
 
+``--files`` says that ``--data`` holds dated folders of delivered files instead of Parquet tables. With
+``--root``, reports over the marts read the stored ones.
 ``--root`` names the lakehouse folder (it must be reachable by every executor);
 rerunning with the same root and ``--suffix`` continues with the same tables.
 """
@@ -18,6 +21,7 @@ from paddock.plans import analysis, lookups, marts, reports
 from paddock.session import build_session
 from paddock.sources.catalog import Lakehouse
 from paddock.sources.feeds import DEFAULT_SOURCE, Feeds
+from paddock.sources.files import DeliveredFeeds
 
 REPORTS = {
     "race_results": marts.race_results,
@@ -27,6 +31,9 @@ REPORTS = {
     "dominant_drivers_by_year": analysis.dominant_drivers_by_year,
     "dominant_teams_by_year": analysis.dominant_teams_by_year,
     "top_drivers_with_ties": analysis.top_drivers_with_ties,
+    "driver_points_2020": analysis.driver_points_2020,
+    "driver_season_rank": analysis.driver_season_rank,
+    "race_results_2020_counts": analysis.race_results_2020_counts,
     "driver_career_summary": reports.driver_career_summary,
     "constructor_career_summary": reports.constructor_career_summary,
     "fastest_lap_per_race": reports.fastest_lap_per_race,
@@ -44,6 +51,10 @@ REPORTS = {
 }
 
 
+STORED_REPORTS = {"dominant_drivers_by_year", "dominant_teams_by_year", "driver_points_2020", "driver_season_rank",
+                  "race_results_2020_counts", "top_drivers_with_ties"}
+
+
 def _exists(spark, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -54,6 +65,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="paddock")
     parser.add_argument("command", choices=["process", "resume", "rebuild", "report"])
     parser.add_argument("--data", required=True, help="folder holding <feed>.parquet tables")
+    parser.add_argument("--files", action="store_true", help="--data holds <feed>/file_date=<date>/ folders of files")
     parser.add_argument("--date", help="batch date (process: required; resume: last date to catch up to)")
     parser.add_argument("--root", help="lakehouse folder for written tables")
     parser.add_argument("--suffix", default="main", help="database name suffix of the lakehouse")
@@ -62,13 +74,20 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write the report to this Parquet path instead of printing it")
     parser.add_argument("--master", default=None, help="Spark master (default: the environment's)")
     args = parser.parse_args(argv)
+    if args.files and args.command == "report":
+        parser.error("reports read Parquet tables, not delivered files")
     if args.command == "process" and not args.date:
         parser.error("process needs --date")
 
     spark = build_session(args.master)
-    feeds = Feeds(spark, args.data)
+    feeds = (DeliveredFeeds if args.files else Feeds)(spark, args.data)
     if args.command == "report":
-        df = REPORTS[args.name](spark, args.data)
+        if args.root and args.name in [*B.MART_TABLES, *STORED_REPORTS]:
+            lake = Lakehouse(spark, root=args.root, suffix=args.suffix).create().attach_existing()
+            df = (B.read_table(lake, args.name) if args.name in B.MART_TABLES
+                  else REPORTS[args.name](spark, args.data, lake=lake))
+        else:
+            df = REPORTS[args.name](spark, args.data)
         if args.out:
             df.write.mode("overwrite").parquet(args.out)
         else:

@@ -24,6 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paddock.jobs.changes import record_results
 from paddock.operators import merge as Mg
 from paddock.plans import marts as M
 from paddock.plans import processed as P
@@ -183,6 +184,8 @@ def ingest_fact_rows(lake: Lakehouse, name: str, feed: DataFrame, file_date: str
                      now: Column | None = None, counts: bool = True) -> FeedLoad:
     """Upsert the rows of ``feed`` delivered in batch ``file_date`` into a processed fact table.
 
+    Each batch of results is also recorded as a version of the table's history.
+
     Idempotent: applying the same batch twice leaves the same rows (only
     ingestion times change), so a retried or replayed batch is harmless.
     """
@@ -202,6 +205,7 @@ def ingest_fact_rows(lake: Lakehouse, name: str, feed: DataFrame, file_date: str
                                     key_fixes_partition=fixed)
     if name == "results":
         report_duplicate_keys(lake, touched)
+        record_results(lake, rows, file_date)
     return FeedLoad(name, lake.row_count("processed", name) if counts else -1, quarantined)
 
 

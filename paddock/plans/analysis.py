@@ -13,6 +13,16 @@ from paddock.sources.catalog import Lakehouse
 from paddock.sources.feeds import Feeds
 
 
+# Reports read the marts stored in ``lake``, pruned by season, or compute them from the feeds without one.
+
+def _race_results(spark: SparkSession, data_dir: str, lake: Lakehouse | None) -> DataFrame:
+    return lake.read("presentation", "race_results") if lake else M.build_race_results(Feeds(spark, data_dir))
+
+
+def _calculated(spark: SparkSession, data_dir: str, lake: Lakehouse | None) -> DataFrame:
+    return lake.read("presentation", "calculated_race_results") if lake else M.build_calculated(Feeds(spark, data_dir))
+
+
 # ---------------------------------------------------------------- dominance
 
 def dominance(calculated: DataFrame, name_col: str, min_races: int) -> DataFrame:
@@ -97,15 +107,17 @@ def dominant_teams(spark: SparkSession, data_dir: str, min_races: int = 100) ->
     return stored_dominance(spark, data_dir, "team_name", min_races, "v_dominant_teams")
 
 
-def dominant_drivers_by_year(spark: SparkSession, data_dir: str, k: int = 10, min_races: int = 50) -> DataFrame:
+def dominant_drivers_by_year(spark: SparkSession, data_dir: str, k: int = 10, min_races: int = 50,
+                             lake: Lakehouse | None = None) -> DataFrame:
     """Year-by-year scoring of the top-``k`` dominant drivers."""
-    calc = M.build_calculated(Feeds(spark, data_dir))
+    calc = _calculated(spark, data_dir, lake)
     return dominance_by_year(calc, dominance(calc, "driver_name", min_races), "driver_name", k)
 
 
-def dominant_teams_by_year(spark: SparkSession, data_dir: str, k: int = 5, min_races: int = 100) -> DataFrame:
+def dominant_teams_by_year(spark: SparkSession, data_dir: str, k: int = 5, min_races: int = 100,
+                           lake: Lakehouse | None = None) -> DataFrame:
     """Year-by-year scoring of the top-``k`` dominant teams."""
-    calc = M.build_calculated(Feeds(spark, data_dir))
+    calc = _calculated(spark, data_dir, lake)
     return dominance_by_year(calc, dominance(calc, "team_name", min_races), "team_name", k)
 
 
@@ -119,9 +131,10 @@ def season_points(mart: DataFrame) -> DataFrame:
     return g
 
 
-def driver_points_2020(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
+def driver_points_2020(spark: SparkSession, data_dir: str, year: int = 2020,
+                       lake: Lakehouse | None = None) -> DataFrame:
     """Every driver's points and distinct race names in one season (default 2020)."""
-    mart = M.build_race_results(Feeds(spark, data_dir)).where(F.col("race_year") == year)
+    mart = _race_results(spark, data_dir, lake).where(F.col("race_year") == year)
     g = season_points(mart)
     return g.select("driver_name", F.col("_pts").cast("double").alias("total_points"), "number_of_races")
 
@@ -131,36 +144,40 @@ DEFAULT_DRIVER_NAME = "Lewis Hamilton"
 
 
 def driver_points_one_season(spark: SparkSession, data_dir: str, driver_name: str = DEFAULT_DRIVER_NAME,
-                             year: int = 2020) -> DataFrame:
+                             year: int = 2020,
+                             lake: Lakehouse | None = None) -> DataFrame:
     """One named driver's points and distinct race names in one season: exactly one row.
 
     The name matches exactly (no trimming or case folding); namesakes are summed
     together; with no matching rows the points are NULL and the race count 0.
     """
-    mart = M.build_race_results(Feeds(spark, data_dir))
+    mart = _race_results(spark, data_dir, lake)
     rows = mart.where((F.col("race_year") == year) & (F.col("driver_name") == F.lit(driver_name)))
     return rows.agg(F.sum(C.exact_points(F.col("points"))).cast("double").alias("total_points"),
                     F.count_distinct("race_name").alias("number_of_races"))
 
 
-def driver_season_rank(spark: SparkSession, data_dir: str, years: tuple[int, ...] = (2019, 2020)) -> DataFrame:
+def driver_season_rank(spark: SparkSession, data_dir: str, years: tuple[int, ...] = (2019, 2020),
+                       lake: Lakehouse | None = None) -> DataFrame:
     """Drivers ranked by season points (no tiebreak) in the given seasons, with distinct race names."""
-    mart = M.build_race_results(Feeds(spark, data_dir)).where(F.col("race_year").isin(list(years)))
+    mart = _race_results(spark, data_dir, lake).where(F.col("race_year").isin(list(years)))
     g = season_points(mart)
     ranked = competition_rank(g, ["race_year"], [("_pts", "desc")], "rank")
     return ranked.select("race_year", "driver_name", F.col("_pts").cast("double").alias("total_points"),
                          "number_of_races", "rank")
 
 
-def race_results_2020_counts(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
+def race_results_2020_counts(spark: SparkSession, data_dir: str, year: int = 2020,
+                             lake: Lakehouse | None = None) -> DataFrame:
     """Rows of one season in the mart and the number of distinct race names among them."""
-    mart = M.build_race_results(Feeds(spark, data_dir)).where(F.col("race_year") == year)
+    mart = _race_results(spark, data_dir, lake).where(F.col("race_year") == year)
     return mart.agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct("race_name").alias("race_names"))
 
 
-def top_drivers_with_ties(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_drivers_with_ties(spark: SparkSession, data_dir: str, k: int = 10,
+                          lake: Lakehouse | None = None) -> DataFrame:
     """The top ``k`` of every season's driver standings, everyone tied at the boundary kept."""
-    standings = M.driver_standings_from_mart(M.build_race_results(Feeds(spark, data_dir)))
+    standings = M.driver_standings_from_mart(_race_results(spark, data_dir, lake))
     return top_k_with_ties(standings, "rank", k)
 
 

@@ -5,7 +5,8 @@ import json
 import pytest
 
 from paddock.jobs import batch as B
-from paddock.jobs import runs
+from paddock.jobs import changes, runs
+from paddock.plans import analysis
 from paddock.sources.catalog import Lakehouse
 from paddock.sources.feeds import FEED_NAMES, Feeds
 from paddock.sources.files import DeliveredFeeds
@@ -64,6 +65,18 @@ def test_files_give_the_same_tables_as_parquet(spark, delivered, tmp_path):
     assert standings(lakes[0]) == [("Ann Test", 18.0, 0), ("Bo Test", 25.0, 1)]
     assert B.recorded_batches(lakes[0]) == set(DAYS)
 
+    lake = lakes[0]
+    B.ingest_fact(lake, feeds, "results", DAYS[1])  # once more: the history stays as it is
+    winner = lambda version: [r.driver_id for r in changes.read_version(
+        lake, changes.HISTORY_TABLE, changes.RESULT_KEY, version).where("position = 1").collect()]
+    assert [winner(1), winner(2)] == [[1], [2]]
+    assert lake.read("processed", changes.HISTORY_TABLE).groupBy("_version", "_op").count().count() == 2
+
+    season = analysis.driver_points_2020(spark, "unused", year=2021, lake=lake)
+    assert sorted(map(tuple, season.collect())) == [("Ann Test", 18.0, 1), ("Bo Test", 25.0, 1)]
+    plan = season._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(race_year" in plan
+
 
 def test_conflicts_of_every_batch_stay_in_quarantine(spark, delivered):
     feeds, lake = DeliveredFeeds(spark, delivered), Lakehouse(spark).create()
