@@ -10,11 +10,12 @@ from __future__ import annotations
 import os
 import sys
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm import jaccard_join, mixing, segmentation, substrings, toxicity
-from paddock.llm.store import written
+from paddock.llm.store import free_name, written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,10 +24,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return toxicity.score(docs, "text", model, "toxicity").where("toxicity < 0.5").select(*docs.columns)
 
 
+def with_row_key(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with a key of its own for every row, the same in each scan; keys sort by doc_id, null last.
+
+    Rows of files are told apart by file and place. Others are numbered and written, as a repeated scan
+    could number them differently.
+    """
+    order = [F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("doc_id")]
+    try:
+        place = docs.metadataColumn("_metadata")
+        return docs.select("*", F.struct(*order, F.xxhash64(place["file_path"]).alias("file"),
+                                         place["row_index"].alias("row")).alias(name))
+    except AnalysisException:
+        return written(docs.select("*", F.struct(*order, F.monotonically_increasing_id().alias("row")).alias(name)), "row-keys")
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that of least id, of each group linked by 80 % common five-word shingles."""
-    groups = jaccard_join.link_similar(docs, "doc_id", "text", n=5, percent=80)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """One row, of least id, of each group linked by 80 % common five-word shingles; ids can repeat or be null."""
+    key = free_name(docs, "row_key")
+    keyed = with_row_key(docs, key)
+    groups = jaccard_join.link_similar(keyed, key, "text", n=5, percent=80)
+    copies = groups.where(F.col(key) != F.col("component_id")).select(key)
+    return keyed.join(copies, key, "left_anti").select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
