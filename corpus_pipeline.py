@@ -21,7 +21,8 @@ from paddock.llm.store import free_name, written
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model trained on the labelled ones does not call toxic."""
     model = toxicity.train_on(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.score(docs, "text", model, "toxicity").where("toxicity < 0.5").select(*docs.columns)
+    scored = toxicity.score(docs, "text", model, "toxicity")
+    return scored.where(F.col(scored.columns[-1]) < 0.5).select(*docs.columns)
 
 
 def with_row_key(docs: DataFrame, name: str) -> DataFrame:
@@ -51,15 +52,18 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages of 50 words or more that occur elsewhere; those left without words go."""
     cut = substrings.remove_repeats(docs, "text", window=50)
-    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    return (cut.where("n_removed = 0 OR n_removed < n_words").withColumn("text", text)
+    n_words, n_removed, kept_text = map(F.col, cut.columns[len(docs.columns):])
+    text = F.when(n_removed > 0, kept_text).otherwise(F.col("text"))
+    return (cut.where((n_removed == 0) | (n_removed < n_words)).withColumn("text", text)
             .withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated or left out so that the sources reach their shares of the words."""
     mixed = mixing.copies(docs, F.col("doc_id"), mixing.word_count(F.col("text")), F.col("source"))
-    return mixed.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    copies = F.col(mixed.columns[-1])
+    each = F.explode(F.sequence(F.lit(1), copies)).alias(free_name(docs, "copy"))
+    return mixed.where(copies > 0).select(*docs.columns, each).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,3 +18,20 @@ def test_one_row_of_each_group_of_copies_stays_whole(spark, stored):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(expected, key=str)
     cut = P.cut_repeats(spark, kept.selectExpr("*", "0L AS n_chars"), "").select("doc_id", "text")
     assert sorted(map(tuple, cut.collect()), key=str) == sorted(expected, key=str)
+
+
+@pytest.mark.parametrize("value", ["0", "NULL"])
+def test_stages_decide_by_their_own_results_not_by_columns_of_the_input(spark, tmp_path, value):
+    """Columns of the input that have the names of results change nothing, and stay as they are."""
+    texts = [f"You {'awful grumbler' if i % 2 else 'kind reader'} number {i}." for i in range(40)]
+    plain = spark.createDataFrame([(i, t, "ab"[i % 4 // 2]) for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    repeats = spark.createDataFrame([(1, LONG + " a b", "a"), (2, "c " + LONG, "a"), (3, LONG, "b"), (4, OTHER, "b")], plain.schema)
+    for stage, docs, names in [(P.drop_toxic, plain, ["toxicity"]), (P.cut_repeats, repeats, ["n_words", "n_removed", "kept_text"]),
+                               (P.mix_sources, plain, ["copies", "copy", "size"])]:
+        clashing = docs.selectExpr("*", *(f"{value} AS {n}" for n in names))
+        got, expected = stage(spark, clashing, str(tmp_path)), stage(spark, docs, str(tmp_path))
+        rows = sorted(map(tuple, got.select(*docs.columns).collect()))
+        assert rows == sorted(map(tuple, expected.collect())) and rows
+        assert got.columns == clashing.columns
+        assert {tuple(r) for r in got.select(*names).collect()} == {tuple(r) for r in clashing.select(*names).collect()}
