@@ -79,14 +79,15 @@ class Lattice(dict):
     """The first node of each known word; nodes are its characters, and its edges the pieces from there.
 
     The edges of node n are ``first[n]`` to ``first[n + 1]``. ``upto`` is the share of the node's paths that
-    take an edge or one before it, ``to`` the next node, or -1 at the end of a word.
+    take an edge or one before it, ``log_rest`` the log-share of those that take another edge, and ``to`` the
+    next node, or -1 at the end of a word.
     """
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
         self.vocabulary, self.cut = vocabulary, re.compile(vocabulary.pattern).findall
         self.first, self.upto, self.log_share = np.zeros(1, np.int64), np.zeros(0, np.float32), np.zeros(0, np.float32)
-        self.piece, self.to = np.zeros(0, np.int32), np.zeros(0, np.int32)
+        self.log_rest, self.piece, self.to = np.zeros(0, np.float32), np.zeros(0, np.int32), np.zeros(0, np.int32)
 
     def learn(self, words: list[str]) -> None:
         """Build the lattices of new words, all at once."""
@@ -122,15 +123,24 @@ class Lattice(dict):
         order = np.lexsort((-share, start))  # likely edges first
         start, share, piece, target = start[order], share[order], piece[order], target[order]
         first = np.searchsorted(start, np.arange(len(code) + 1))
-        total = np.concatenate([[0.0], np.cumsum(np.exp(share))])
+        part = np.exp(share)
+        total = np.concatenate([[0.0], np.cumsum(part)])
         upto = total[1:] - total[first[start]]
         upto[first[1:] - 1] = 2.0  # the last edge takes what rounding leaves
+        # What other edges take is added up from them: next to a likely edge, 1 less its share is rounded away.
+        likely = first[start]
+        later = likely < np.arange(len(start))
+        rest = np.bincount(start, np.where(later, part, 0.0))[start]
+        rest[later] += part[likely[later]] - part[later]
+        with np.errstate(divide="ignore"):
+            log_rest = np.log(rest).astype(np.float32)
         nodes = len(self.first) - 1
         self.update(zip(words, (nodes + end - size).tolist()))
         self.to = np.concatenate([self.to, np.where(ended[target], -1, target + nodes).astype(np.int32)])
         self.first = np.concatenate([self.first, first[1:] + self.first[-1]])
         self.upto = np.concatenate([self.upto, upto.astype(np.float32)])
         self.log_share = np.concatenate([self.log_share, np.minimum(share, 0).astype(np.float32)])
+        self.log_rest = np.concatenate([self.log_rest, log_rest])
         self.piece = np.concatenate([self.piece, piece.astype(np.int32)])
 
     def starts(self, texts: list[str | None]) -> list[np.ndarray]:
@@ -203,9 +213,9 @@ class _Text:
         upto = np.cumsum(share) - share
         number = len(self.samples)
         self.samples.append((edges, word, upto, value, float(share.sum())))
-        share, mass = share[fresh:], upto[fresh:]
-        other = np.flatnonzero(share < -1e-6)
-        mass = mass[other] + np.log(-np.expm1(share[other]))
+        rest = lattice.log_rest[edges[fresh:]]
+        other = np.flatnonzero(rest > -np.inf)
+        mass = upto[other + fresh] + rest[other]
         place = ((other + fresh).astype(np.uint64) + np.uint64((number + 1) << 40)) * np.uint64(0x9E3779B97F4A7C15) + self.seed
         values = _below(mass, np.float64(value), _uniform(place))
         if len(values) > most:  # no more sets than samples can be opened
@@ -224,9 +234,10 @@ class _Text:
         options = np.array([e for e in range(lattice.first[node], lattice.first[node + 1]) if e not in taken])
         share = np.exp(lattice.log_share[options].astype(float))
         u = _uniform(np.array([self.seed ^ np.uint64(len(self.samples) << 20)], np.uint64))[0]
-        edge = int(options[min(np.searchsorted(np.cumsum(share), u * share.sum()), len(options) - 1)])
+        pick = min(np.searchsorted(np.cumsum(share), u * share.sum()), len(options) - 1)
+        edge = int(options[pick])
         if len(options) > 1:
-            mass = upto[position] + np.log(share.sum() - np.exp(float(lattice.log_share[edge])))
+            mass = upto[position] + np.log(np.delete(share, pick).sum())
             u = _uniform(np.array([self.seed ^ np.uint64((len(self.samples) << 20) + 1)], np.uint64))[0]
             left = float(_below(mass, np.float64(-value), u))
             heappush(self.heap, (-left, parent, position, (*taken, edge)))

@@ -124,6 +124,19 @@ def test_samples_are_distinct_repeatable_and_decode_to_the_text(spark, texts):
         assert r.text == (texts[r.doc_id] or "").replace("▁", " ")
 
 
+def test_short_texts_get_all_their_segmentations(spark):
+    short = ["A.", "a", "ab", "the", "of a", "1."]
+    pieces = set(segmentation.Vocabulary(MODEL).ids)
+
+    def ways(text):
+        return sum(ways(text[n:]) for n in range(1, len(text) + 1) if text[:n] in pieces) if text else 1
+
+    got = segmentation.sample_segmentations(table(spark, short), "doc_id", "text", MODEL, k=200).groupBy("doc_id")
+    found = got.agg(F.count_distinct("pieces").alias("n"), F.min("log_inclusion").alias("least")).collect()
+    assert {r.doc_id: r.n for r in found} == {i: ways("▁" + t.replace(" ", "▁")) for i, t in enumerate(short)}
+    assert all(r.least == 0 for r in found)
+
+
 def test_mix_reaches_targets_within_the_cap(spark):
     random.seed(2)
     rows = [(i, random.choice(["b", "a", "a", "a", None, "é"]), int(random.lognormvariate(4, 1))) for i in range(3000)]
