@@ -67,9 +67,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Two segmentations of each document into vocabulary pieces."""
+    """Segmentations into vocabulary pieces: two for each copy of a document, all of them distinct."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return segmentation.sample_segmentations(docs, "doc_id", "text", model)
+    counted = docs.groupBy("doc_id", "text").agg(F.count("*").alias("copies"))
+    return segmentation.sample_segmentations(counted, "doc_id", "text", model, k=F.col("copies") * 2)
 
 
 STAGES = [

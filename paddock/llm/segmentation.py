@@ -22,7 +22,7 @@ from heapq import heappop, heappush, nlargest
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm import words as W
@@ -200,14 +200,14 @@ def _walk(lattice: Lattice, node: np.ndarray, noise: np.ndarray) -> tuple[np.nda
 
 
 class _Text:
-    """The search state of one text: its samples so far, and the heap of sets still to open."""
+    """The search state of one text: its samples so far, at most ``most``, and the heap of sets still to open."""
 
-    def __init__(self, seed: np.uint64, starts: np.ndarray):
-        self.seed, self.starts = seed, starts
+    def __init__(self, seed: np.uint64, starts: np.ndarray, most: int):
+        self.seed, self.starts, self.most = seed, starts, most
         self.samples: list[tuple] = []  # (edges, word of each edge, log-probability before each edge, value)
         self.heap: list[tuple] = []  # (-value, sample, edge position, edges taken there, log mass left)
 
-    def add(self, lattice: Lattice, edges, word, fresh: int, value: float, most: int) -> None:
+    def add(self, lattice: Lattice, edges, word, fresh: int, value: float) -> None:
         """Keep a sample; put the sets that branch off from position ``fresh`` on the heap."""
         share = lattice.log_share[edges].astype(float)
         upto = np.cumsum(share) - share
@@ -218,8 +218,8 @@ class _Text:
         mass = upto[other + fresh] + rest[other]
         place = ((other + fresh).astype(np.uint64) + np.uint64((number + 1) << 40)) * np.uint64(0x9E3779B97F4A7C15) + self.seed
         values = _below(mass, np.float64(value), _uniform(place))
-        if len(values) > most:  # no more sets than samples can be opened
-            best = np.argpartition(-values, most)[:most]
+        if len(values) > self.most:  # no more sets than samples can be opened
+            best = np.argpartition(-values, self.most)[:self.most]
         else:
             best = range(len(values))
         for i in best:
@@ -244,12 +244,12 @@ class _Text:
         return -value, parent, position, edge
 
 
-def _sample(lattice: Lattice, seeds: np.ndarray, texts: list[str | None], k: int) -> list[_Text]:
-    """Up to ``k`` distinct segmentations of each text; a text without characters has one, without pieces."""
-    found = [_Text(seed, start) for seed, start in zip(W.mix(seeds), lattice.starts(texts))]
+def _sample(lattice: Lattice, seeds: np.ndarray, texts: list[str | None], k: list[int]) -> list[_Text]:
+    """Up to ``k[i]`` distinct segmentations of text ``i``; a text without characters has one, without pieces."""
+    found = [_Text(*state) for state in zip(W.mix(seeds), lattice.starts(texts), k)]
     value = -np.log(-np.log(_uniform(~W.mix(seeds))))
     tasks = [(text, float(v), None, 0, None) for text, v in zip(found, value)]
-    for number in range(k):
+    for number in range(max(k, default=0)):
         nodes, noise = [], []
         for text, _, parent, position, edge in tasks:
             word = 0 if edge is None else int(text.samples[parent][1][position])
@@ -270,15 +270,17 @@ def _sample(lattice: Lattice, seeds: np.ndarray, texts: list[str | None], k: int
                 at = int(before[1][position])
                 own = np.concatenate([before[0][:position], [edge], own])
                 word = np.concatenate([before[1][:position], [at], word])
-            text.add(lattice, own, word, 0 if edge is None else position + 1, value_, k)
-        tasks = [(text, *text.branch(lattice)) for text, *_ in tasks if text.heap] if number + 1 < k else []
+            text.add(lattice, own, word, 0 if edge is None else position + 1, value_)
+        tasks = [(text, *text.branch(lattice)) for text, *_ in tasks if text.heap and number + 1 < text.most]
     return found
 
 
-def sample_segmentations(df: DataFrame, key: str, text: str, model_file: str, k: int = 2, power: float = 1.0) -> DataFrame:
+def sample_segmentations(df: DataFrame, key: str, text: str, model_file: str, k: int | Column = 2,
+                         power: float = 1.0) -> DataFrame:
     """Up to ``k`` distinct segmentations of each text, drawn without replacement.
 
     Returns (``key``, sample, log_probability, log_inclusion, n_pieces, pieces) with samples from 1 on.
+    ``k`` is one number, from 1 on, or a column with that of each text.
     ``log_inclusion`` is the log-probability that the segmentation is among the ``k``. ``power`` weighs the
     pieces: 0 makes all paths of as many pieces equally likely, large values prefer common pieces. A text
     with fewer segmentations has fewer rows, each included for certain; null and empty texts have one
@@ -291,7 +293,8 @@ def sample_segmentations(df: DataFrame, key: str, text: str, model_file: str, k:
         lattice = Lattice(vocabulary.value)
         for batch in batches:
             for piece in W.slices(batch, 1):
-                found = _sample(lattice, piece.column(2).to_numpy().view(np.uint64), piece.column(1).to_pylist(), k)
+                found = _sample(lattice, piece.column(2).to_numpy().view(np.uint64), piece.column(1).to_pylist(),
+                                piece.column(3).to_pylist())
                 rows, number, probability, inclusion, parts = [], [], [], [], []
                 for row, one in enumerate(found):
                     limit = -one.heap[0][0] if one.heap else -np.inf
@@ -312,7 +315,7 @@ def sample_segmentations(df: DataFrame, key: str, text: str, model_file: str, k:
                      pa.array(inclusion, pa.float64()), pa.array(size, pa.int64()), lists], names)
 
     kind = df.schema[key].dataType.simpleString()
-    seeded = df.select(key, text, F.xxhash64(F.col(key).cast("string")).alias("seed"))
+    seeded = df.select(key, text, F.xxhash64(F.col(key).cast("string")).alias("seed"), F.lit(k).cast("int").alias("k"))
     return seeded.mapInArrow(sampled, f"`{key}` {kind}, sample int, log_probability double, log_inclusion double, "
                                       "n_pieces long, pieces array<int>")
 

@@ -35,3 +35,10 @@ def test_stages_decide_by_their_own_results_not_by_columns_of_the_input(spark, t
         assert rows == sorted(map(tuple, expected.collect())) and rows
         assert got.columns == clashing.columns
         assert {tuple(r) for r in got.select(*names).collect()} == {tuple(r) for r in clashing.select(*names).collect()}
+
+
+def test_each_copy_of_a_document_gets_segmentations_of_its_own(spark):
+    docs = spark.createDataFrame([(1, LONG)] * 3 + [(2, OTHER), (None, OTHER), (None, LONG)], "doc_id long, text string")
+    rows = P.encode(spark, docs.repartition(3), "").collect()
+    assert sorted((r.doc_id or 0, r["sample"]) for r in rows) == [(0, 1), (0, 1), (0, 2), (0, 2), *((1, n) for n in range(1, 7)), (2, 1), (2, 2)]
+    assert len({(r.doc_id, *r.pieces) for r in rows}) == len(rows)
