@@ -121,7 +121,7 @@ def signed_sets(docs: DataFrame, key: str, text: str, n: int, percent: int) -> D
     def sign(s: np.ndarray, rarity: np.ndarray):
         size, least = len(s), needed(len(s), percent)
         level = rarity[(s >> shift).astype(np.int64)]
-        lists = subsets = none
+        lists = subsets = kept = none
         if size >= needed(light + 1, percent):  # it may be similar to a heavy set
             lists = s[np.argsort(level, kind="stable")[:size - least + 1]]
         if size <= light:
@@ -129,39 +129,40 @@ def signed_sets(docs: DataFrame, key: str, text: str, n: int, percent: int) -> D
             left = [(W.mix(s[list(out)]).sum(dtype=np.uint64) if out else np.uint64(0), size - k)
                     for k in range(size - least + 1) for out in combinations(range(size), k)]
             gone, kept = np.array([x for x, _ in left], np.uint64), np.array([k for _, k in left], np.uint64)
-            # The size of a subset is kept in the low bits of its hash.
-            subsets = (W.mix(whole - gone) & ~np.uint64(0xFFFF)) | kept
-        return float(level.mean()), lists, subsets
+            subsets = W.mix(whole - gone)
+        return float(level.mean()), lists, subsets, kept
 
     def signed(batches):
         for batch in batches:
             for piece in W.slices(batch, text):
                 sets = list(shingle_sets(piece.column(text), n))
-                marks = [sign(s, shared.value) if len(s) else (0.0, none, none) for s in sets]
+                marks = [sign(s, shared.value) if len(s) else (0.0, none, none, none) for s in sets]
                 same = [int((W.mix(s) * (s | np.uint64(1))).sum(dtype=np.uint64).view(np.int64)) if len(s) else None
                         for s in sets]
                 columns = [pa.array([len(s) for s in sets], pa.int64()), pa.array(same, pa.int64()),
                            pa.array([m[0] for m in marks], pa.float64())]
-                for k in (1, 2):
+                for k in (1, 2, 3):
                     ends = np.cumsum([0, *(len(m[k]) for m in marks)])
                     columns.append(W.long_lists(np.concatenate([m[k] for m in marks]), ends))
                 yield pa.RecordBatch.from_arrays([piece.column(0), *columns],
-                                                 ["id", "n_shingles", "class", "typical", "lists", "subsets"])
+                                                 ["id", "n_shingles", "class", "typical", "lists", "subsets", "subset_sizes"])
 
     kind = docs.schema[key].dataType.simpleString()
     return written(docs.select(key, text).mapInArrow(
-        signed, f"id {kind}, n_shingles long, class long, typical double, lists array<long>, subsets array<long>"),
+        signed, f"id {kind}, n_shingles long, class long, typical double, lists array<long>, subsets array<long>, "
+        "subset_sizes array<long>"),
         "shingle-sets")
 
 
 def light_links(classes: DataFrame, percent: int) -> DataFrame:
     """(a, b) from each light set to the smallest one that lists the same subset, if they are similar."""
-    listed = classes.select("class", "n_shingles", F.explode("subsets").alias("subset"))
+    listed = classes.select("class", "n_shingles", F.explode(F.arrays_zip("subsets", "subset_sizes")).alias("s"))
+    # Sets of n and m shingles that share s are similar if s * 100 >= (n + m - s) * percent; this is the largest such m.
+    most = F.expr(f"s.subset_sizes * {100 + percent} div {percent} - n_shingles")
+    listed = listed.select("class", "n_shingles", F.col("s.subsets").alias("subset"), most.alias("most"))
     hubs = (listed.groupBy("subset").agg(F.min(F.struct("n_shingles", "class")).alias("hub"), F.count("*").alias("n"))
             .where("n > 1").drop("n"))
-    shared = F.col("subset").bitwiseAND(0xFFFF)
-    either = F.col("n_shingles") + F.col("hub.n_shingles") - shared
-    return (listed.join(hubs, "subset").where(shared * 100 >= either * percent)
+    return (listed.join(hubs, "subset").where(F.col("hub.n_shingles") <= F.col("most"))
             .select(F.col("class").alias("a"), F.col("hub.class").alias("b")).where("a != b"))
 
 

@@ -84,6 +84,12 @@ def test_similar_documents_share_a_component(spark, texts, n, percent):
     assert sorted(map(tuple, got)) == [(i, len(s), group[i]) for i, s in enumerate(sets)]
 
 
+def test_short_texts_whose_hashes_agree_in_48_bits_are_not_linked(spark):
+    alike = ["10348321", "21181317", "20011678", "38042717", "27106868", "42463593"]
+    got = jaccard_join.link_similar(table(spark, alike), "doc_id", "text", n=1).collect()
+    assert all(r.component_id == r.doc_id for r in got) and len(got) == len(alike)
+
+
 def test_similar_documents_of_an_empty_table(spark):
     assert jaccard_join.link_similar(table(spark, []), "doc_id", "text").count() == 0
 
