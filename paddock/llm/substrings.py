@@ -1,7 +1,7 @@
-"""Remove passages that occur more than once in a corpus: relative parsing with exact windows.
+"""Remove passages that occur more than once in a corpus, by hashes of word windows grouped by anchor.
 
 A window is a fixed number of consecutive words. A word goes if any window over it occurs anywhere else.
-Texts are parsed into factors against an index of all texts:
+Texts are cut into factors, runs of windows, which are looked up among those of all texts:
 
 1. Every window has an anchor, the short word sequence in it with the least hash. Copies of a window
    have the same anchor, so a bitmap of the anchors seen twice, built over all texts, rules most out.
