@@ -1,9 +1,9 @@
 """Per-batch jobs over a :class:`~paddock.sources.catalog.Lakehouse`.
 
 ``process_batch`` is the production unit of work: ingest the eight feeds of one
-dated batch, then refresh the presentation marts for that batch.  Every step is
-idempotent, so re-running a batch (after a crash, or on purpose) changes only
-audit times.  ``rebuild_layers`` replays every batch into new layers;
+dated batch, then refresh the presentation marts for that batch.  A batch cut
+short is taken back before the next run, and every step is idempotent, so
+re-running a batch changes only audit times.  ``rebuild_layers`` replays every batch into new layers;
 ``write_closed_form`` computes the same tables from all batches at once.
 
 Storage layout:
@@ -24,15 +24,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.jobs.changes import record_results
+from paddock.jobs import history as H
+from paddock.jobs.history import BUCKET_COLUMN
 from paddock.operators import merge as Mg
 from paddock.plans import marts as M
 from paddock.plans import processed as P
-from paddock.sources.catalog import Lakehouse, partition_values
+from paddock.sources.catalog import Lakehouse, in_values, partition_values
 from paddock.sources.feeds import DEFAULT_SOURCE, FACT_FEEDS, FEED_NAMES, REFERENCE_FEEDS, SPECS, Feeds, \
     processed_columns
 
-BUCKET_COLUMN = "race_bucket"
 BUCKET_WIDTH_CONF = "paddock.fact.racesPerPartition"
 DEFAULT_BUCKET_WIDTH = 4096
 MART_TABLES = ["race_results", "driver_standings", "constructor_standings", "calculated_race_results"]
@@ -70,24 +70,6 @@ def _with_bucket(df: DataFrame, width: int) -> DataFrame:
 
 # ---------------------------------------------------------------- table maintenance
 
-def _key_match(left: DataFrame, right: DataFrame, keys: list[str], null_safe: bool):
-    if not null_safe:
-        return keys
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
-def _in_values(col: str, values: list):
-    present = [v for v in values if v is not None]
-    cond = F.col(col).isin(present) if present else F.lit(False)
-    if None in values:
-        cond = cond | F.col(col).isNull()
-    return cond
-
-
 def rewrite_partitions(lake: Lakehouse, layer: str, name: str, new_state: DataFrame, partition_col: str,
                        source_parts: list, touched: list) -> None:
     """Write ``new_state`` over the touched partitions; drop touched partitions left with no rows.
@@ -98,7 +80,7 @@ def rewrite_partitions(lake: Lakehouse, layer: str, name: str, new_state: DataFr
     maybe_empty = [v for v in touched if v not in set(source_parts)]
     empties: list = []
     if maybe_empty:
-        left = partition_values(new_state.where(_in_values(partition_col, maybe_empty)), partition_col)
+        left = partition_values(new_state.where(in_values(partition_col, maybe_empty)), partition_col)
         empties = [v for v in maybe_empty if v not in set(left)]
     lake.overwrite_partitions(layer, name, new_state, partition_col, drop_values=empties)
 
@@ -115,38 +97,33 @@ def touched_partitions(rows: DataFrame, homes: DataFrame, partition_col: str) ->
 
 def upsert_partitioned(lake: Lakehouse, layer: str, name: str, rows: DataFrame, keys: list[str],
                        partition_col: str, null_safe: bool = False, key_fixes_partition: bool = False,
-                       before_write=None) -> tuple[list, list]:
+                       gone: DataFrame | None = None) -> tuple[list, list]:
     """Replace stored rows of the keys in ``rows``, insert new keys; rewrite only touched partitions.
 
     Touched partitions are those of the new rows plus those where the keys live
     now (a corrected row may move).  When the partition is a function of the key
     (``key_fixes_partition``), a key cannot live elsewhere and the stored table is
-    not searched.  Partition values are the only data collected; returns the
-    values that received rows and all values rewritten.  ``before_write`` gets the
-    latter before the stored table changes.
+    not searched.  Stored rows of the keys in ``gone`` are deleted.  Partition
+    values are the only data collected; returns the values that received rows and
+    all values rewritten.
     """
-    if not lake.exists(layer, name):
+    exists = lake.exists(layer, name)
+    rows = H.record(lake, name, rows, gone)  # read for its partitions, for its keys and for the write
+    if not exists:
         lake.replace(layer, name, rows, partition_by=partition_col)
         parts = partition_values(lake.read(layer, name), partition_col)
-        if before_write:
-            before_write(parts)
         return parts, parts
-    rows = lake.stage(rows)  # read for its partitions, for its keys and for the write
     target = lake.read(layer, name)
-    src_keys = rows.select(*keys).distinct()
+    src_keys = rows.select(*keys)
+    src_keys = (src_keys if gone is None else src_keys.unionByName(gone.select(*keys))).distinct()
+    match = lambda df: H.same(df, src_keys, keys) if null_safe else keys
     if key_fixes_partition:
         homes = rows.where(F.lit(False))
     else:
-        homes = target.join(src_keys, _key_match(target, src_keys, keys, null_safe), "left_semi")
+        homes = target.join(src_keys, match(target), "left_semi")
     source_parts, touched = touched_partitions(rows, homes, partition_col)
-    if before_write:
-        before_write(touched)
-    old = target.where(_in_values(partition_col, touched))
-    if null_safe:
-        kept = old.join(src_keys, _key_match(old, src_keys, keys, True), "left_anti")
-        new_state = kept.unionByName(rows.select(*old.columns))
-    else:
-        new_state = Mg.upsert(old, rows, keys)
+    old = target.where(in_values(partition_col, touched))
+    new_state = old.join(src_keys, match(old), "left_anti").unionByName(rows.select(*old.columns))
     rewrite_partitions(lake, layer, name, new_state, partition_col, source_parts, touched)
     return source_parts, touched
 
@@ -169,8 +146,8 @@ def ingest_reference(lake: Lakehouse, feeds: Feeds, name: str, file_date: str, s
 def ingest_reference_rows(lake: Lakehouse, name: str, feed: DataFrame, file_date: str,
                           source: str = DEFAULT_SOURCE, now: Column | None = None, counts: bool = True) -> FeedLoad:
     """Replace a reference table with the rows of ``feed`` delivered in batch ``file_date``."""
-    df = P.reference_table(feed, name, file_date, source, now)
-    lake.replace("processed", name, df)
+    rows = H.record(lake, name, P.reference_table(feed, name, file_date, source, now))
+    lake.replace("processed", name, rows, complete=True)
     return FeedLoad(name, lake.row_count("processed", name) if counts else -1, 0)
 
 
@@ -184,8 +161,6 @@ def ingest_fact_rows(lake: Lakehouse, name: str, feed: DataFrame, file_date: str
                      now: Column | None = None, counts: bool = True) -> FeedLoad:
     """Upsert the rows of ``feed`` delivered in batch ``file_date`` into a processed fact table.
 
-    Each batch of results is also recorded as a version of the table's history.
-
     Idempotent: applying the same batch twice leaves the same rows (only
     ingestion times change), so a retried or replayed batch is harmless.
     """
@@ -196,7 +171,8 @@ def ingest_fact_rows(lake: Lakehouse, name: str, feed: DataFrame, file_date: str
     quarantined = 0
     if quarantine is not None:
         table = f"{name}_quarantine"
-        lake.overwrite_partitions("processed", table, quarantine, "file_date")
+        held = H.record(lake, table, quarantine, lake.spark.range(1).select(F.lit(file_date).alias("file_date")))
+        lake.overwrite_partitions("processed", table, held, "file_date")
         if counts:
             quarantined = lake.read("processed", table).where(F.col("file_date") == F.lit(file_date)).count()
     # The bucket is derived from race_id; only qualifying's key (qualify_id) leaves the race open.
@@ -205,7 +181,6 @@ def ingest_fact_rows(lake: Lakehouse, name: str, feed: DataFrame, file_date: str
                                     key_fixes_partition=fixed)
     if name == "results":
         report_duplicate_keys(lake, touched)
-        record_results(lake, rows, file_date)
     return FeedLoad(name, lake.row_count("processed", name) if counts else -1, quarantined)
 
 
@@ -220,20 +195,21 @@ def report_duplicate_keys(lake: Lakehouse, touched: list | None = None) -> None:
     if not lake.exists("processed", table):
         touched = None  # the first report covers the whole table
     if touched is not None:
-        stored = stored.where(_in_values(BUCKET_COLUMN, touched))
+        stored = stored.where(in_values(BUCKET_COLUMN, touched))
     dup = stored.groupBy(BUCKET_COLUMN, "result_id", "race_id").agg(F.count(F.lit(1)).alias("occurrences")) \
         .where(F.col("occurrences") > 1).select("result_id", "race_id", "occurrences", BUCKET_COLUMN)
     if touched is None:
-        lake.replace("processed", table, dup, partition_by=BUCKET_COLUMN)
+        lake.replace("processed", table, H.record(lake, table, dup), partition_by=BUCKET_COLUMN)
         return
-    staged = lake.stage(dup)
-    still = set(partition_values(staged, BUCKET_COLUMN))
-    lake.overwrite_partitions("processed", table, staged, BUCKET_COLUMN,
+    buckets = lake.spark.createDataFrame([(v,) for v in touched], f"{BUCKET_COLUMN} int")
+    found = H.record(lake, table, dup, buckets)
+    still = set(partition_values(found, BUCKET_COLUMN))
+    lake.overwrite_partitions("processed", table, found, BUCKET_COLUMN,
                               drop_values=[v for v in touched if v not in still and v is not None])
 
 
 def ingest_batch(lake: Lakehouse, feeds: Feeds, file_date: str, source: str = DEFAULT_SOURCE,
-                 now: Column | None = None, counts: bool = True) -> list[FeedLoad]:
+                 now: Column | None = None, counts: bool = True, facts: list[str] = FACT_FEEDS) -> list[FeedLoad]:
     """Load all eight feeds of one batch: replace the reference tables, upsert the fact tables.
 
     With ``counts`` each table's size (and the batch's quarantined rows) is reported.
@@ -241,7 +217,7 @@ def ingest_batch(lake: Lakehouse, feeds: Feeds, file_date: str, source: str = DE
     loads = []
     for name in REFERENCE_FEEDS:
         loads.append(ingest_reference(lake, feeds, name, file_date, source, now, counts))
-    for name in FACT_FEEDS:
+    for name in facts:
         loads.append(ingest_fact(lake, feeds, name, file_date, source, now, counts))
     return loads
 
@@ -255,26 +231,15 @@ def _batch_dims(lake: Lakehouse) -> dict[str, DataFrame]:
 def refresh_race_results(lake: Lakehouse, file_date: str, now: Column | None = None) -> list:
     """Join the batch's result rows to the batch's snapshots; replace mart rows of the same race and name.
 
-    Returns the seasons that gained or lost rows.  They are stored before the mart
-    changes: a run that repeats a half-done batch cannot see where rows moved from.
+    Returns the seasons that gained or lost rows.
     """
     results = lake.read("processed", "results").where(F.col("file_date") == F.lit(file_date))
     dims = _batch_dims(lake)
     rows = M.race_result_rows(results, dims["races"], dims["circuits"], dims["drivers"], dims["constructors"],
                               now=now)
-    upsert_partitioned(lake, "presentation", "race_results", rows, M.RACE_RESULTS_KEY, "race_year", null_safe=True,
-                       before_write=lambda seasons: _note_seasons(lake, file_date, seasons))
-    noted = lake.read("processed", SEASONS_TABLE).where(F.col("file_date") == F.lit(file_date))
-    return partition_values(noted, "race_year")
-
-
-SEASONS_TABLE = "touched_seasons"
-
-
-def _note_seasons(lake: Lakehouse, file_date: str, seasons: list) -> None:
-    values = F.array(*[F.lit(s).cast("int") for s in seasons]).cast("array<int>")
-    lake.append("processed", SEASONS_TABLE, lake.spark.range(1).select(
-        F.lit(file_date).alias("file_date"), F.explode(values).alias("race_year")))
+    _, touched = upsert_partitioned(lake, "presentation", "race_results", rows, M.RACE_RESULTS_KEY, "race_year",
+                                    null_safe=True)
+    return touched
 
 
 def refresh_standings(lake: Lakehouse, file_date: str, seasons: list | None = None) -> None:
@@ -287,16 +252,17 @@ def refresh_standings(lake: Lakehouse, file_date: str, seasons: list | None = No
     mart = lake.read("presentation", "race_results")
     if seasons is None:
         seasons = partition_values(mart.where(F.col("file_date") == F.lit(file_date)), "race_year")
-    season_rows = mart.where(_in_values("race_year", seasons))
+    season_rows = mart.where(in_values("race_year", seasons))
     for table, fn in (("driver_standings", M.driver_standings_from_mart),
                       ("constructor_standings", M.constructor_standings_from_mart)):
-        fresh = fn(season_rows)
-        if lake.exists("presentation", table):
-            left = set(partition_values(season_rows, "race_year"))
-            lake.overwrite_partitions("presentation", table, fresh, "race_year",
-                                      drop_values=[s for s in seasons if s not in left])
-        else:
-            lake.replace("presentation", table, fresh, partition_by="race_year")
+        if not lake.exists("presentation", table):
+            lake.replace("presentation", table, H.record(lake, table, fn(season_rows)), partition_by="race_year")
+            continue
+        old = lake.read("presentation", table).where(in_values("race_year", seasons))
+        fresh = H.record(lake, table, fn(season_rows), old.select(*H.STORED[table].keys))
+        left = set(partition_values(fresh, "race_year"))
+        lake.overwrite_partitions("presentation", table, fresh, "race_year",
+                                  drop_values=[s for s in seasons if s not in left])
 
 
 def refresh_calculated(lake: Lakehouse, file_date: str, now: Column | None = None) -> None:
@@ -305,44 +271,44 @@ def refresh_calculated(lake: Lakehouse, file_date: str, now: Column | None = Non
     results = lake.read("processed", "results").where(F.col("file_date") == F.lit(file_date))
     dims = _batch_dims(lake)
     events = lake.stage(M.calculated_events(results, dims["races"], dims["drivers"], dims["constructors"]))
-    candidates = events.where(F.col("_candidate")).drop("_candidate", "file_date") \
-        .withColumn("created_date", stamp.cast("timestamp")) \
-        .withColumn("updated_date", F.lit(None).cast("timestamp"))
-    table = "calculated_race_results"
-    Mg.check_single_match(candidates, candidates, M.CALCULATED_KEY)
-    if not lake.exists("presentation", table):
-        lake.replace("presentation", table, candidates.select(*M.CALCULATED_COLUMNS), partition_by="race_year")
-        return
-    target = lake.read("presentation", table)
-    keys = events.select(*M.CALCULATED_KEY).distinct()
-    homes = target.join(keys, M.CALCULATED_KEY, "left_semi")
-    source_parts, touched = touched_partitions(candidates, homes, "race_year")
-    old = target.where(_in_values("race_year", touched))
-    deletes = events.where(~F.col("_candidate")).select(*M.CALCULATED_KEY)
-    remaining = old.join(deletes, M.CALCULATED_KEY, "left_anti")
-    update = {c: F.col(f"s.{c}") for c in ("position", "points", "calculated_points")}
-    insert = {c: F.col(f"s.{c}") for c in M.CALCULATED_COLUMNS}
-    merged = Mg.merge_with_audit(remaining.select(*M.CALCULATED_COLUMNS), candidates.select(*M.CALCULATED_COLUMNS),
-                                 M.CALCULATED_KEY, update, insert, "created_date", "updated_date",
-                                 stamp.cast("timestamp"), strict=False)
-    rewrite_partitions(lake, "presentation", table, merged.select(*target.columns), "race_year", source_parts,
-                       touched)
+    candidates = with_audit_dates(events.where(F.col("_candidate")).drop("_candidate", "file_date"), stamp)
+    merge_calculated(lake, candidates, events.where(~F.col("_candidate")).select(*M.CALCULATED_KEY), stamp)
+
+
+def with_audit_dates(candidates: DataFrame, stamp: Column) -> DataFrame:
+    return (candidates.withColumn("created_date", stamp.cast("timestamp"))
+            .withColumn("updated_date", F.lit(None).cast("timestamp")))
+
+
+def merge_calculated(lake: Lakehouse, candidates: DataFrame, deletes: DataFrame | None, stamp: Column) -> None:
+    """Merge top-ten finishes into the calculated results; matched keys keep their creation date."""
+    table, key = "calculated_race_results", M.CALCULATED_KEY
+    Mg.check_single_match(candidates, candidates, key)
+    rows = candidates.select(*M.CALCULATED_COLUMNS)
+    if lake.exists("presentation", table):
+        matched = lake.read("presentation", table).join(rows.select(*key), key, "left_semi")
+        update = {c: F.col(f"s.{c}") for c in ("position", "points", "calculated_points")}
+        insert = {c: F.col(f"s.{c}") for c in M.CALCULATED_COLUMNS}
+        rows = Mg.merge_with_audit(matched.select(*rows.columns), rows, key, update, insert, "created_date",
+                                   "updated_date", stamp.cast("timestamp"), strict=False)
+    upsert_partitioned(lake, "presentation", table, rows, key, "race_year", gone=deletes)
 
 
 def process_batch(lake: Lakehouse, feeds: Feeds, file_date: str, source: str = DEFAULT_SOURCE,
-                  now: Column | None = None, counts: bool = True) -> list[tuple[str, int]]:
-    """Ingest one batch, refresh all four presentation tables and record the batch as done.
+                  now: Column | None = None, counts: bool = True,
+                  facts: list[str] = FACT_FEEDS) -> list[tuple[str, int]]:
+    """Ingest one batch, refresh all four presentation tables and record what changed.
 
+    ``facts`` names the fact feeds to load; the presentation tables need results only.
     Returns each table's row count.
     """
     if not file_date:
         raise ValueError("a batch date is needed")
-    with lake.scratch():
-        loads = ingest_batch(lake, feeds, file_date, source, now, counts)
+    with H.run(lake, file_date, "processed"):
+        loads = ingest_batch(lake, feeds, file_date, source, now, counts, facts)
         seasons = refresh_race_results(lake, file_date, now)
         refresh_standings(lake, file_date, seasons)
         refresh_calculated(lake, file_date, now)
-    record_batch(lake, file_date)
     if not counts:
         return []
     sizes = [(load.feed, load.rows) for load in loads]
@@ -424,30 +390,14 @@ def rebuild_layers(lake: Lakehouse, feeds: Feeds, source: str = DEFAULT_SOURCE)
 
 # ---------------------------------------------------------------- restartable catch-up
 
-DONE_TABLE = "batches_done"
-
-
-def recorded_batches(lake: Lakehouse) -> set[str]:
-    if not lake.exists("processed", DONE_TABLE):
-        return set()
-    return {r.file_date for r in lake.read("processed", DONE_TABLE).select("file_date").distinct().collect()}
-
-
-def record_batch(lake: Lakehouse, file_date: str) -> None:
-    rec = lake.spark.createDataFrame([(file_date,)], "file_date string") \
-        .withColumn("finished_at", F.current_timestamp())
-    lake.append("processed", DONE_TABLE, rec)
-
-
 def resume_batches(lake: Lakehouse, feeds: Feeds, upto: str, source: str = DEFAULT_SOURCE) -> list[tuple[str, str]]:
     """Process, in date order, every batch ``<= upto`` not yet recorded as finished.
 
-    A batch is recorded only after all twelve tables are written; a half-done
-    batch is simply processed again, which is harmless because every step is
-    idempotent.
+    A batch counts as finished only after all twelve tables are written; a
+    half-done one is taken back and processed again.
     """
-    lake.finish_swaps()
-    done = recorded_batches(lake)
+    H.recover(lake)
+    done = H.timeline(lake).processed()
     actions = []
     for day in [d for d in feeds.batch_dates() if d <= upto]:
         if day in done:

@@ -13,9 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.jobs import batch as B
+from paddock.jobs import corrections as K
+from paddock.jobs import history as H
 from paddock.plans import processed as P
+from paddock.plans.marts import CONSTRUCTOR_STANDINGS_SQL, DRIVER_STANDINGS_SQL
+from paddock.plans.seasons import champions
 from paddock.sources.catalog import Lakehouse
 from paddock.sources.feeds import DEFAULT_SOURCE, FACT_FEEDS, REFERENCE_FEEDS, SPECS, Feeds
+from paddock.sources.files import DeliveredBatch, delivered_dates
 
 
 def _previous(feeds: Feeds, day: str, name: str | None = None) -> str | None:
@@ -197,12 +202,12 @@ def rebuild_layers(spark: SparkSession, data_dir: str, source: str = DEFAULT_SOU
     return _counts_frame(spark, B.rebuild_layers(lake, Feeds(spark, data_dir), source))
 
 
-def replay_all(spark: SparkSession, data_dir: str, source: str = DEFAULT_SOURCE) -> Lakehouse:
-    """Process every batch one at a time, in date order, into a fresh set of layers."""
+def replay_all(spark: SparkSession, data_dir: str, source: str = DEFAULT_SOURCE, facts: list[str] = FACT_FEEDS) -> Lakehouse:
+    """Process every batch one at a time, in date order, into a fresh set of layers, with the ``facts`` named."""
     feeds = Feeds(spark, data_dir)
     lake = Lakehouse(spark).create()
     for day in feeds.batch_dates():
-        B.process_batch(lake, feeds, day, source, counts=False)
+        B.process_batch(lake, feeds, day, source, counts=False, facts=facts)
     return lake
 
 
@@ -221,8 +226,7 @@ def incremental_equals_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process the latest batch a second time; per table, sizes before and after and rows changed."""
     feeds = Feeds(spark, data_dir)
-    lake = Lakehouse(spark).create()
-    B.write_closed_form(lake, feeds, None)
+    lake = replay_all(spark, data_dir)
     before = {t: lake.stage(B.read_table(lake, t)) for t in B.ALL_TABLES}
     B.process_batch(lake, feeds, feeds.latest_date())
     out = []
@@ -244,3 +248,45 @@ def resume_batches(spark: SparkSession, data_dir: str, lake: Lakehouse | None =
     day = upto or feeds.latest_date()
     actions = B.resume_batches(lake, feeds, day, source)
     return spark.createDataFrame(actions, "file_date string, action string")
+
+
+# ---------------------------------------------------------------- corrections
+
+def restore_to_batch(spark: SparkSession, data_dir: str, file_date: str = "2021-08-29") -> DataFrame:
+    """Driver standings after every batch was processed and all after ``file_date`` were taken back."""
+    lake = replay_all(spark, data_dir)
+    H.restore(lake, file_date)
+    return B.read_table(lake, "driver_standings")
+
+
+def standings_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each batch but the first changed in the published driver standings."""
+    return K.standings_revisions(replay_all(spark, data_dir, facts=["results"]))
+
+
+def late_reference_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The results that enter the marts once their race, circuit, driver and team are all known."""
+    return K.backfill_late_references(replay_all(spark, data_dir, facts=["results"]))
+
+
+def season_champions(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    """Every season's driver and team champions with their winning margin, from the stored standings."""
+    lake = lake or refresh_marts(spark, data_dir, ("standings",))
+    drivers, teams = (B.read_table(lake, f"{who}_standings") for who in ("driver", "constructor"))
+    return champions(drivers, "driver", "driver_name", "driver_nationality").union(champions(teams, "team", "team"))
+
+
+def process_delivered_files(spark: SparkSession, root: str) -> DataFrame:
+    """Process the dated folders of delivered files under ``root`` in date order; the race-results mart afterwards."""
+    lake = Lakehouse(spark).create()
+    for day in delivered_dates(spark, root):
+        B.process_batch(lake, DeliveredBatch(spark, root, day), day, counts=False)
+    return B.read_table(lake, "race_results").drop("created_date")
+
+
+SEASON_CHAMPIONS_SQL = f"""WITH driver_table AS ({DRIVER_STANDINGS_SQL}), team_table AS ({CONSTRUCTOR_STANDINGS_SQL}),
+entries AS (SELECT race_year, 'driver' AS title, driver_name AS name, driver_nationality AS nationality, total_points, wins, rank
+            FROM driver_table UNION ALL SELECT race_year, 'team', team, NULL, total_points, wins, rank FROM team_table)
+SELECT race_year, title, name, nationality, total_points, wins, total_points - following AS margin FROM (
+  SELECT *, max(total_points) FILTER (WHERE rank > 1) OVER (PARTITION BY title, race_year) AS following FROM entries)
+WHERE rank = 1"""

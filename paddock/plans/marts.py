@@ -35,19 +35,20 @@ def _dims(races: DataFrame, circuits: DataFrame, drivers: DataFrame, constructor
 
 
 def race_result_rows(batch_rows: DataFrame, races: DataFrame, circuits: DataFrame, drivers: DataFrame,
-                     constructors: DataFrame, now: Column | None = None) -> DataFrame:
+                     constructors: DataFrame, now: Column | None = None, same_batch: bool = True) -> DataFrame:
     """Mart rows contributed by result batches: each batch row joined to the same batch's snapshots.
 
+    Without ``same_batch`` the snapshots are one state of each table, whatever its date.
     Inner joins: a result whose race, circuit, driver or team is missing from its batch is left out.
     ``race_time`` is the result's time, not the race's.
     """
-    ra, ci, dr, co = _dims(races, circuits, drivers, constructors)
+    dims = _dims(races, circuits, drivers, constructors)
+    ra, ci, dr, co = dims if same_batch else (d.drop("file_date") for d in dims)
+    on = lambda key: [key, "file_date"] if same_batch else [key]
     r = batch_rows.select("race_id", "driver_id", "constructor_id", "grid", "fastest_lap",
                           F.col("time").alias("race_time"), "points", "position", "file_date")
-    joined = (r.join(ra, ["race_id", "file_date"])
-              .join(ci, ["circuit_id", "file_date"])
-              .join(dr, ["driver_id", "file_date"])
-              .join(co, ["constructor_id", "file_date"]))
+    joined = (r.join(ra, on("race_id")).join(ci, on("circuit_id")).join(dr, on("driver_id"))
+              .join(co, on("constructor_id")))
     stamp = now if now is not None else F.current_timestamp()
     return joined.select(*[c for c in RACE_RESULTS_COLUMNS if c != "created_date"],
                          stamp.cast("timestamp").alias("created_date"))
@@ -102,19 +103,21 @@ CALCULATED_KEY = ["driver_id", "race_id"]
 
 
 def calculated_events(batch_rows: DataFrame, races: DataFrame, drivers: DataFrame,
-                      constructors: DataFrame) -> DataFrame:
+                      constructors: DataFrame, same_batch: bool = True) -> DataFrame:
     """One event per (driver, race, batch) that a result batch delivered.
 
     ``_candidate`` is true for a top-ten finish whose driver, team and race are in
     the batch's snapshots; any other delivered key is a delete for that batch.
+    Without ``same_batch`` the snapshots are one state of each table.
     """
-    ra = races.select("race_id", "race_year", "file_date")
-    dr = drivers.select("driver_id", F.col("name").alias("driver_name"), "file_date")
-    co = constructors.select("constructor_id", F.col("name").alias("team_name"), "file_date")
+    date = ["file_date"] if same_batch else []
+    ra = races.select("race_id", "race_year", *date)
+    dr = drivers.select("driver_id", F.col("name").alias("driver_name"), *date)
+    co = constructors.select("constructor_id", F.col("name").alias("team_name"), *date)
     r = batch_rows.select("race_id", "driver_id", "constructor_id", "position", "points", "file_date")
-    j = (r.join(ra.withColumn("_ra", F.lit(True)), ["race_id", "file_date"], "left")
-         .join(dr.withColumn("_dr", F.lit(True)), ["driver_id", "file_date"], "left")
-         .join(co.withColumn("_co", F.lit(True)), ["constructor_id", "file_date"], "left"))
+    j = (r.join(ra.withColumn("_ra", F.lit(True)), ["race_id", *date], "left")
+         .join(dr.withColumn("_dr", F.lit(True)), ["driver_id", *date], "left")
+         .join(co.withColumn("_co", F.lit(True)), ["constructor_id", *date], "left"))
     candidate = (F.coalesce(F.col("position") <= 10, F.lit(False)) & F.col("_ra").isNotNull()
                  & F.col("_dr").isNotNull() & F.col("_co").isNotNull())
     return j.select("race_year", "team_name", "driver_id", "driver_name", "race_id", "position",

@@ -2,9 +2,9 @@
 
 Every layer is a database with its own location under one root folder, so
 managed tables live under that root and dropping a database removes its files.
-Every overwrite first writes its rows in full under the lakehouse root, so a plan
-may read what it replaces, a failed plan changes nothing, and an overwrite cut
-short is finished at the next start.
+The rows of an overwrite are complete before old ones go, so a plan may read what it
+replaces and a failed plan changes nothing.  Overwrites that were cut short are taken
+back from the record in :mod:`paddock.jobs.history`.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ import uuid
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paddock.session import checkpoint_root, new_run_dir, run_suffix
 
@@ -29,6 +30,7 @@ class Lakehouse:
         checkpoint_root(spark)
         self.root = root or new_run_dir(spark, "lakehouse")
         self.suffix = suffix or run_suffix()
+        self.run: tuple[str, str] | None = None  # the load under way, as (name, batch)
         self._staged: list[str] = []
 
     # -- names
@@ -83,7 +85,6 @@ class Lakehouse:
                     self.spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", previous)
                 if self._is_partitioned(layer, name):
                     self.spark.sql(f"ALTER TABLE {self.table(layer, name)} RECOVER PARTITIONS")
-        self.finish_swaps()
         return self
 
     def _is_partitioned(self, layer: str, name: str) -> bool:
@@ -102,21 +103,22 @@ class Lakehouse:
 
     # -- writes
     def replace(self, layer: str, name: str, df: DataFrame, partition_by: str | None = None,
-                reads_itself: bool = False) -> None:
+                reads_itself: bool = False, complete: bool = False) -> None:
         """Create or fully replace a table.
 
         A new table is created as a managed table; an existing one (managed, or
         re-attached after a restart) keeps its definition and has all its rows
         replaced, once the new ones are complete.  ``reads_itself`` says that the
-        plan reads files of the folder the table will lie in.
+        plan reads files of the folder the table will lie in, ``complete`` that the
+        rows are stored elsewhere already, grouped as they shall be written.
         """
         full = self.table(layer, name)
         if self.exists(layer, name):
-            self._swap(layer, name, df, partition_by, "static")
+            self._insert(layer, name, df if complete else self.stage(df), partition_by, "static")
             return
         if reads_itself:
             df = self.stage(df)
-        if partition_by:
+        if partition_by and not complete:
             df = clustered_for_write(df, partition_by)
         writer = df.write.mode("overwrite").format("parquet")
         if partition_by:
@@ -127,48 +129,20 @@ class Lakehouse:
             writer = writer.option("path", folder)
         writer.saveAsTable(full)
 
-    # -- swaps that survive a stop
-    def _fs(self, path: str):
-        p = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
-
-    def _swap(self, layer: str, name: str, df: DataFrame, partition_by: str | None, mode: str) -> None:
-        """Overwrite rows of a stored table (``mode`` static: all, dynamic: the partitions in ``df``).
-
-        The new rows are written in full and the swap is noted before any old file goes.  So rows that
-        cannot be computed leave the table as it was, and ``finish_swaps`` completes a swap cut short.
-        """
-        folder = os.path.join(self.root, "_swaps", uuid.uuid4().hex)
-        df.select(*self.spark.table(self.table(layer, name)).columns).write.parquet(f"{folder}/rows")
-        note = self.spark.range(1).selectExpr(f"'{layer}' layer", f"'{name}' name", f"'{partition_by or ''}' part", f"'{mode}' mode")
-        note.write.parquet(f"{folder}/note")
-        self._insert(folder, layer, name, partition_by, mode)
-        fs, rows = self._fs(f"{folder}/rows")
-        fs.delete(rows, True)
-
-    def _insert(self, folder: str, layer: str, name: str, partition_by: str | None, mode: str) -> None:
+    def _insert(self, layer: str, name: str, df: DataFrame, partition_by: str | None, mode: str) -> None:
+        """Overwrite rows of a stored table (``mode`` static: all, dynamic: the partitions in ``df``)."""
         full = self.table(layer, name)
-        rows = self.spark.read.schema(self.spark.table(full).schema).parquet(f"{folder}/rows")
+        rows = df.select(*self.spark.table(full).columns)
         previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
         try:
             (clustered_for_write(rows, partition_by) if partition_by else rows).write.insertInto(full, overwrite=True)
         finally:
             self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-        fs, done = self._fs(f"{folder}/done")
-        fs.create(done).close()
-
-    def finish_swaps(self) -> int:
-        """Complete the swaps that an earlier run noted but did not finish; returns their number."""
-        fs, swaps = self._fs(os.path.join(self.root, "_swaps"))
-        count = 0
-        for status in fs.listStatus(swaps) if fs.exists(swaps) else []:
-            folder = status.getPath().toString()
-            if self.path_exists(f"{folder}/note/_SUCCESS") and not self.path_exists(f"{folder}/done"):
-                note = self.spark.read.parquet(f"{folder}/note").first()
-                self._insert(folder, note.layer, note.name, note.part or None, note.mode)
-                count += 1
-        return count
+
+    def _fs(self, path: str):
+        p = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
     def path_exists(self, path: str) -> bool:
         fs, p = self._fs(path)
@@ -197,8 +171,8 @@ class Lakehouse:
                              drop_values: list | tuple = ()) -> None:
         """Replace only the partitions present in ``df`` (creating the table if missing).
 
-        The new partitions are complete before old ones go, so ``df`` may read
-        the partitions it replaces.  Partitions in
+        Spark moves the new partitions into place once all are written, so ``df`` may
+        read the partitions it replaces.  Partitions in
         ``drop_values`` (rewritten to no rows, which a dynamic overwrite would
         leave untouched) are dropped afterwards.  Columns follow the stored
         order, where the partition column comes last.
@@ -206,7 +180,7 @@ class Lakehouse:
         if not self.exists(layer, name):
             self.replace(layer, name, df, partition_by=partition_col)
             return
-        self._swap(layer, name, df, partition_col, "dynamic")
+        self._insert(layer, name, df, partition_col, "dynamic")
         if drop_values:
             self.drop_partitions(layer, name, partition_col, list(drop_values))
 
@@ -241,6 +215,12 @@ def clustered_for_write(df: DataFrame, partition_col: str) -> DataFrame:
     return df.hint("rebalance", partition_col)
 
 
+def in_values(column: str, values: list) -> Column:
+    """Whether a column has one of ``values``, which may include None."""
+    found = F.col(column).isin([v for v in values if v is not None])
+    return found | F.col(column).isNull() if None in values else found
+
+
 def _literal(value) -> str:
     if value is None:
         return "null"

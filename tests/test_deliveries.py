@@ -5,11 +5,12 @@ import json
 import pytest
 
 from paddock.jobs import batch as B
-from paddock.jobs import changes, runs
+from paddock.jobs import history as H
+from paddock.jobs import runs
 from paddock.plans import analysis
 from paddock.sources.catalog import Lakehouse
 from paddock.sources.feeds import FEED_NAMES, Feeds
-from paddock.sources.files import DeliveredFeeds
+from paddock.sources.files import DeliveredBatch, DeliveredFeeds, delivered_dates
 from paddock.streaming.feeds import stream_fact, stream_standings
 
 DAYS = ["2021-01-01", "2021-01-08"]
@@ -63,14 +64,13 @@ def test_files_give_the_same_tables_as_parquet(spark, delivered, tmp_path):
     for table in B.ALL_TABLES:
         assert B.multiset_difference(*(B.read_table(lake, table) for lake in lakes)) == (0, 0), table
     assert standings(lakes[0]) == [("Ann Test", 18.0, 0), ("Bo Test", 25.0, 1)]
-    assert B.recorded_batches(lakes[0]) == set(DAYS)
+    assert H.timeline(lakes[0]).processed() == set(DAYS)
 
     lake = lakes[0]
-    B.ingest_fact(lake, feeds, "results", DAYS[1])  # once more: the history stays as it is
-    winner = lambda version: [r.driver_id for r in changes.read_version(
-        lake, changes.HISTORY_TABLE, changes.RESULT_KEY, version).where("position = 1").collect()]
+    B.process_batch(lake, feeds, DAYS[1], counts=False)  # once more: the history stays as it is
+    winner = lambda version: [r.driver_id for r in H.read_as_of(lake, "results", version).where("position = 1").collect()]
     assert [winner(1), winner(2)] == [[1], [2]]
-    assert lake.read("processed", changes.HISTORY_TABLE).groupBy("_version", "_op").count().count() == 2
+    assert H.versions(lake, "results").groupBy("_version", "_op").count().count() == 2
 
     season = analysis.driver_points_2020(spark, "unused", year=2021, lake=lake)
     assert sorted(map(tuple, season.collect())) == [("Ann Test", 18.0, 1), ("Bo Test", 25.0, 1)]
@@ -104,3 +104,14 @@ def test_a_restarted_stream_takes_each_batch_once(spark, tmp_path):
         deliver(landing, day, ["lap_times"])
         stream_fact(spark, lake, str(landing), "lap_times", str(tmp_path / "checkpoint"))
     assert B.read_table(lake, "lap_times").count() == 2
+
+
+def test_text_in_files_arrives_as_it_was_sent(spark, tmp_path):
+    folder = tmp_path / DAYS[0] / "circuits"
+    folder.mkdir(parents=True)
+    text = ' say ""hi"", \\N\r\nnext line\\'
+    (folder / "part").write_text(f'circuitId,circuitRef,name,location,country,lat,lng,alt,url\n1,"{text}","",,\\N, a ,1.5,,u\n', newline="")
+    batch = DeliveredBatch(spark, str(tmp_path), DAYS[0])
+    row = batch.circuits.select("circuitRef", "name", "location", "country", "file_date").first()
+    assert tuple(row) == (text.replace('""', '"'), "", None, "\\N", DAYS[0])
+    assert delivered_dates(spark, str(tmp_path)) == [DAYS[0]] and batch.races.count() == 0

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from paddock.jobs import batch as B
+from paddock.jobs import history as H
 from paddock.jobs import runs
 from paddock.plans import processed as P
 from paddock.sources.catalog import Lakehouse
@@ -147,16 +148,13 @@ def test_expired_history_rejects_older_reads_and_keeps_newer_ones(spark, tiny_di
     from paddock.operators import history
 
     lake = changes.build_results_history(spark, tiny_dir)
-    before = {v: changes.read_version(lake, "results_history", changes.RESULT_KEY, v) for v in (2, 3)}
-    before = {v: lake.stage(df) for v, df in before.items()}
-    kept = history.expire(lake.read("processed", "results_history"), changes.RESULT_KEY, 2)
-    lake.replace("processed", "results_history", kept, reads_itself=True)
-    changes.record_cutoff(lake, "results_history", 2)
+    read = lambda version: H.read_as_of(lake, "results", version)
+    before = {v: lake.stage(read(v)) for v in (2, 3)}
+    H.expire(lake, "results", 2)
     for v in (2, 3):
-        after = changes.read_version(lake, "results_history", changes.RESULT_KEY, v)
-        assert B.multiset_difference(before[v], after) == (0, 0)
+        assert B.multiset_difference(before[v], read(v)) == (0, 0)
     with pytest.raises(history.ExpiredVersion):
-        changes.read_version(lake, "results_history", changes.RESULT_KEY, 1)
+        read(1)
 
 
 def test_untouched_partitions_keep_their_files(spark, sf001, monkeypatch):

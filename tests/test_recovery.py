@@ -26,23 +26,6 @@ def test_rows_that_cannot_be_computed_leave_the_table_as_it_was(spark, lake):
     assert rows(lake) == [(1, "a")]
 
 
-def test_a_swap_cut_short_is_finished_at_the_next_start(spark, lake, monkeypatch):
-    lake.replace("processed", "t", spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "v string, p int"), partition_by="p")
-    insert = Lakehouse._insert
-
-    def stopped(self, *args):
-        self.drop_partitions("processed", "t", "p", [1])  # the old partition is gone, the new one not yet there
-        raise KeyboardInterrupt
-
-    monkeypatch.setattr(Lakehouse, "_insert", stopped)
-    with pytest.raises(KeyboardInterrupt):
-        lake.overwrite_partitions("processed", "t", spark.createDataFrame([("a", 1), ("x", 1)], "v string, p int"), "p")
-    monkeypatch.setattr(Lakehouse, "_insert", insert)
-    assert rows(lake) == [("b", 2), ("c", 3)]
-    assert lake.finish_swaps() == 1 and lake.finish_swaps() == 0
-    assert rows(lake) == [("a", 1), ("b", 2), ("c", 3), ("x", 1)]
-
-
 def test_a_null_partition_can_be_dropped(spark, lake):
     lake.replace("processed", "t", spark.createDataFrame([("a", None), ("b", 2)], "v string, p int"), partition_by="p")
     lake.drop_partitions("processed", "t", "p", [None])
@@ -51,18 +34,18 @@ def test_a_null_partition_can_be_dropped(spark, lake):
 
 def test_standings_drop_a_season_that_lost_its_rows(spark, lake, monkeypatch):
     mart = "race_name string, driver_name string, file_date string, race_year int"
-    count = lambda df: df.groupBy("driver_name", "race_year").agg(F.count("*").alias("n")).select("driver_name", "n", "race_year")
+    count = lambda df: (df.groupBy("driver_name", "race_year").agg(F.count("*").alias("n")).select(
+        "driver_name", F.lit(None).cast("string").alias("driver_nationality"), F.lit(None).cast("string").alias("team"), "n", "race_year"))
     monkeypatch.setattr(B.M, "driver_standings_from_mart", count)
     monkeypatch.setattr(B.M, "constructor_standings_from_mart", count)
     lake.replace("presentation", "race_results", spark.createDataFrame([("r", "d", "1", 2020)], mart), partition_by="race_year")
     B.refresh_standings(lake, "1")
     moved = spark.createDataFrame([("r", "d", "2", 2021)], mart)
-    seen = []
     _, touched = B.upsert_partitioned(lake, "presentation", "race_results", moved, ["race_name", "driver_name"],
-                                      "race_year", null_safe=True, before_write=seen.append)
-    assert seen == [touched] == [[2020, 2021]]
+                                      "race_year", null_safe=True)
+    assert touched == [2020, 2021]
     B.refresh_standings(lake, "2", touched)
-    assert lake.read("presentation", "driver_standings").collect() == [("d", 1, 2021)]
+    assert lake.read("presentation", "driver_standings").collect() == [("d", None, None, 1, 2021)]
 
 
 def test_reads_at_an_instant_before_the_cutoff_are_refused(spark):
