@@ -19,7 +19,10 @@ Storage layout:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -214,12 +217,17 @@ def ingest_batch(lake: Lakehouse, feeds: Feeds, file_date: str, source: str = DE
 
     With ``counts`` each table's size (and the batch's quarantined rows) is reported.
     """
-    loads = []
-    for name in REFERENCE_FEEDS:
-        loads.append(ingest_reference(lake, feeds, name, file_date, source, now, counts))
-    for name in facts:
-        loads.append(ingest_fact(lake, feeds, name, file_date, source, now, counts))
-    return loads
+    if not lake.run:
+        with H.run(lake, file_date):
+            return ingest_batch(lake, feeds, file_date, source, now, counts, facts)
+    return together(*[partial(ingest_reference, lake, feeds, name, file_date, source, now, counts) for name in REFERENCE_FEEDS],
+                    *[partial(ingest_fact, lake, feeds, name, file_date, source, now, counts) for name in facts])
+
+
+def together(*steps: Callable) -> list:
+    """Run steps that write different tables at the same time; waits for all, then fails if one did."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        return [f.result() for f in [pool.submit(step) for step in steps]]
 
 
 # ---------------------------------------------------------------- presentation refresh
@@ -253,17 +261,25 @@ def refresh_standings(lake: Lakehouse, file_date: str, seasons: list | None = No
     if seasons is None:
         seasons = partition_values(mart.where(F.col("file_date") == F.lit(file_date)), "race_year")
     season_rows = mart.where(in_values("race_year", seasons))
-    for table, fn in (("driver_standings", M.driver_standings_from_mart),
-                      ("constructor_standings", M.constructor_standings_from_mart)):
+
+    def refresh(table: str, fn: Callable[[DataFrame], DataFrame]) -> None:
         if not lake.exists("presentation", table):
             lake.replace("presentation", table, H.record(lake, table, fn(season_rows)), partition_by="race_year")
-            continue
+            return
         old = lake.read("presentation", table).where(in_values("race_year", seasons))
         fresh = H.record(lake, table, fn(season_rows), old.select(*H.STORED[table].keys))
         left = set(partition_values(fresh, "race_year"))
         lake.overwrite_partitions("presentation", table, fresh, "race_year",
                                   drop_values=[s for s in seasons if s not in left])
 
+    steps = partial(refresh, "driver_standings", M.driver_standings_from_mart), \
+        partial(refresh, "constructor_standings", M.constructor_standings_from_mart)
+    if lake.run:
+        together(*steps)
+    else:  # outside a run each write sets the session's overwrite mode
+        for step in steps:
+            step()
+
 
 def refresh_calculated(lake: Lakehouse, file_date: str, now: Column | None = None) -> None:
     """Merge the batch's top-ten finishes on (driver, race) with audit dates; delete keys that left."""
@@ -306,9 +322,8 @@ def process_batch(lake: Lakehouse, feeds: Feeds, file_date: str, source: str = D
         raise ValueError("a batch date is needed")
     with H.run(lake, file_date, "processed"):
         loads = ingest_batch(lake, feeds, file_date, source, now, counts, facts)
-        seasons = refresh_race_results(lake, file_date, now)
-        refresh_standings(lake, file_date, seasons)
-        refresh_calculated(lake, file_date, now)
+        together(lambda: refresh_standings(lake, file_date, refresh_race_results(lake, file_date, now)),
+                 lambda: refresh_calculated(lake, file_date, now))
     if not counts:
         return []
     sizes = [(load.feed, load.rows) for load in loads]

@@ -104,12 +104,16 @@ def run(lake: Lakehouse, batch: str, event: str = "loaded"):
     name = _now_id()
     _log(lake, name, batch, "started")
     lake.run = (name, batch)
+    mode = lake.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    # Steps of a run may write at the same time, so none may change the session's setting.
+    lake.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         with lake.scratch():
             yield
         _log(lake, name, batch, event)
     finally:
         lake.run = None
+        lake.spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
 
 
 def recover(lake: Lakehouse) -> None:
@@ -208,9 +212,9 @@ def _runs_in(lake: Lakehouse, table: str) -> set[str]:
     return {r[0].split("=", 1)[1] for r in parts}
 
 
-def newest(changes: DataFrame, keys: tuple[str, ...], order: tuple[str, ...] = (RUN,)) -> DataFrame:
+def newest(changes: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """The rows of each key's newest change; null is a key like any other."""
-    window = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
+    window = Window.partitionBy(*keys).orderBy(F.desc(RUN))
     rows = changes.withColumn("_rank", F.rank().over(window)).where((F.col("_rank") == 1) & (F.col(OP) != GONE))
     return rows.drop("_rank", RUN, BATCH, OP)
 
@@ -239,11 +243,14 @@ def _rebuild(lake: Lakehouse, line: Timeline, kept: set[str]) -> None:
         if not lake.exists(stored.layer, _changes(table)):
             continue
         present = _runs_in(lake, table)
-        later = present - kept - line.void
-        if not later or not lake.exists(stored.layer, table):
+        later, there = present - kept - line.void, lake.exists(stored.layer, table)
+        if not later or not there and not present & kept:
             continue
         before, undone = recorded(lake, table, kept), recorded(lake, table, later)
-        columns = lake.read(stored.layer, table).columns
+        columns = [c for c in before.columns if c not in (RUN, BATCH, OP)]
+        if not there:  # it was cut down to nothing
+            lake.replace(stored.layer, table, newest(before, stored.keys).select(*columns), partition_by=stored.partition)
+            continue
         if not stored.keys:
             last_one = max(present & kept, default="")
             rows = before.where((F.col(RUN) == last_one) & (F.col(OP) != GONE)).select(*columns)

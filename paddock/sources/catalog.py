@@ -114,7 +114,8 @@ class Lakehouse:
         """
         full = self.table(layer, name)
         if self.exists(layer, name):
-            self._insert(layer, name, df if complete else self.stage(df), partition_by, "static")
+            mode = "static" if self._is_partitioned(layer, name) else "dynamic"  # without partitions they do the same
+            self._insert(layer, name, df if complete else self.stage(df), partition_by, mode)
             return
         if reads_itself:
             df = self.stage(df)
