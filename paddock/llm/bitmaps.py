@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 BITS = 27
-PARTS = 64
+PARTS = 4096  # of a few KB each, so that no batch of them is large
 _ROWS = "part int, once binary, twice binary"
 
 
@@ -50,18 +50,24 @@ def gather(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray
                 some, counts = np.unique(some, return_counts=True)
                 twice.add(some[(counts > 1) | once.holds(some)])
                 once.add(some)
-        yield _rows(dict(enumerate(zip(np.split(once.data, PARTS), np.split(twice.data, PARTS)))))
+        halves = zip(once.data.reshape(PARTS, -1), twice.data.reshape(PARTS, -1))
+        yield _rows({part: bits for part, bits in enumerate(halves) if bits[0].any()})
 
     def merged(batches):
         parts: dict[int, tuple] = {}
         for batch in batches:
-            for part, *bits in zip(*(c.to_pylist() for c in batch.columns)):
-                once, twice = (np.frombuffer(b, np.uint8) for b in bits)
+            for part, *bits in zip(*batch.columns):
+                part, (once, twice) = part.as_py(), (np.frombuffer(b.as_buffer(), np.uint8) for b in bits)
                 if before := parts.get(part):
                     once, twice = before[0] | once, before[1] | twice | (before[0] & once)
+                else:  # copied, so that no batch is kept for the sake of a part
+                    once, twice = once.copy(), twice.copy()
                 parts[part] = once, twice
         yield _rows(parts)
 
     rows = df.mapInArrow(found, _ROWS).repartition("part").mapInArrow(merged, _ROWS)
     parts = rows.select("part", "once" if least == 1 else "twice").collect()
-    return Bitmap(np.concatenate([np.frombuffer(bits, np.uint8) for _, bits in sorted(parts)])) if parts else Bitmap()
+    out = Bitmap()
+    for part, bits in parts:
+        out.data.reshape(PARTS, -1)[part] = np.frombuffer(bits, np.uint8)
+    return out

@@ -6,8 +6,9 @@ Documents with equal sets form one class, and only classes are compared.
   similar set. Light sets that list the same subset are similar if the smallest of them allows it, so
   each is linked to that one, and no pairs are listed.
 * Large sets are heavy. Each is entered in the inverted lists of a few of its shingles, the rarest ones,
-  as many as ensure that similar sets meet in a list. Each list is first scanned against one hub, its
-  most typical set. Only sets that this leaves in different components are then compared in pairs.
+  as many as ensure that similar sets meet in a list. Each list has a hub, its most typical set. Every set
+  is compared with one hub first, then with those that it is not connected with. Only sets that this leaves
+  in different components are compared in pairs.
 
 The boundary is the size up to which listing subsets costs less than scanning lists. A sketch of fixed
 size, counted over all documents, tells rare shingles from common ones. It only orders them: whatever
@@ -33,7 +34,6 @@ from paddock.llm.store import written
 SKETCH_BITS = 20
 SKETCH_PARTS = 64
 BROADCAST_ROWS = 1_000_000  # of two numbers each
-MOST_SUBSETS = 5_000  # a set that would list more is heavy
 
 
 def _small(df: DataFrame) -> DataFrame:
@@ -91,19 +91,16 @@ def shingle_sketch(docs: DataFrame, text: str, n: int) -> np.ndarray:
     return sketch
 
 
-def largest_light(sketch: np.ndarray, percent: int) -> int:
-    """The size up to which listing subsets costs less than scanning lists.
+def largest_light(percent: int) -> int:
+    """The size up to which a set lists fewer subsets than it would have shingles compared as a heavy one.
 
-    A scanned list costs the comparison of the sets in it. Their number is estimated from the sketch's
-    second moment, less what chance collisions in its buckets add.
+    A heavy set is compared with one hub in each of its lists. So the boundary depends on the sizes alone, and
+    the subsets of a set stay as many however large the table is.
     """
-    total = max(int(sketch.sum()), 1)
-    listed = max(1.0, float((sketch.astype(float)**2).sum() - total**2 / len(sketch)) / total)
     size = 1
     while True:
         spare = size + 1 - needed(size + 1, percent)
-        subsets = sum(comb(size + 1, k) for k in range(spare + 1))
-        if subsets > min(MOST_SUBSETS, (spare + 1) * (size + 1) * listed):
+        if sum(comb(size + 1, k) for k in range(spare + 1)) > (spare + 1) * (size + 1):
             return size
         size += 1
 
@@ -111,7 +108,7 @@ def largest_light(sketch: np.ndarray, percent: int) -> int:
 def signed_sets(docs: DataFrame, key: str, text: str, n: int, percent: int) -> DataFrame:
     """For every document: its set's size and class, the lists it enters and the subsets it lists."""
     sketch = shingle_sketch(docs, text, n)
-    light = largest_light(sketch, percent)
+    light = largest_light(percent)
     # Shingles in order of rarity: by how far their bucket exceeds an average one, then by hash.
     rarity = np.log2(1 + sketch / (sketch.mean() + 1)).astype(np.uint8)
     shared = docs.sparkSession.sparkContext.broadcast(rarity)
@@ -176,15 +173,14 @@ def similar(pairs: DataFrame, docs: DataFrame, classes: DataFrame, key: str, tex
     def sets_of(batches):
         for batch in batches:
             for piece in W.slices(batch, text):
-                # Half of each hash is enough to tell the shingles of two texts apart.
-                sets = [(s >> np.uint64(32)).astype(np.uint32).tobytes() for s in shingle_sets(piece.column(text), n)]
+                sets = [s.tobytes() for s in shingle_sets(piece.column(text), n)]
                 yield pa.RecordBatch.from_arrays([piece.column(0), pa.array(sets, pa.binary())], ["class", "set"])
 
     def compared(batches):
         for batch in batches:
             keep = []
             for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = np.frombuffer(x.as_buffer(), np.uint32), np.frombuffer(y.as_buffer(), np.uint32)
+                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
                 both = np.concatenate([x, y])
                 both.sort(kind="stable")
                 common = int((both[1:] == both[:-1]).sum())
@@ -197,6 +193,11 @@ def similar(pairs: DataFrame, docs: DataFrame, classes: DataFrame, key: str, tex
     return rows.mapInArrow(compared, "a long, b long")
 
 
+def _pairs(scanned: DataFrame) -> DataFrame:
+    """(a, b) for classes and their hubs, the greater first."""
+    return scanned.select(F.greatest("class", "hub.class").alias("a"), F.least("class", "hub.class").alias("b"))
+
+
 def link_similar(docs: DataFrame, key: str, text: str, n: int = 5, percent: int = 80) -> DataFrame:
     """(``key``, n_shingles, component_id) of every row of ``docs``.
 
@@ -227,12 +228,17 @@ def link_similar(docs: DataFrame, key: str, text: str, n: int = 5, percent: int
     entered = written(entered.join(lists.select("shingle"), "shingle"), "shared-shingles")
 
     near = lambda x, y: (F.least(x, y) * 100 >= F.greatest(x, y) * percent)
-    hubs = entered.groupBy("shingle").agg(F.max(F.struct("typical", "class", "n_shingles")).alias("hub"))
-    scanned = (entered.join(hubs, "shingle").where(near(F.col("n_shingles"), F.col("hub.n_shingles")))
-               .select(F.greatest("class", "hub.class").alias("a"), F.least("class", "hub.class").alias("b"))
-               .where("a != b").distinct())
-    scanned = written(scanned, "scanned-pairs")
-    links = written(light_links(classes, percent).union(similar(scanned, docs, classes, key, text, n, percent)), "links")
+    # First each set is compared with one hub. That connects most of a large group, so few sets need other hubs.
+    hubs = written(entered.groupBy("shingle").agg(F.max(F.struct("typical", "class", "n_shingles")).alias("hub")), "list-hubs")
+    scanned = entered.join(hubs, "shingle").where((F.col("class") != F.col("hub.class")) & near(F.col("n_shingles"), F.col("hub.n_shingles")))
+    first = written(_pairs(scanned.groupBy("class").agg(F.max("hub").alias("hub"))), "first-pairs")
+    links = written(light_links(classes, percent).union(similar(first, docs, classes, key, text, n, percent)), "links")
+    joined = components(links)
+    of = lambda node: joined.select(F.col("node").alias(node), F.col("component").alias(f"{node}_component"))
+    placed = scanned.select("class", F.col("hub.class").alias("other"), "hub").join(of("class"), "class", "left").join(of("other"), "other", "left")
+    apart = placed.where(F.coalesce("class_component", "class") != F.coalesce("other_component", "other"))
+    second = written(_pairs(apart).distinct().join(first, ["a", "b"], "left_anti"), "second-pairs")
+    links = written(links.union(similar(second, docs, classes, key, text, n, percent)), "links")
 
     # What is left: sets that met in a list, were not compared, and are not connected yet.
     joined = components(links)
@@ -246,7 +252,7 @@ def link_similar(docs: DataFrame, key: str, text: str, n: int = 5, percent: int
                     & ((F.col("x.light") == 0) | (F.col("y.light") == 0))
                     & near(F.col("x.n_shingles"), F.col("y.n_shingles")))
              .select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct()
-             .join(scanned, ["a", "b"], "left_anti"))
+             .join(first.union(second), ["a", "b"], "left_anti"))
     more = similar(written(apart, "open-pairs"), docs, classes, key, text, n, percent)
     joined = components(written(links.union(more), "links"))
 
