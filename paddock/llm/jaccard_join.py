@@ -23,7 +23,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm import words as W
@@ -60,6 +60,11 @@ def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
             yield np.zeros(0, np.uint64)
 
 
+def _class(s: np.ndarray) -> int:
+    """A hash of a whole set."""
+    return int((W.mix(s) * (s | np.uint64(1))).sum(dtype=np.uint64).view(np.int64))
+
+
 def shingle_sketch(docs: DataFrame, text: str, n: int) -> np.ndarray:
     """How many sets hold a shingle of each hash bucket, over all documents. Its size is fixed."""
     shift, step = np.uint64(64 - SKETCH_BITS), (1 << SKETCH_BITS) // SKETCH_PARTS
@@ -134,8 +139,7 @@ def signed_sets(docs: DataFrame, key: str, text: str, n: int, percent: int) -> D
             for piece in W.slices(batch, text):
                 sets = list(shingle_sets(piece.column(text), n))
                 marks = [sign(s, shared.value) if len(s) else (0.0, none, none, none) for s in sets]
-                same = [int((W.mix(s) * (s | np.uint64(1))).sum(dtype=np.uint64).view(np.int64)) if len(s) else None
-                        for s in sets]
+                same = [_class(s) if len(s) else None for s in sets]
                 columns = [pa.array([len(s) for s in sets], pa.int64()), pa.array(same, pa.int64()),
                            pa.array([m[0] for m in marks], pa.float64())]
                 for k in (1, 2, 3):
@@ -165,16 +169,27 @@ def light_links(classes: DataFrame, percent: int) -> DataFrame:
 
 def similar(pairs: DataFrame, docs: DataFrame, classes: DataFrame, key: str, text: str, n: int,
             percent: int) -> DataFrame:
-    """Those of the class ``pairs`` (a, b) whose sets are similar, by comparing the whole sets."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    holders = written(classes.select("id", "class").join(wanted, "class").select(F.col("id").alias("holder"), "class"), "compared")
-    texts = docs.select(key, text).join(_small(holders), F.col(key) == F.col("holder")).select("class", text)
+    """Those of the class ``pairs`` (a, b) whose sets are similar, by comparing the whole sets.
 
-    def sets_of(batches):
-        for batch in batches:
-            for piece in W.slices(batch, text):
-                sets = [s.tobytes() for s in shingle_sets(piece.column(text), n)]
-                yield pa.RecordBatch.from_arrays([piece.column(0), pa.array(sets, pa.binary())], ["class", "set"])
+    The set of ``a`` is made where its text is read, and sent to that of ``b``; so ``b`` is best a class of many pairs.
+    """
+    ids = classes.select(F.col("id").alias("holder"), "class")
+    first = pairs.join(ids, pairs["a"] == ids["class"]).select("holder", "a", "b")
+    second = pairs.select("b").distinct().join(ids, F.col("b") == ids["class"]).select("holder", "b", "b")
+
+    def sets_of(wanted: DataFrame, label: str, names: list[str]) -> DataFrame:
+        def found(batches):
+            for batch in batches:
+                for piece in W.slices(batch, text):
+                    sets = list(shingle_sets(piece.column(text), n))
+                    # A key can be repeated with another text, which is not meant.
+                    own = np.array([len(s) > 0 and _class(s) == c for s, c in zip(sets, piece.column(0).to_pylist())], bool)
+                    yield pa.RecordBatch.from_arrays([piece.column(0), piece.column(1), pa.array([s.tobytes() for s in sets], pa.binary())],
+                                                     names).filter(pa.array(own))
+
+        wanted = written(wanted.toDF("holder", "left_class", "right_class"), label)
+        texts = docs.select(key, text).join(_small(wanted), F.col(key) == F.col("holder"))
+        return texts.select("left_class", "right_class", text).mapInArrow(found, f"{names[0]} long, {names[1]} long, {names[2]} binary")
 
     def compared(batches):
         for batch in batches:
@@ -187,15 +202,18 @@ def similar(pairs: DataFrame, docs: DataFrame, classes: DataFrame, key: str, tex
                 keep.append(common * 100 >= (len(both) - common) * percent)
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    sets = written(texts.mapInArrow(sets_of, "class long, set binary").dropDuplicates(["class"]), "compared-sets")
-    rows = (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-            .select("a", "b", "set_a", "set_b"))
+    others = sets_of(second, "compared-hubs", ["b", "same", "set_b"]).dropDuplicates(["b"]).select("b", "set_b")
+    rows = sets_of(first, "compared", ["a", "b", "set_a"]).join(others, "b").select("a", "b", "set_a", "set_b")
     return rows.mapInArrow(compared, "a long, b long")
 
 
 def _pairs(scanned: DataFrame) -> DataFrame:
-    """(a, b) for classes and their hubs, the greater first."""
-    return scanned.select(F.greatest("class", "hub.class").alias("a"), F.least("class", "hub.class").alias("b"))
+    """(a, b) for classes and their hubs."""
+    return scanned.select(F.col("class").alias("a"), F.col("hub.class").alias("b"))
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.union(pairs.select("b", "a"))
 
 
 def link_similar(docs: DataFrame, key: str, text: str, n: int = 5, percent: int = 80) -> DataFrame:
@@ -216,43 +234,53 @@ def link_similar(docs: DataFrame, key: str, text: str, n: int = 5, percent: int
     def shared(batches):
         for batch in batches:
             lists = batch.column(4)
-            row = np.repeat(np.arange(len(batch)), np.diff(lists.offsets.to_numpy()))
+            start, size = lists.offsets.to_numpy()[:-1], np.diff(lists.offsets.to_numpy())
+            row = np.repeat(np.arange(len(batch)), size)
+            place = np.arange(len(row)) - np.repeat(start - lists.offsets[0].as_py(), size)
             keep = np.flatnonzero(repeated.value.holds(lists.flatten().to_numpy().view(np.uint64)))
+            rest = batch.column(1).to_numpy()[row[keep]] - place[keep]
             yield pa.RecordBatch.from_arrays([*batch.select(range(4)).take(pa.array(row[keep])).columns,
-                                              lists.flatten().take(pa.array(keep))], names)
+                                              pa.array(rest), lists.flatten().take(pa.array(keep))], names)
+
+    # Sets of x and y shingles are similar if they share (x + y) * percent / (100 + percent) or more. All of these
+    # are in the rest of both sets from the first common shingle on, which limits how late that can come.
+    def may_match(x: str, y: str) -> Column:
+        return (F.least(f"{x}rest", f"{y}rest") * (100 + percent)
+                >= (F.col(f"{x}n_shingles") + F.col(f"{y}n_shingles")) * percent)
 
-    names = ["class", "n_shingles", "typical", "light", "shingle"]
+    early = may_match("", "")  # it may match a set that is no smaller
+    names = ["class", "n_shingles", "typical", "light", "rest", "shingle"]
     entered = written(classes.select("class", "n_shingles", "typical", F.size("subsets").alias("light"), "lists").mapInArrow(
-        shared, "class long, n_shingles long, typical double, light int, shingle long"), "shared-shingles")
-    lists = entered.groupBy("shingle").count().where("count > 1")
+        shared, "class long, n_shingles long, typical double, light int, rest long, shingle long"), "shared-shingles")
+    lists = entered.groupBy("shingle").agg(F.count("*").alias("n"), F.max(early).alias("early")).where("n > 1 AND early")
     entered = written(entered.join(lists.select("shingle"), "shingle"), "shared-shingles")
 
-    near = lambda x, y: (F.least(x, y) * 100 >= F.greatest(x, y) * percent)
     # First each set is compared with one hub. That connects most of a large group, so few sets need other hubs.
-    hubs = written(entered.groupBy("shingle").agg(F.max(F.struct("typical", "class", "n_shingles")).alias("hub")), "list-hubs")
-    scanned = entered.join(hubs, "shingle").where((F.col("class") != F.col("hub.class")) & near(F.col("n_shingles"), F.col("hub.n_shingles")))
-    first = written(_pairs(scanned.groupBy("class").agg(F.max("hub").alias("hub"))), "first-pairs")
+    hubs = written(entered.groupBy("shingle").agg(F.max(F.struct("typical", "class", "n_shingles", "rest")).alias("hub")), "list-hubs")
+    scanned = entered.join(hubs, "shingle").where((F.col("class") != F.col("hub.class")) & may_match("", "hub."))
+    best = F.max(F.struct("hub.typical", "hub.class")).alias("hub")
+    first = written(_pairs(scanned.groupBy("class").agg(best)), "first-pairs")
     links = written(light_links(classes, percent).union(similar(first, docs, classes, key, text, n, percent)), "links")
     joined = components(links)
     of = lambda node: joined.select(F.col("node").alias(node), F.col("component").alias(f"{node}_component"))
     placed = scanned.select("class", F.col("hub.class").alias("other"), "hub").join(of("class"), "class", "left").join(of("other"), "other", "left")
     apart = placed.where(F.coalesce("class_component", "class") != F.coalesce("other_component", "other"))
-    second = written(_pairs(apart).distinct().join(first, ["a", "b"], "left_anti"), "second-pairs")
+    second = written(_pairs(apart).distinct().join(_both_ways(first), ["a", "b"], "left_anti"), "second-pairs")
     links = written(links.union(similar(second, docs, classes, key, text, n, percent)), "links")
 
     # What is left: sets that met in a list, were not compared, and are not connected yet.
     joined = components(links)
     placed = entered.join(joined, entered["class"] == joined["node"], "left").select(
-        "shingle", "class", "n_shingles", "light", F.coalesce("component", "class").alias("component"))
+        "shingle", "class", "n_shingles", "light", "rest", F.coalesce("component", "class").alias("component"))
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
     mixed = written(placed.join(mixed.select("shingle"), "shingle"), "mixed-lists")
-    x, y = mixed.alias("x"), mixed.alias("y")
-    apart = (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.class") > F.col("y.class"))
+    x, y = mixed.where(early).alias("x"), mixed.alias("y")
+    size = lambda side: F.struct(f"{side}.n_shingles", f"{side}.class")
+    apart = (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (size("x") < size("y"))
                     & (F.col("x.component") != F.col("y.component"))
-                    & ((F.col("x.light") == 0) | (F.col("y.light") == 0))
-                    & near(F.col("x.n_shingles"), F.col("y.n_shingles")))
+                    & ((F.col("x.light") == 0) | (F.col("y.light") == 0)) & may_match("x.", "y."))
              .select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct()
-             .join(first.union(second), ["a", "b"], "left_anti"))
+             .join(_both_ways(first.union(second)), ["a", "b"], "left_anti"))
     more = similar(written(apart, "open-pairs"), docs, classes, key, text, n, percent)
     joined = components(written(links.union(more), "links"))
 
