@@ -3,7 +3,7 @@
 The segmentations of a text are the paths through a lattice of vocabulary pieces. A path is as likely as
 the product of its pieces' weights. Sampling ``k`` of them without replacement is finding the ``k`` paths
 of greatest log-probability plus Gumbel noise. The search is best first: a heap holds sets of paths, each
-"as a known path up to one piece, then another piece than those taken there", with the greatest perturbed
+"as a known path up to one of some places, then another piece than there", with the greatest perturbed
 value in the set, drawn under the limit that its parent set gives. The best set is opened, its best path
 completed, and what remains of it goes back on the heap. The next value on the heap afterwards gives
 each sample's probability of being included.
@@ -17,7 +17,10 @@ from __future__ import annotations
 
 import os
 import re
-from heapq import heappop, heappush, nlargest
+from heapq import heappop, heappush
+from itertools import chain
+from math import exp, expm1, log, log1p
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +29,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm import words as W
+from paddock.llm.store import free_name
 from paddock.llm.token_counts import SPACE, Pieces
 
 # Lattice edges that a worker remembers before it starts afresh; bounds its memory.
 REMEMBERED = 10_000_000
+# Where less than this leaves a path, its log-probability is too close to 0 to tell how much.
+SURE = 1e-3
 
 
 class Vocabulary:
@@ -134,6 +140,8 @@ class Lattice(dict):
         rest[later] += part[likely[later]] - part[later]
         with np.errstate(divide="ignore"):
             log_rest = np.log(rest).astype(np.float32)
+        sure = ~later & (rest < 0.5)
+        share[sure] = np.log1p(-rest[sure])
         nodes = len(self.first) - 1
         self.update(zip(words, (nodes + end - size).tolist()))
         self.to = np.concatenate([self.to, np.where(ended[target], -1, target + nodes).astype(np.int32)])
@@ -143,14 +151,21 @@ class Lattice(dict):
         self.log_rest = np.concatenate([self.log_rest, log_rest])
         self.piece = np.concatenate([self.piece, piece.astype(np.int32)])
 
+    def __missing__(self, word: str) -> int:
+        return -1
+
     def starts(self, texts: list[str | None]) -> list[np.ndarray]:
         """The first nodes of the words of each text."""
-        cut = [self.cut(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         if len(self.piece) > REMEMBERED:
             self.clear()
             self.__init__(self.vocabulary)
-        self.learn(list(set().union(*cut).difference(self)))
-        return [np.fromiter(map(self.__getitem__, w), np.int64, len(w)) for w in cut]
+        cut = [self.cut(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        words = list(chain.from_iterable(cut))
+        nodes = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        new = np.flatnonzero(nodes < 0).tolist()
+        self.learn(list({words[i] for i in new}))
+        nodes[new] = [self[words[i]] for i in new]
+        return np.split(nodes, np.cumsum([len(w) for w in cut])[:-1])
 
     def pieces(self, edges: np.ndarray) -> np.ndarray:
         """The piece ids of a path, with the bytes of characters outside the vocabulary."""
@@ -171,9 +186,9 @@ def _uniform(x: np.ndarray) -> np.ndarray:
     return ((W.mix(x) >> np.uint64(11)).astype(float) + 0.5) / (1 << 53)
 
 
-def _below(mass: np.ndarray, limit: np.ndarray, u: np.ndarray) -> np.ndarray:
-    """The greatest perturbed value of sets with these log masses, given that it is under ``limit``."""
-    return mass - np.log(np.exp(np.minimum(mass - limit, 700)) - np.log(u))
+def _below(mass: float, limit: float, u: float) -> float:
+    """The greatest perturbed value of a set with this log mass, given that it is under ``limit``."""
+    return mass - log(exp(min(mass - limit, 700)) - log(u))
 
 
 def _walk(lattice: Lattice, node: np.ndarray, noise: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -200,47 +215,73 @@ def _walk(lattice: Lattice, node: np.ndarray, noise: np.ndarray) -> tuple[np.nda
 
 
 class _Text:
-    """The search state of one text: its samples so far, at most ``most``, and the heap of sets still to open."""
+    """The search state of one text: its samples so far, at most ``most``, and the heap of sets still to open.
+
+    A set holds the paths that leave a sample at a position from ``low`` to before ``high``. One value is drawn
+    for all of it; the position is picked only when the set is opened.
+    """
 
     def __init__(self, seed: np.uint64, starts: np.ndarray, most: int):
         self.seed, self.starts, self.most = seed, starts, most
-        self.samples: list[tuple] = []  # (edges, word of each edge, log-probability before each edge, value)
-        self.heap: list[tuple] = []  # (-value, sample, edge position, edges taken there, log mass left)
+        self.bits = Random(int(seed)).getrandbits
+        self.samples: list[tuple] = []  # (edges, word of each edge, negative log-probability before each edge and in all)
+        self.heap: list[tuple] = []  # (-value, sample, low, high, edges known to be taken at low)
+
+    def uniform(self) -> float:
+        return (self.bits(52) + 0.5) / (1 << 52)
 
     def add(self, lattice: Lattice, edges, word, fresh: int, value: float) -> None:
-        """Keep a sample; put the sets that branch off from position ``fresh`` on the heap."""
-        share = lattice.log_share[edges].astype(float)
-        upto = np.cumsum(share) - share
-        number = len(self.samples)
-        self.samples.append((edges, word, upto, value, float(share.sum())))
-        rest = lattice.log_rest[edges[fresh:]]
-        other = np.flatnonzero(rest > -np.inf)
-        mass = upto[other + fresh] + rest[other]
-        place = ((other + fresh).astype(np.uint64) + np.uint64((number + 1) << 40)) * np.uint64(0x9E3779B97F4A7C15) + self.seed
-        values = _below(mass, np.float64(value), _uniform(place))
-        if len(values) > self.most:  # no more sets than samples can be opened
-            best = np.argpartition(-values, self.most)[:self.most]
+        """Keep a sample; put the paths that leave it from position ``fresh`` on the heap."""
+        spent = np.zeros(len(edges) + 1)
+        np.cumsum(-lattice.log_share[edges], out=spent[1:], dtype=float)
+        self.samples.append((edges, word, spent))
+        self._push(lattice, len(self.samples) - 1, fresh, len(edges), value)
+
+    def _parts(self, lattice: Lattice, sample: int, low: int, high: int) -> np.ndarray:
+        """What leaves the sample at each position, as shares of the paths that reach ``low``."""
+        edges, _, spent = self.samples[sample]
+        return np.exp(spent[low] - spent[low:high] + lattice.log_rest[edges[low:high]])
+
+    def _push(self, lattice: Lattice, sample: int, low: int, high: int, limit: float) -> None:
+        spent = self.samples[sample][2]
+        kept = float(spent[low] - spent[high])  # close to 0, what leaves is added up, as it would be rounded away
+        left = -expm1(kept) if kept < -SURE else float(self._parts(lattice, sample, low, high).sum())
+        if left > 0:
+            value = _below(log(left) - float(spent[low]), limit, self.uniform())
+            heappush(self.heap, (-value, sample, low, high, ()))
+
+    def _place(self, lattice: Lattice, sample: int, low: int, high: int) -> int:
+        """A position from ``low`` to before ``high``, by what leaves the sample there."""
+        edges, _, spent = self.samples[sample]
+        kept = float(spent[low] - spent[high])
+        if kept < -SURE:
+            place = int(np.searchsorted(spent, spent[low] - log1p(self.uniform() * expm1(kept)), "right")) - 1
         else:
-            best = range(len(values))
-        for i in best:
-            position = int(other[i]) + fresh
-            heappush(self.heap, (-float(values[i]), number, position, (int(edges[position]),)))
+            parts = self._parts(lattice, sample, low, high).cumsum()
+            place = low + int(np.searchsorted(parts, self.uniform() * parts[-1], "right"))
+        place = min(place, high - 1)
+        while lattice.log_rest[edges[place]] == -np.inf:  # only by rounding
+            place -= 1
+        return place
 
     def branch(self, lattice: Lattice) -> tuple:
         """Open the best set: take another edge where it branches, and return what is to be walked from there."""
-        value, parent, position, taken = heappop(self.heap)
-        edges, word, upto, *_ = self.samples[parent]
+        value, parent, low, high, taken = heappop(self.heap)
+        edges, _, spent = self.samples[parent]
+        position = low
+        if not taken:
+            position = self._place(lattice, parent, low, high)
+            taken = (int(edges[position]),)
+            self._push(lattice, parent, low, position, -value)
+            self._push(lattice, parent, position + 1, high, -value)
         node = int(np.searchsorted(lattice.first, taken[0], "right")) - 1
         options = np.array([e for e in range(lattice.first[node], lattice.first[node + 1]) if e not in taken])
         share = np.exp(lattice.log_share[options].astype(float))
-        u = _uniform(np.array([self.seed ^ np.uint64(len(self.samples) << 20)], np.uint64))[0]
-        pick = min(np.searchsorted(np.cumsum(share), u * share.sum()), len(options) - 1)
+        pick = min(int(np.searchsorted(np.cumsum(share), self.uniform() * share.sum())), len(options) - 1)
         edge = int(options[pick])
         if len(options) > 1:
-            mass = upto[position] + np.log(np.delete(share, pick).sum())
-            u = _uniform(np.array([self.seed ^ np.uint64((len(self.samples) << 20) + 1)], np.uint64))[0]
-            left = float(_below(mass, np.float64(-value), u))
-            heappush(self.heap, (-left, parent, position, (*taken, edge)))
+            mass = float(np.log(np.delete(share, pick).sum()) - spent[position])
+            heappush(self.heap, (-_below(mass, -value, self.uniform()), parent, position, position + 1, (*taken, edge)))
         return -value, parent, position, edge
 
 
@@ -298,7 +339,8 @@ def sample_segmentations(df: DataFrame, key: str, text: str, model_file: str, k:
                 rows, number, probability, inclusion, parts = [], [], [], [], []
                 for row, one in enumerate(found):
                     limit = -one.heap[0][0] if one.heap else -np.inf
-                    for n, (edges, _, _, _, total) in enumerate(one.samples, 1):
+                    for n, (edges, _, spent) in enumerate(one.samples, 1):
+                        total = -float(spent[-1])
                         rows.append(row)
                         number.append(n)
                         probability.append(total)
@@ -321,18 +363,23 @@ def sample_segmentations(df: DataFrame, key: str, text: str, model_file: str, k:
 
 
 def decode(df: DataFrame, pieces: str, model_file: str, name: str = "text") -> DataFrame:
-    """``df`` with the text of each array of piece ids in the column ``name``; null stays null."""
+    """``df`` with the text of each array of piece ids in a new column; null stays null.
+
+    The column is called ``name``, with underscores before it if ``df`` has that already. Begin and end marks and ids
+    outside the vocabulary give nothing, the unknown piece gives a double question mark.
+    """
     vocabulary = Vocabulary(model_file)
-    table = {i: p.encode() for p, i in vocabulary.ids.items()} | {i: bytes([b]) for b, i in enumerate(vocabulary.bytes.tolist())}
+    unknown = sentencepiece.SentencePieceProcessor(model_file=model_file).unk_id()
+    table = {unknown: "⁇".encode()} | {i: p.encode() for p, i in vocabulary.ids.items()} | {i: bytes([b]) for b, i in enumerate(vocabulary.bytes.tolist())}
     spelled = df.sparkSession.sparkContext.broadcast(table)
 
     @F.udf("string")
     def joined(ids: list[int] | None) -> str | None:
         if ids is None:
             return None
-        return b"".join(map(spelled.value.__getitem__, ids)).decode(errors="replace").replace(SPACE, " ")[1:]
+        return b"".join(spelled.value.get(i, b"") for i in ids).decode(errors="replace").replace(SPACE, " ")[1:]
 
-    return df.withColumn(name, joined(pieces))
+    return df.withColumn(free_name(df, name), joined(pieces))
 
 
 def document_segmentations(spark: SparkSession, sf_dir: str, model: str = "piece_bpe_32k.model") -> DataFrame:

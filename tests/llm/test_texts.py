@@ -5,6 +5,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -143,6 +144,35 @@ def test_short_texts_get_all_their_segmentations(spark):
     assert all(r.least == 0 for r in found)
 
 
+def test_marks_and_unknown_ids_are_decoded_into_a_column_of_its_own(spark):
+    model = sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    ids = [model.bos_id(), *model.encode("a b"), model.unk_id(), model.eos_id(), 10 ** 6]
+    df = spark.createDataFrame([(ids, "kept"), ([], "kept"), (None, "kept")], "ids array<int>, text string")
+    rows = segmentation.decode(df, "ids", MODEL).collect()
+    assert [(r.text, r._text) for r in rows] == [("kept", "a b⁇"), ("kept", ""), ("kept", None)]
+
+
+def test_samples_are_as_likely_as_all_segmentations_listed(spark):
+    vocabulary, text, rows = segmentation.Vocabulary(MODEL, 0.3), "▁an", 4000
+
+    def ways(text):
+        if not text:
+            return {(): 1.0}
+        first = [text[:n] for n in range(1, len(text) + 1) if text[:n] in vocabulary.ids]
+        return {(vocabulary.ids[p], *rest): np.exp(vocabulary.log_weight[vocabulary.ids[p]]) * weight
+                for p in first for rest, weight in ways(text[len(p):]).items()}
+
+    weight = ways(text)
+    share = {pieces: w / sum(weight.values()) for pieces, w in weight.items()}
+    got = segmentation.sample_segmentations(table(spark, ["an"] * rows), "doc_id", "text", MODEL, k=2, power=0.3).collect()
+    assert all(abs(np.exp(r.log_probability) - share[tuple(r.pieces)]) < 1e-5 for r in got)
+    for pieces, expected in share.items():
+        found = [r for r in got if tuple(r.pieces) == pieces]
+        assert abs(sum(r.sample == 1 for r in found) / rows - expected) < 0.04
+        # Weighed by its inclusion score, each segmentation is found as often as its probability says.
+        assert abs(sum(np.exp(r.log_probability - r.log_inclusion) for r in found) / rows - expected) < 0.04
+
+
 def test_mix_reaches_targets_within_the_cap(spark):
     random.seed(2)
     rows = [(i, random.choice(["b", "a", "a", "a", None, "é"]), int(random.lognormvariate(4, 1))) for i in range(3000)]
