@@ -33,7 +33,7 @@ from paddock.llm.store import free_name
 from paddock.llm.token_counts import SPACE, Pieces
 
 # Lattice edges that a worker remembers before it starts afresh; bounds its memory.
-REMEMBERED = 10_000_000
+REMEMBERED = 3_000_000
 # Where less than this leaves a path, its log-probability is too close to 0 to tell how much.
 SURE = 1e-3
 

@@ -24,6 +24,8 @@ from paddock.llm.store import free_name
 SPACE = "▁"
 # Words that a worker remembers before it starts afresh; bounds its memory.
 REMEMBERED = 600_000
+# The characters of the longest word that is remembered.
+SHORT = 64
 
 
 class Pieces(dict):
@@ -85,9 +87,11 @@ class Counter(dict):
         self.cut = re.compile(f"{SPACE}*[^{SPACE}{stop}]+|{SPACE}+" + (f"|{stop}" if stop else "")).findall
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = tokens = count_word(word, self.ranks)
+        tokens = count_word(word, self.ranks)
+        if len(word) <= SHORT:  # text without spaces is one word
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[word] = tokens
         return tokens
 
     def count(self, text: str | None) -> int:

@@ -22,8 +22,8 @@ from paddock.llm.store import free_name
 
 # The most labelled texts that training uses; it runs on the driver, so this bounds its memory.
 TRAINING_TEXTS = 4_000
-# Words outside the model that a worker remembers before it starts afresh.
-REMEMBERED = 600_000
+# Words that a task remembers before it starts afresh.
+REMEMBERED = 100_000
 
 sentences = re.compile(r"[^.!?\n]*[.!?\n]?").findall
 words = re.compile(r"[^\W\d_]+").findall
@@ -132,8 +132,9 @@ def score(df: DataFrame, text: str, model: Model, name: str = "score") -> DataFr
     model, at = df.sparkSession.sparkContext.broadcast(model), df.columns.index(text)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = Model(model.value.weights, model.value.bias)  # what it remembers goes with the task
         for batch in batches:
-            scores = pa.array([model.value.score(t.as_py()) for t in batch.column(at)], pa.float64())
+            scores = pa.array([own.score(t.as_py()) for t in batch.column(at)], pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, free])
 
     free = free_name(df, name)
