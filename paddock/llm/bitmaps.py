@@ -6,13 +6,17 @@ A bitmap may hold more than was added, never less. So it can rule out work, but
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from paddock.llm.store import squeezed, unsqueezed
+
 BITS = 27
 PARTS = 4096  # of a few KB each, so that no batch of them is large
+SENT = 256  # parts that leave a task together
 _ROWS = "part int, once binary, twice binary"
 
 
@@ -35,9 +39,12 @@ class Bitmap:
         return self.data[at] & bit > 0
 
 
-def _rows(parts: dict[int, tuple]) -> pa.RecordBatch:
-    bits = [pa.array([p[k].tobytes() for p in parts.values()], pa.binary()) for k in (0, 1)]
-    return pa.RecordBatch.from_arrays([pa.array(list(parts), pa.int32()), *bits], ["part", "once", "twice"])
+def _rows(parts: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    """Rows of (part, once, twice) in small batches."""
+    for some in batched(parts, SENT):
+        part, once, twice = zip(*some)
+        bits = [pa.array(map(squeezed, x), pa.binary()) for x in (once, twice)]
+        yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), *bits], ["part", "once", "twice"])
 
 
 def gather(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]], least: int = 1) -> Bitmap:
@@ -51,23 +58,21 @@ def gather(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray
                 twice.add(some[(counts > 1) | once.holds(some)])
                 once.add(some)
         halves = zip(once.data.reshape(PARTS, -1), twice.data.reshape(PARTS, -1))
-        yield _rows({part: bits for part, bits in enumerate(halves) if bits[0].any()})
+        yield from _rows((part, *bits) for part, bits in enumerate(halves) if bits[0].any())
 
     def merged(batches):
         parts: dict[int, tuple] = {}
         for batch in batches:
             for part, *bits in zip(*batch.columns):
-                part, (once, twice) = part.as_py(), (np.frombuffer(b.as_buffer(), np.uint8) for b in bits)
+                part, (once, twice) = part.as_py(), (unsqueezed(b.as_buffer(), np.uint8) for b in bits)
                 if before := parts.get(part):
                     once, twice = before[0] | once, before[1] | twice | (before[0] & once)
-                else:  # copied, so that no batch is kept for the sake of a part
-                    once, twice = once.copy(), twice.copy()
                 parts[part] = once, twice
-        yield _rows(parts)
+        yield from _rows((part, *bits) for part, bits in parts.items())
 
     rows = df.mapInArrow(found, _ROWS).repartition("part").mapInArrow(merged, _ROWS)
     parts = rows.select("part", "once" if least == 1 else "twice").collect()
     out = Bitmap()
     for part, bits in parts:
-        out.data.reshape(PARTS, -1)[part] = np.frombuffer(bits, np.uint8)
+        out.data.reshape(PARTS, -1)[part] = unsqueezed(bits, np.uint8)
     return out

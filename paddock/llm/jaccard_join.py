@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from paddock.llm import words as W
 from paddock.llm.bitmaps import gather
 from paddock.llm.components import components
-from paddock.llm.store import written
+from paddock.llm.store import squeezed, unsqueezed, written
 
 SKETCH_BITS = 20
 SKETCH_PARTS = 64
@@ -71,7 +71,7 @@ def shingle_sketch(docs: DataFrame, text: str, n: int) -> np.ndarray:
 
     def rows(parts: dict[int, np.ndarray]) -> pa.RecordBatch:
         return pa.RecordBatch.from_pydict({"part": pa.array(list(parts), pa.int32()),
-                                           "counts": pa.array([c.tobytes() for c in parts.values()], pa.binary())})
+                                           "counts": pa.array(map(squeezed, parts.values()), pa.binary())})
 
     def counted(batches):
         total = np.zeros(1 << SKETCH_BITS, np.int64)
@@ -84,15 +84,15 @@ def shingle_sketch(docs: DataFrame, text: str, n: int) -> np.ndarray:
     def summed(batches):
         parts: dict[int, np.ndarray] = {}
         for batch in batches:
-            for part, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                parts[part] = parts.get(part, 0) + np.frombuffer(counts, np.int64)
+            for part, counts in zip(*batch.columns):
+                parts[part.as_py()] = parts.get(part.as_py(), 0) + unsqueezed(counts.as_buffer(), np.int64)
         yield rows(parts)
 
     schema = "part int, counts binary"
     parts = docs.select(text).mapInArrow(counted, schema).repartition("part").mapInArrow(summed, schema).collect()
     sketch = np.zeros(1 << SKETCH_BITS, np.int64)
     for part, counts in parts:
-        sketch[part * step:(part + 1) * step] = np.frombuffer(counts, np.int64)
+        sketch[part * step:(part + 1) * step] = unsqueezed(counts, np.int64)
     return sketch
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import zstandard
 from pyspark.sql import DataFrame
 
 from paddock.session import new_run_dir
@@ -24,3 +26,13 @@ def free_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name = f"_{name}"
     return name
+
+
+def squeezed(values: np.ndarray) -> bytes:
+    """Compressed numbers, for arrays that are mostly 0 or small."""
+    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(values))
+
+
+def unsqueezed(data: bytes, kind: type) -> np.ndarray:
+    """The numbers that ``squeezed`` was given."""
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(data), kind)
