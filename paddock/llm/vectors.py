@@ -15,6 +15,7 @@ from paddock.llm.store import written
 
 SHARD_ROWS = 8192
 BLOCK_ROWS = 1024
+BLOCKS_AT_ONCE = 32  # that a task holds beside the index of a shard
 
 
 def usable(df: DataFrame, key: str, vector: str, each: Callable[[Column], Column] = lambda x: x) -> DataFrame:
@@ -57,16 +58,21 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, build: Callable[[np.
     spread = lambda n: F.pmod(F.xxhash64("id"), F.lit(n))
     index = written(_packed(vectors.withColumn("shard", spread(shards)), "shard", build), "vector-index")
     asked = _packed(queries.withColumn("block", spread(blocks)), "block", lambda ids, data: (ids, data))
-    asked = asked.withColumnRenamed("packed", "asked").withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-
-    def run(batches):
-        for batch in batches:
-            for tree, block in zip(batch.column(0), batch.column(1)):
-                found = probe(pickle.loads(tree.as_buffer()), *pickle.loads(block.as_buffer()), k)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["query_id", "vec_id", "score"])
-
-    found = (index.join(asked.withColumn("shard", F.col("shard").cast("long")), ["size", "shard"]).select("packed", "asked")
-             .mapInArrow(run, f"query_id long, vec_id long, score {score}"))
+    parts = -(-blocks // BLOCKS_AT_ONCE)
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    index = index.withColumn("part", each(parts))
+    asked = asked.withColumn("part", F.col("block") % parts).withColumn("shard", each(shards))
+
+    def run(one: pa.Table, other: pa.Table) -> pa.Table:
+        if not one.num_rows or not other.num_rows:
+            return pa.table({})
+        tree = pickle.loads(one.column("packed")[0].as_buffer())
+        found = [probe(tree, *pickle.loads(block.as_buffer()), k) for block in other.column("packed")]
+        return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
+
+    # A join would repeat each index for every block, or collect all copies of the blocks to broadcast them.
+    keys = ["size", "shard", "part"]
+    found = index.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(run, f"query_id long, vec_id long, score {score}")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -14,14 +14,18 @@ from pyspark.sql import functions as F
 
 from paddock.llm.vectors import nearest, usable
 
-LEAF = 64
+LEAF = 512
 CARE = 0.7
 SLACK = 1e-9  # keeps rounding errors from cutting ties
 
 
+def _unit(data: np.ndarray) -> np.ndarray:
+    return data / np.linalg.norm(data, axis=1, keepdims=True)
+
+
 def build(ids: np.ndarray, data: np.ndarray) -> dict:
     """The tree over ``data``: nodes are (vantage row, radius, inner, outer), leaves are arrays of rows."""
-    unit = data / np.linalg.norm(data, axis=1, keepdims=True)
+    unit = _unit(data)
     random = np.random.default_rng(len(ids))
 
     def node(rows: np.ndarray):
@@ -35,12 +39,12 @@ def build(ids: np.ndarray, data: np.ndarray) -> dict:
             return rows
         return vantage, radius, node(rows[inner]), node(rows[~inner])
 
-    return {"ids": ids, "data": data, "unit": unit, "root": node(np.arange(len(ids)))}
+    return {"ids": ids, "data": data, "root": node(np.arange(len(ids)))}
 
 
 def search(tree: dict, ids: np.ndarray, data: np.ndarray, k: int, care: float = CARE):
     """Query ids, vector ids and cosines of the best vectors found for each query."""
-    unit = data / np.linalg.norm(data, axis=1, keepdims=True)
+    unit, known = _unit(data), _unit(tree["data"])
     keep = 2 * k + 2  # more than k, so that rounding cannot decide between ties
     best = np.full((len(ids), keep), np.inf)
     rows = np.full((len(ids), keep), -1)
@@ -49,7 +53,7 @@ def search(tree: dict, ids: np.ndarray, data: np.ndarray, k: int, care: float =
         if not len(asked):
             return
         if isinstance(node, np.ndarray):
-            distance = np.sqrt(np.maximum(2 - 2 * unit[asked] @ tree["unit"][node].T, 0))
+            distance = np.sqrt(np.maximum(2 - 2 * unit[asked] @ known[node].T, 0))
             distance[ids[asked][:, None] == tree["ids"][node]] = np.inf
             joined = np.concatenate([best[asked], distance], axis=1)
             taken = np.argpartition(joined, keep - 1, axis=1)[:, :keep]
@@ -57,7 +61,7 @@ def search(tree: dict, ids: np.ndarray, data: np.ndarray, k: int, care: float =
             best[asked], rows[asked] = np.take_along_axis(joined, taken, 1), np.take_along_axis(at, taken, 1)
             return
         vantage, radius, *halves = node
-        gap = np.linalg.norm(unit[asked] - tree["unit"][vantage], axis=1) - radius
+        gap = np.linalg.norm(unit[asked] - known[vantage], axis=1) - radius
         inside = gap <= 0
         for side, first in ((inside, 0), (~inside, 1)):
             visit(halves[first], asked[side])

@@ -8,7 +8,7 @@ import pytest
 from pyarrow import fs
 from pyspark.sql import functions as F
 
-from paddock.llm import mtree, vptree, warc
+from paddock.llm import mtree, vectors as search, vptree, warc
 from paddock.llm.components import components
 
 
@@ -73,6 +73,19 @@ def test_most_similar_is_exact_with_full_care_and_close_below(spark, vectors):
         assert found >= least * sum(map(len, want.values()))
 
 
+@pytest.mark.parametrize("find", [mtree.largest_products, vptree.most_similar])
+def test_queries_meet_every_shard_without_being_broadcast(spark, vectors, find, monkeypatch, capsys):
+    df = spark.createDataFrame(vectors, "id long, v array<double>")
+    whole = sorted(map(tuple, find(df, df, "id", "v", 4).collect()))
+    for name, rows in (("SHARD_ROWS", 150), ("BLOCK_ROWS", 40), ("BLOCKS_AT_ONCE", 3)):
+        monkeypatch.setattr(search, name, rows)
+    found = find(df, df, "id", "v", 4)
+    rows = sorted(map(tuple, found.collect()))
+    assert len(rows) == len(whole) and (find is vptree.most_similar or rows == whole)
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (200, 200)]
     got = dict(components(spark.createDataFrame(edges, "a long, b long")).collect())
