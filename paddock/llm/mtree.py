@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from paddock.llm.vectors import nearest, usable
 
-PAGE = 128
+PAGE = 512
 MARGIN = 1e-9  # relative; keeps rounding errors of distances from cutting a result
 
 
@@ -40,13 +40,14 @@ def build(ids: np.ndarray, data: np.ndarray) -> dict:
         return centres, np.linalg.norm(centres - centre, axis=1), radii, [page(group, c) for c, group in entries]
 
     root = data.mean(axis=0)
-    return {"ids": ids, "data": data.astype(np.int64), "centre": root, "root": page(np.arange(len(ids)), root)}
+    longest = float(np.linalg.norm(data, axis=1).max())
+    return {"ids": ids, "longest": longest, "centre": root, "root": page(np.arange(len(ids)), root)}
 
 
 def search_one(tree: dict, own: int, q: np.ndarray, k: int) -> list[tuple[int, int]]:
     """The (score, -id) of the best ``k`` vectors for one query, but for the one with its own id."""
     length = float(np.linalg.norm(q))
-    whole = q.astype(np.int64)
+    small = length * tree["longest"] < 2**52  # no sum on the way to a product is larger, so doubles are exact
     order = count()
     best: list[tuple[int, int]] = []
     pages = [(-np.inf, next(order), float(q @ tree["centre"]), tree["root"])]
@@ -58,8 +59,8 @@ def search_one(tree: dict, own: int, q: np.ndarray, k: int) -> list[tuple[int, i
         most = at_centre + length * (to_centre if radii is None else to_centre + radii)
         open_ = np.flatnonzero(most + MARGIN * (np.abs(most) + length * length + 1) >= least)
         if radii is None:
-            rows = below[open_]
-            scores = tree["data"][rows] @ whole
+            rows, entries = below[open_], entries if len(open_) == len(entries) else entries[open_]
+            scores = (entries @ q).astype(np.int64) if small else entries.astype(np.int64) @ q.astype(np.int64)
             near = np.flatnonzero(scores >= least)
             for score, other in zip(scores[near].tolist(), tree["ids"][rows[near]].tolist()):
                 if other != own and (len(best) < k or (score, -other) > best[0]):
