@@ -169,7 +169,10 @@ def ingest_fact_rows(lake: Lakehouse, name: str, feed: DataFrame, file_date: str
     """
     spec = SPECS[name]
     batch = feed.where(F.col("file_date") == F.lit(file_date))
-    clean, quarantine = P.clean_fact_batches(batch, name)
+    if spec.quarantine_conflicts:  # staged, as both parts are written
+        clean, quarantine = P.split_conflicts(lake.stage(P.flagged_fact_rows(batch, name)))
+    else:
+        clean, quarantine = P.clean_fact_batches(batch, name)
     rows = _with_bucket(clean.select(*processed_columns(spec, source, now)), _buckets(lake))
     quarantined = 0
     if quarantine is not None:

@@ -157,6 +157,15 @@ def test_expired_history_rejects_older_reads_and_keeps_newer_ones(spark, tiny_di
         read(1)
 
 
+def test_one_shuffle_finds_repeats_and_conflicts(spark, capsys):
+    laps = spark.createDataFrame([(1, 1, 1, 1, "1:30", 90000, "2021-03-21")] * 2 + [(1, 1, 2, 1, t, None, "2021-03-21") for t in "ab"],
+                                 f"{FEED_SCHEMAS['lap_times']}, file_date string")
+    clean, held = P.clean_fact_batches(laps, "lap_times")
+    assert (clean.count(), held.count()) == (1, 2)
+    held.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_untouched_partitions_keep_their_files(spark, sf001, monkeypatch):
     import os
 
