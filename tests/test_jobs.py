@@ -157,6 +157,13 @@ def test_expired_history_rejects_older_reads_and_keeps_newer_ones(spark, tiny_di
         read(1)
 
 
+def test_differences_count_repeated_rows_of_both_sides_in_one_pass(spark):
+    a = spark.createDataFrame([(1, "x"), (1, "x"), (1, "x"), (2, None), (3, "z")], "id int, name string")
+    b = spark.createDataFrame([(1, "x"), (2, None), (2, None), (4, "z")], "id int, name string")
+    assert B.multiset_difference(a, b) == (3, 2)
+    assert B.multiset_difference(a, a) == (0, 0) == B.multiset_difference(a.limit(0), b.limit(0))
+
+
 def test_one_shuffle_finds_repeats_and_conflicts(spark, capsys):
     laps = spark.createDataFrame([(1, 1, 1, 1, "1:30", 90000, "2021-03-21")] * 2 + [(1, 1, 2, 1, t, None, "2021-03-21") for t in "ab"],
                                  f"{FEED_SCHEMAS['lap_times']}, file_date string")
