@@ -173,6 +173,16 @@ def test_one_shuffle_finds_repeats_and_conflicts(spark, capsys):
     assert capsys.readouterr().out.count("Exchange") == 1
 
 
+def test_conflicts_and_newest_batches_need_one_sort(spark, capsys):
+    rows = [(1, 1, 1, 1, "a", 1, "2021-03-21"), (1, 1, 1, 1, "b", 2, "2021-03-28"), (1, 1, 1, 1, "c", 3, "2021-03-28"),
+            (1, 1, 2, 1, "d", 4, "2021-03-21"), (1, 1, 2, 1, "e", 5, "2021-03-28"), (1, 1, 3, 1, "f", 6, None), (1, 1, 3, 1, "g", 7, None)]
+    table = P.fact_table(spark.createDataFrame(rows, f"{FEED_SCHEMAS['lap_times']}, file_date string"), "lap_times")
+    assert sorted(r.time for r in table.collect()) == ["a", "e"]
+    table.explain()
+    final = capsys.readouterr().out.split("Initial Plan")[0]
+    assert final.count(" Sort [") == 1
+
+
 def test_untouched_partitions_keep_their_files(spark, sf001, monkeypatch):
     import os
 
