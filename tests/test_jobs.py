@@ -211,3 +211,39 @@ def test_untouched_partitions_keep_their_files(spark, sf001, monkeypatch):
     assert untouched, "the batch should leave some partitions alone"
     for part in untouched:
         assert after[part] == before[part], part
+
+
+LAPS = f"{FEED_SCHEMAS['lap_times']}, file_date string"
+
+
+def test_repeats_are_found_by_sorting_alone(spark, capsys):
+    rows = [(1, 1, 1, None, "a", 1, "2021-03-21")] * 3 + [(1, 1, 1, None, "a", 1, None)] * 2 + [(None, 1, 1, 2, t, 1, "2021-03-21") for t in "bcb"]
+    flagged = P.flagged_fact_rows(spark.createDataFrame(rows, LAPS), "lap_times")
+    assert sorted((r.time, r.file_date or "", r._conflict) for r in flagged.collect()) == [
+        ("a", "", False), ("a", "2021-03-21", False), ("b", "2021-03-21", True), ("c", "2021-03-21", True)]
+    flagged.explain()
+    assert "HashAggregate" not in capsys.readouterr().out
+
+
+def test_one_pass_gives_a_table_and_its_quarantine(spark, capsys):
+    rows = [(1, 1, 1, 1, "a", 1, "2021-03-21"), (1, 1, 1, 1, "b", 2, "2021-03-28"), (1, 1, 2, 1, "c", 3, "2021-03-21"),
+            (1, 1, 2, 1, "d", 4, "2021-03-28"), (1, 1, 2, 1, "e", 5, "2021-03-28"), (1, 1, 3, 1, "f", 6, None)]
+    laps = spark.createDataFrame(rows, LAPS)
+    state = P.flagged_fact_state(laps, "lap_times")
+    kept = lambda flag: sorted(r.time for r in state.where(flag).collect())
+    assert kept("_newest") == sorted(r.time for r in P.fact_table(laps, "lap_times").collect()) == ["b", "c", "f"]
+    assert kept("_conflict") == ["d", "e"]
+    state.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_stored_rows_of_other_races_are_not_shuffled(spark):
+    keys = ["race_id", "driver_id"]
+    table = lambda rows: spark.createDataFrame(rows, "race_id long, driver_id long, points int, race_bucket int")
+    old = table([(1, 1, 10, 0), (1, 2, 11, 0), (2, 1, 12, 0), (None, 1, 13, None)])
+    new = table([(1, 1, 20, 0), (3, 1, 21, 0), (None, 1, 22, None)])
+    for null_safe, left in ((False, [11, 12, 13, 20, 21, 22]), (True, [11, 12, 20, 21, 22])):
+        state = B.replaced_rows(old, new, new.select(*keys), keys, "race_bucket", null_safe)
+        assert sorted(r.points for r in state.collect()) == left
+        plan = state._jdf.queryExecution().optimizedPlan()
+        assert plan.nodeName() == "Union" and "Rebalance" not in plan.children().head().toString()
