@@ -135,3 +135,19 @@ def test_versions_follow_dates_and_expired_ones_stay_refused(spark):
     assert [read(again, v) for v in (2, 3)] == [[2], [3]]
     with pytest.raises(ExpiredVersion):
         read(again, 1)
+
+
+def test_a_restore_reads_only_the_partitions_that_changed(spark, monkeypatch):
+    monkeypatch.setattr(B, "DEFAULT_BUCKET_WIDTH", 2)  # races 1 and 2 lie in partitions of their own
+    lake = process(spark, batches(), DAYS[:2])
+    before, read, newest = state(lake, audit=True), {}, H.newest
+    process(spark, batches(), DAYS[2:], lake)
+
+    def watched(changes, keys):
+        if keys == H.STORED["results"].keys:
+            read["races"] = {r.race_id for r in changes.select("race_id").collect()}
+        return newest(changes, keys)
+
+    monkeypatch.setattr(H, "newest", watched)
+    H.restore(lake, DAYS[1])
+    assert state(lake, audit=True) == before and read["races"] == {2}
