@@ -37,8 +37,9 @@ def stream_fact(spark: SparkSession, lake: Lakehouse, landing: str, feed: str, c
 
     def handle(micro: DataFrame) -> None:
         with lake.scratch():
-            for day in partition_values(micro, "file_date"):
-                B.ingest_fact_rows(lake, feed, micro, day, source)
+            rows = lake.stage(micro)  # the arrived files are parsed once, not for every batch in them
+            for day in partition_values(rows, "file_date"):
+                B.ingest_fact_rows(lake, feed, rows, day, source)
 
     run_stream(spark, landing, feed, checkpoint, handle)
 

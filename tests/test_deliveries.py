@@ -115,3 +115,18 @@ def test_text_in_files_arrives_as_it_was_sent(spark, tmp_path):
     row = batch.circuits.select("circuitRef", "name", "location", "country", "file_date").first()
     assert tuple(row) == (text.replace('""', '"'), "", None, "\\N", DAYS[0])
     assert delivered_dates(spark, str(tmp_path)) == [DAYS[0]] and batch.races.count() == 0
+
+
+def test_arrived_files_are_parsed_once_for_all_their_batches(spark, tmp_path, monkeypatch):
+    for day in DAYS:
+        deliver(tmp_path / "landing", day, ["lap_times"])
+    lake, load, sources = Lakehouse(spark).create(), B.ingest_fact_rows, []
+
+    def watched(lake, name, feed, *more):
+        sources.extend(feed.inputFiles())
+        return load(lake, name, feed, *more)
+
+    monkeypatch.setattr(B, "ingest_fact_rows", watched)
+    stream_fact(spark, lake, str(tmp_path / "landing"), "lap_times", str(tmp_path / "checkpoint"))
+    assert sources and all(path.endswith(".parquet") for path in sources)
+    assert B.read_table(lake, "lap_times").count() == 2
