@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paddock.jobs import batch as B
-from paddock.jobs import corrections
+from paddock.jobs import changes, corrections
 from paddock.jobs import history as H
 from paddock.operators.history import ExpiredVersion
 from paddock.sources.catalog import Lakehouse
@@ -151,3 +151,14 @@ def test_a_restore_reads_only_the_partitions_that_changed(spark, monkeypatch):
     monkeypatch.setattr(H, "newest", watched)
     H.restore(lake, DAYS[1])
     assert state(lake, audit=True) == before and read["races"] == {2}
+
+
+@pytest.mark.parametrize("load", [changes.overwrite_result_partitions])
+def test_many_small_races_are_written_by_several_tasks(spark, tmp_path, load):
+    rows = [result(r, r, 1, 1, DAYS[0]) for r in range(40)] + [result(r + 100, r, 2, 2, DAYS[1]) for r in range(20)]
+    MadeFeeds(spark, {"results": rows}).get("results").write.parquet(f"{tmp_path}/results.parquet")
+    table = load(spark, str(tmp_path))
+    assert sorted(r.result_id for r in table.collect()) == [*range(20, 40), *range(100, 120)]
+    files = table.inputFiles()
+    assert len(files) == 40  # one for each race
+    assert len({file.split("/part-")[1][:5] for file in files}) > 1
