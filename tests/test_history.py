@@ -153,7 +153,7 @@ def test_a_restore_reads_only_the_partitions_that_changed(spark, monkeypatch):
     assert state(lake, audit=True) == before and read["races"] == {2}
 
 
-@pytest.mark.parametrize("load", [changes.overwrite_result_partitions])
+@pytest.mark.parametrize("load", [changes.overwrite_result_partitions, changes.reload_result_partitions])
 def test_many_small_races_are_written_by_several_tasks(spark, tmp_path, load):
     rows = [result(r, r, 1, 1, DAYS[0]) for r in range(40)] + [result(r + 100, r, 2, 2, DAYS[1]) for r in range(20)]
     MadeFeeds(spark, {"results": rows}).get("results").write.parquet(f"{tmp_path}/results.parquet")
