@@ -27,12 +27,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm import words as W
-from paddock.llm.bitmaps import gather
+from paddock.llm.bitmaps import Bitmap, gather
 from paddock.llm.components import components
 from paddock.llm.store import squeezed, unsqueezed, written
 
 SKETCH_BITS = 20
 SKETCH_PARTS = 64
+PARITY_BITS = 1024
 BROADCAST_ROWS = 1_000_000  # of two numbers each
 
 
@@ -65,6 +66,15 @@ def _class(s: np.ndarray) -> int:
     return int((W.mix(s) * (s | np.uint64(1))).sum(dtype=np.uint64).view(np.int64))
 
 
+def _parity(s: np.ndarray) -> np.ndarray:
+    """Whether a set has an odd number of shingles in each of PARITY_BITS parts, as bits.
+
+    Two sets differ in at least as many shingles as these bits.
+    """
+    part = (s // np.uint64((1 << 64) // PARITY_BITS)).astype(np.int64)
+    return np.packbits(np.bincount(part, minlength=PARITY_BITS) & 1).view(np.uint64)
+
+
 def shingle_sketch(docs: DataFrame, text: str, n: int) -> np.ndarray:
     """How many sets hold a shingle of each hash bucket, over all documents. Its size is fixed."""
     shift, step = np.uint64(64 - SKETCH_BITS), (1 << SKETCH_BITS) // SKETCH_PARTS
@@ -145,16 +155,48 @@ def signed_sets(docs: DataFrame, key: str, text: str, n: int, percent: int) -> D
                 for k in (1, 2, 3):
                     ends = np.cumsum([0, *(len(m[k]) for m in marks)])
                     columns.append(W.long_lists(np.concatenate([m[k] for m in marks]), ends))
+                parity = np.concatenate([_parity(s) for s in sets])
+                columns.append(W.long_lists(parity, np.arange(len(sets) + 1) * (PARITY_BITS // 64)))
                 yield pa.RecordBatch.from_arrays([piece.column(0), *columns],
-                                                 ["id", "n_shingles", "class", "typical", "lists", "subsets", "subset_sizes"])
+                                                 ["id", "n_shingles", "class", "typical", "lists", "subsets", "subset_sizes", "parity"])
 
     kind = docs.schema[key].dataType.simpleString()
     return written(docs.select(key, text).mapInArrow(
         signed, f"id {kind}, n_shingles long, class long, typical double, lists array<long>, subsets array<long>, "
-        "subset_sizes array<long>"),
+        "subset_sizes array<long>, parity array<long>"),
         "shingle-sets")
 
 
+def list_entries(sizes: pa.Array, lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each entry's row, how many shingles its set has from there on, and its shingle."""
+    first = lists.offsets.to_numpy()
+    count = np.diff(first)
+    row = np.repeat(np.arange(len(lists)), count)
+    place = np.arange(len(row)) - np.repeat(first[:-1] - first[0], count)
+    return row, sizes.to_numpy()[row] - place, lists.flatten().to_numpy().view(np.uint64)
+
+
+def useful_lists(classes: DataFrame, percent: int) -> Bitmap:
+    """The mixed shingles whose lists may hold a similar pair: two sets, one of them with enough left for its own size.
+
+    Late shingles that many sets share by chance, but none of them early, are most of the entries of large tables.
+    """
+    def early(batch):
+        row, rest, shingle = list_entries(*batch.columns)
+        yield shingle[rest * (100 + percent) >= 2 * batch.column(0).to_numpy()[row] * percent]
+
+    entries = classes.select("n_shingles", "lists")
+    begun = classes.sparkSession.sparkContext.broadcast(gather(entries, early))
+
+    def met(batch):
+        shingle = list_entries(*batch.columns)[2]
+        yield W.mix(shingle[begun.value.holds(shingle)])  # mixed, so that other shingles share a bit than before
+
+    found = gather(entries, met, least=2)
+    begun.destroy()
+    return found
+
+
 def light_links(classes: DataFrame, percent: int) -> DataFrame:
     """(a, b) from each light set to the smallest one that lists the same subset, if they are similar."""
     listed = classes.select("class", "n_shingles", F.explode(F.arrays_zip("subsets", "subset_sizes")).alias("s"))
@@ -167,6 +209,19 @@ def light_links(classes: DataFrame, percent: int) -> DataFrame:
             .select(F.col("class").alias("a"), F.col("hub.class").alias("b")).where("a != b"))
 
 
+def plausible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The class ``pairs`` (a, b) without those whose parities show that too many shingles differ."""
+    def marked(side: str) -> DataFrame:
+        wanted = _small(pairs.select(side).distinct())
+        return classes.join(wanted, classes["class"] == wanted[side]).select(
+            side, F.col("n_shingles").alias(f"{side}_size"), F.col("parity").alias(f"{side}_parity"))
+
+    odd = F.aggregate(F.zip_with("a_parity", "b_parity", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, m: n + m)
+    # Similar sets of x and y shingles differ in (x + y) * (100 - percent) / (100 + percent) at most.
+    return (pairs.join(marked("a"), "a").join(marked("b"), "b")
+            .where(odd * (100 + percent) <= (F.col("a_size") + F.col("b_size")) * (100 - percent)).select("a", "b"))
+
+
 def similar(pairs: DataFrame, docs: DataFrame, classes: DataFrame, key: str, text: str, n: int,
             percent: int) -> DataFrame:
     """Those of the class ``pairs`` (a, b) whose sets are similar, by comparing the whole sets.
@@ -228,19 +283,14 @@ def link_similar(docs: DataFrame, key: str, text: str, n: int = 5, percent: int
     signed = signed_sets(docs, key, text, n, percent)
     holders = written(signed.where("class IS NOT NULL").groupBy("class").agg(F.min("id").alias("id")), "shingle-classes")
     classes = signed.join(_small(holders), ["class", "id"])
-    repeated = docs.sparkSession.sparkContext.broadcast(gather(
-        classes.select("lists"), lambda batch: [batch.column(0).flatten().to_numpy().view(np.uint64)], least=2))
+    useful = docs.sparkSession.sparkContext.broadcast(useful_lists(classes, percent))
 
     def shared(batches):
         for batch in batches:
-            lists = batch.column(4)
-            start, size = lists.offsets.to_numpy()[:-1], np.diff(lists.offsets.to_numpy())
-            row = np.repeat(np.arange(len(batch)), size)
-            place = np.arange(len(row)) - np.repeat(start - lists.offsets[0].as_py(), size)
-            keep = np.flatnonzero(repeated.value.holds(lists.flatten().to_numpy().view(np.uint64)))
-            rest = batch.column(1).to_numpy()[row[keep]] - place[keep]
+            row, rest, shingle = list_entries(batch.column(1), batch.column(4))
+            keep = np.flatnonzero(useful.value.holds(W.mix(shingle)))
             yield pa.RecordBatch.from_arrays([*batch.select(range(4)).take(pa.array(row[keep])).columns,
-                                              pa.array(rest), lists.flatten().take(pa.array(keep))], names)
+                                              pa.array(rest[keep]), pa.array(shingle[keep].view(np.int64))], names)
 
     # Sets of x and y shingles are similar if they share (x + y) * percent / (100 + percent) or more. All of these
     # are in the rest of both sets from the first common shingle on, which limits how late that can come.
@@ -281,7 +331,8 @@ def link_similar(docs: DataFrame, key: str, text: str, n: int = 5, percent: int
                     & ((F.col("x.light") == 0) | (F.col("y.light") == 0)) & may_match("x.", "y."))
              .select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct()
              .join(_both_ways(first.union(second)), ["a", "b"], "left_anti"))
-    more = similar(written(apart, "open-pairs"), docs, classes, key, text, n, percent)
+    likely = written(plausible(written(apart, "open-pairs"), classes, percent), "likely-pairs")
+    more = similar(likely, docs, classes, key, text, n, percent)
     joined = components(written(links.union(more), "links"))
 
     rows = signed.join(joined, signed["class"] == joined["node"], "left").select(

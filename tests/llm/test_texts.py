@@ -11,6 +11,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from paddock.llm import jaccard_join, mixing, segmentation, sharding, substrings, token_counts, toxicity
+from paddock.llm.words import mix
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 ODD = [None, "", " ", "\n\t ", "a", "  a  b ", "x" * 3000, "é ñ 😀😀 ▁ b", "a\x00b </s>\r\n\n<s>", "the cat sat " * 40]
@@ -85,6 +86,24 @@ def test_similar_documents_share_a_component(spark, texts, n, percent):
     assert sorted(map(tuple, got)) == [(i, len(s), group[i]) for i, s in enumerate(sets)]
 
 
+def test_shingles_that_no_set_enters_early_are_not_looked_up(spark):
+    early, late, alone, *fill = np.random.default_rng(2).integers(-2**63, 2**63, 60).tolist()
+    lists = [[early, *fill[:10], late], [*fill[10:20], early, late], [alone, *fill[20:30], late]]
+    classes = spark.createDataFrame([(100, x) for x in lists], "n_shingles long, lists array<long>").repartition(3)
+    found = jaccard_join.useful_lists(classes, percent=85)
+    assert found.holds(mix(np.array([early, late, alone]).view(np.uint64))).tolist() == [True, False, False]
+
+
+def test_pairs_that_differ_too_much_are_not_compared(spark):
+    whole = np.random.default_rng(4).integers(0, 2**64, 400, np.uint64)
+    sets = [whole[:200], whole[16:216], whole[17:217], whole[200:]]  # 184, 183 and no common ones with the first
+    rows = [(k, len(s), jaccard_join._parity(s).view(np.int64).tolist()) for k, s in enumerate(sets)]
+    classes = spark.createDataFrame(rows, "class long, n_shingles long, parity array<long>")
+    pairs = spark.createDataFrame([(0, 1), (0, 3), (3, 2), (2, 1)], "a long, b long")
+    left = {tuple(r) for r in jaccard_join.plausible(pairs, classes, percent=85).collect()}
+    assert {(0, 1), (2, 1)} <= left and (0, 3) not in left and (3, 2) not in left
+
+
 def test_short_texts_whose_hashes_agree_in_48_bits_are_not_linked(spark):
     alike = ["10348321", "21181317", "20011678", "38042717", "27106868", "42463593"]
     got = jaccard_join.link_similar(table(spark, alike), "doc_id", "text", n=1).collect()
